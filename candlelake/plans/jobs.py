@@ -96,3 +96,365 @@ def venue_volume_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
 def flagship(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far apart did the venues close in each settled candle? (lazy, nothing written)"""
     return _pipeline(spark, source_dir).dislocation().select(*candles.DISLOCATION_COLUMNS)
+
+
+def daily_spread_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily spread statistics per pair and granularity from the dislocation mart."""
+    mart = _pipeline(spark, source_dir).dislocation()
+    return mart.groupBy("asset_pair", "granularity", F.to_date("candle_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("candles"),
+        F.avg("spread_bps").alias("mean_spread_bps"),
+        F.max("spread_bps").alias("max_spread_bps"),
+        F.max("spread_abs").alias("max_spread_abs"),
+        F.sum("total_volume").cast("decimal(38,18)").alias("total_volume"),
+    )
+
+
+def spread_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate p50 / p90 / p99 of spread_bps per pair and granularity (GK sketch per group)."""
+    mart = _pipeline(spark, source_dir).dislocation().where(F.col("spread_bps").isNotNull())
+    q = F.percentile_approx("spread_bps", [0.5, 0.9, 0.99], 10000)
+    agg = mart.groupBy("asset_pair", "granularity").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
+    return agg.select(
+        "asset_pair", "granularity", "rows",
+        F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
+    )
+
+
+def spread_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dislocation rows per granularity in 20 equal 5 bps buckets over [0, 100)."""
+    from candlelake.operators.reshape import histogram
+
+    mart = _pipeline(spark, source_dir).dislocation()
+    return histogram(mart, "spread_bps", 0, 100, 20, group_by=["granularity"])
+
+
+# ---------------------------------------------------------------- landing monitors
+
+def _raw(spark: SparkSession, source_dir: str):
+    from candlelake.sources.tables import read_raw
+
+    return read_raw(spark, source_dir)
+
+
+def batch_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing batch and venue: rows, candles, series, landing time, forming rows."""
+    from candlelake.operators.monitoring import batch_summary as summarize
+
+    return summarize(_raw(spark, source_dir))
+
+
+def duplicate_landings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact duplicate rows inside one landing batch."""
+    from candlelake.operators.monitoring import duplicate_landings as dupes
+
+    return dupes(_raw(spark, source_dir))
+
+
+def late_landings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per series: rows landed more than a day after their candle closed."""
+    from candlelake.operators.monitoring import late_landings as late
+
+    return late(_raw(spark, source_dir))
+
+
+def restated_candles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Candles landed with more than one distinct set of values."""
+    from candlelake.operators.monitoring import restated_candles as restated
+
+    return restated(_raw(spark, source_dir))
+
+
+def unmapped_symbols(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Symbols landing candles without a symbol-map entry."""
+    from candlelake.operators.monitoring import unmapped_symbols as unmapped
+    from candlelake.sources.tables import read_table
+
+    return unmapped(_raw(spark, source_dir), read_table(spark, source_dir, "venue_pair_map"))
+
+
+def distinct_candle_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows and estimated distinct candles per venue."""
+    from candlelake.operators.monitoring import distinct_candle_estimate as estimate
+
+    return estimate(_raw(spark, source_dir))
+
+
+def series_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per staged series: span, candles present and expected, missing count."""
+    from candlelake.operators.monitoring import series_coverage as coverage
+
+    return coverage(_pipeline(spark, source_dir).staged_all())
+
+
+def missing_candles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged candles that do not follow their predecessor by one width."""
+    from candlelake.operators.monitoring import missing_candles as gaps
+
+    return gaps(_pipeline(spark, source_dir).staged_all())
+
+
+def ohlc_invariant_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per venue: staged candles breaking each OHLC invariant, as pass/fail rows."""
+    from candlelake.operators.report import ohlc_invariant_report as report
+
+    p = _pipeline(spark, source_dir)
+    return report({v: p.staged(v) for v in VENUES})
+
+
+def top_symbols(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 most landed binance symbols among hourly rows, ranked."""
+    from candlelake.operators.reshape import top_values
+
+    raw = _raw(spark, source_dir)["binance_us"].select(F.col("_venue_symbol").alias("venue_symbol"), "_granularity")
+    return top_values(raw, "venue_symbol", max_records=10, where="_granularity = '1h'")
+
+
+# ---------------------------------------------------------------- table transforms
+
+def select_except(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw binance columns except ignore, close_time and _batch_id, renamed bn_<name>_raw."""
+    from candlelake.operators.reshape import select_except as star
+
+    return star(_raw(spark, source_dir)["binance_us"], ["IGNORE", "Close_Time", "_BATCH_ID"], "bn_", "_raw")
+
+
+def blank_to_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw kraken rows with every empty string turned into NULL."""
+    from candlelake.operators.reshape import blank_to_null as nullify
+
+    return nullify(_raw(spark, source_dir)["kraken"])
+
+
+def ohlc_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged coinbase candles unpivoted to one row per candle and measure."""
+    from candlelake.operators.reshape import unpivot
+
+    staged = _pipeline(spark, source_dir).staged("coinbase")
+    return unpivot(staged, "decimal(38,18)", exclude=["venue_symbol", "granularity", "candle_start"],
+                   remove=["venue", "_loaded_at", "_batch_id"])
+
+
+def union_relations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three raw tables over the superset of their columns, labelled by table."""
+    from candlelake.operators.reshape import union_relations as union
+
+    raw = _raw(spark, source_dir)
+    return union([(VENUES[v].raw_table, raw[v]) for v in VENUES], source_column_name="source_table")
+
+
+def union_by_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every table named like '%_ohlc' among the folder's tables, unioned and labelled."""
+    from candlelake.operators.reshape import union_by_pattern as by_pattern
+    from candlelake.sources.tables import register_folder
+
+    register_folder(spark, source_dir)
+    return by_pattern(spark, "%_ohlc")
+
+
+def latest_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest revision row of every symbol in the map's edit history."""
+    from candlelake.operators.staging import deduplicate
+    from candlelake.sources.tables import read_table
+
+    edits = read_table(spark, source_dir, "pair_map_edits")
+    return deduplicate(edits, ["venue", "venue_symbol"], [F.col("revision").desc()])
+
+
+def seed_pair_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hand-kept symbol map loaded as typed strings and written as a table."""
+    from candlelake.sources.seeds import load_pair_map
+
+    path = new_workspace(spark, "venue_pair_map")
+    sinks.overwrite_table(load_pair_map(spark, f"{source_dir.rstrip('/')}/venue_pair_map.parquet"), path)
+    return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- per-row enrichments
+
+def url_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Host (with port) of every payload's request URL."""
+    from candlelake.functions.web import url_host
+    from candlelake.sources.tables import read_table
+
+    p = read_table(spark, source_dir, "venue_payloads")
+    return p.select("file_path", url_host("request_url").alias("url_host"))
+
+
+def url_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Path of every payload's request URL, no leading slash or query."""
+    from candlelake.functions.web import url_path
+    from candlelake.sources.tables import read_table
+
+    p = read_table(spark, source_dir, "venue_payloads")
+    return p.select("file_path", url_path("request_url").alias("url_path"))
+
+
+def url_parameters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 'interval' parameter of every payload's request URL."""
+    from candlelake.functions.web import url_parameter
+    from candlelake.sources.tables import read_table
+
+    p = read_table(spark, source_dir, "venue_payloads")
+    return p.select("file_path", url_parameter("request_url", "interval").alias("param_value"))
+
+
+def maker_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Binance maker-side volume per raw row: volume minus taker-buy volume, exact."""
+    from candlelake.functions.numeric import exact_decimal
+
+    raw = _raw(spark, source_dir)["binance_us"]
+    v = F.coalesce(exact_decimal("volume"), F.lit(0)).cast("decimal(37,18)")
+    t = F.coalesce(exact_decimal("taker_buy_base_asset_volume"), F.lit(0)).cast("decimal(37,18)")
+    return raw.select("open_time", "_venue_symbol", "_granularity", "_batch_id",
+                      (v - t).cast("decimal(38,18)").alias("maker_volume"))
+
+
+def implied_average_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Binance quote volume over base volume per raw row; NULL on zero or missing volume."""
+    from candlelake.functions.numeric import safe_divide
+
+    raw = _raw(spark, source_dir)["binance_us"]
+    price = safe_divide(F.col("quote_asset_volume").cast("double"), F.col("volume").cast("double"))
+    return raw.select("open_time", "_venue_symbol", "_granularity", "_batch_id", price.alias("avg_price"))
+
+
+# ---------------------------------------------------------------- data tests
+
+_ROW_ID = ["_venue_symbol", "_granularity", "_batch_id"]
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw coinbase rows whose close is NULL."""
+    from candlelake.operators.quality import check_not_null as not_null
+
+    return not_null(_raw(spark, source_dir)["coinbase"], "close", ["time", *_ROW_ID])
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Venue symbols held by more than one symbol-map row."""
+    from candlelake.operators.quality import check_unique as unique
+    from candlelake.sources.tables import read_table
+
+    return unique(read_table(spark, source_dir, "venue_pair_map"), "venue_symbol")
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payload venues outside the configured venues."""
+    from candlelake.operators.quality import check_accepted_values as accepted
+    from candlelake.sources.tables import read_table
+
+    return accepted(read_table(spark, source_dir, "venue_payloads"), "venue", list(VENUES))
+
+
+def check_unique_combination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw kraken candle keys landed more than once within one batch."""
+    from candlelake.operators.quality import check_unique_combination as unique_combination
+
+    return unique_combination(_raw(spark, source_dir)["kraken"], ["time", *_ROW_ID])
+
+
+def check_expression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw coinbase rows where high >= low is false."""
+    from candlelake.operators.quality import check_expression as expression
+
+    return expression(_raw(spark, source_dir)["coinbase"], "high >= low", ["time", *_ROW_ID, "high", "low"])
+
+
+def check_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw coinbase rows with a negative volume."""
+    from candlelake.operators.quality import check_range as in_range
+
+    return in_range(_raw(spark, source_dir)["coinbase"], "volume", min_value=0, select=["time", *_ROW_ID, "volume"])
+
+
+def check_forbidden_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values '' and '1' of the binance ignore field."""
+    from candlelake.operators.quality import check_forbidden_values as forbidden
+
+    return forbidden(_raw(spark, source_dir)["binance_us"], "ignore", ["", "1"])
+
+
+def check_at_least_one(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kraken series whose trade count is NULL in every landed row."""
+    from candlelake.operators.quality import check_at_least_one as at_least_one
+
+    return at_least_one(_raw(spark, source_dir)["kraken"], "count", ["_venue_symbol", "_granularity"])
+
+
+def check_not_constant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coinbase series whose close never changes (a stale feed)."""
+    from candlelake.operators.quality import check_not_constant as not_constant
+
+    return not_constant(_raw(spark, source_dir)["coinbase"], "close", ["_venue_symbol", "_granularity"])
+
+
+def check_not_empty_string(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw kraken rows whose vwap is empty after trimming."""
+    from candlelake.operators.quality import check_not_empty_string as not_empty
+
+    return not_empty(_raw(spark, source_dir)["kraken"], "vwap", select=["time", *_ROW_ID])
+
+
+def check_not_null_proportion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Binance symbols whose non-NULL close share is outside [0.999, 1]."""
+    from candlelake.operators.quality import check_not_null_proportion as proportion
+
+    return proportion(_raw(spark, source_dir)["binance_us"], "close", 0.999, 1.0, ["_venue_symbol"])
+
+
+def last_revision(edits: DataFrame) -> DataFrame:
+    """The map as of its latest revision: rows of the greatest revision number."""
+    latest = edits.agg(F.max("revision").alias("revision"))
+    return edits.join(latest, "revision", "left_semi")
+
+
+def check_equality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows where the current symbol map and the last revision of its history differ."""
+    from candlelake.operators.quality import check_equality as equality
+    from candlelake.sources.tables import read_table
+    from candlelake.sources.venues import PAIR_MAP_COLUMNS
+
+    current = read_table(spark, source_dir, "venue_pair_map").select(*PAIR_MAP_COLUMNS)
+    last = last_revision(read_table(spark, source_dir, "pair_map_edits")).select(*PAIR_MAP_COLUMNS)
+    return equality(current, last)
+
+
+def check_equal_rowcount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per coinbase symbol: staged candles against candle-fact rows (strict)."""
+    from candlelake.operators.quality import check_equal_rowcount as equal_rowcount
+
+    p = _pipeline(spark, source_dir)
+    staged = p.staged("coinbase")
+    fact = candles.attach_pair(staged, p.pair_map)
+    return equal_rowcount(staged, fact, ["venue_symbol"], strict=True)
+
+
+def check_fewer_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per venue: the candle fact must have fewer rows than the raw table."""
+    from functools import reduce
+
+    from candlelake.operators.quality import check_fewer_rows as fewer_rows
+
+    p = _pipeline(spark, source_dir)
+    raw = reduce(DataFrame.unionByName, [df.select(F.lit(v).alias("venue")) for v, df in p.raw.items()])
+    return fewer_rows(p.fact().select("venue"), raw, ["venue"])
+
+
+def check_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Venue symbols whose candle count differs between the fact and staging."""
+    from candlelake.operators.quality import check_cardinality as cardinality
+
+    p = _pipeline(spark, source_dir)
+    return cardinality(p.fact(), p.staged_all(), "venue_symbol")
+
+
+def check_recency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged series whose newest candle is older than two hours before 2026-06-01."""
+    from datetime import datetime
+
+    from candlelake.operators.quality import check_recency as recency
+
+    as_of = F.lit(datetime(2026, 6, 1)).cast("timestamp_ntz")
+    staged = _pipeline(spark, source_dir).staged_all()
+    return recency(staged, "candle_start", "hour", 2, as_of, group_by=["venue", "venue_symbol", "granularity"])

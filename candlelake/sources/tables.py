@@ -45,3 +45,25 @@ def register_views(spark: SparkSession, source_dir: str, names) -> None:
     """Publish the named tables of a folder as temporary views under their names."""
     for name in names:
         read_table(spark, source_dir, name).createOrReplaceTempView(name)
+
+
+# Tables a source folder may hold: the shared ones and this project's own.
+KNOWN_TABLES = (
+    "region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events", "documents",
+    "embeddings", "pages", "benchmark", "labels", "conversations",
+    "binance_us_ohlc", "coinbase_ohlc", "kraken_ohlc", "venue_payloads", "venue_pair_map", "pair_map_edits",
+)
+
+
+def register_folder(spark: SparkSession, source_dir: str, names=KNOWN_TABLES) -> list[str]:
+    """Publish every known table present in the folder as a temporary view; returns the names."""
+    from pyspark.errors import AnalysisException
+
+    found = []
+    for name in names:
+        try:
+            read_table(spark, source_dir, name).createOrReplaceTempView(name)
+        except AnalysisException:
+            continue
+        found.append(name)
+    return found
