@@ -458,3 +458,154 @@ def check_recency(spark: SparkSession, source_dir: str) -> DataFrame:
     as_of = F.lit(datetime(2026, 6, 1)).cast("timestamp_ntz")
     staged = _pipeline(spark, source_dir).staged_all()
     return recency(staged, "candle_start", "hour", 2, as_of, group_by=["venue", "venue_symbol", "granularity"])
+
+
+# ---------------------------------------------------------------- payload ingest
+
+# Fixed clock and run id of the registered landing jobs, so reruns land identical rows.
+LANDING_RUN_TIME = "2026-06-01 00:00:00"
+LANDING_RUN_ID = "00000000-0000-4000-8000-000000000001"
+
+
+def _payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    from candlelake.sources.tables import read_table
+
+    return read_table(spark, source_dir, "venue_payloads")
+
+
+def payload_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per payload file: accepted or rejected, candles carried, and why it was rejected."""
+    from candlelake.sources import payloads as pl
+
+    return pl.load_report(pl.validate(_payloads(spark, source_dir)))
+
+
+def _land_one(spark: SparkSession, source_dir: str, venue: str) -> DataFrame:
+    from candlelake.sources import landing
+
+    root = new_workspace(spark, "raw")
+    run_time = F.lit(LANDING_RUN_TIME).cast("timestamp_ntz")
+    landing.land_payloads(spark, _payloads(spark, source_dir), root, run_time, LANDING_RUN_ID, venues=[venue])
+    return landing.read_raw_table(spark, root, venue)
+
+
+def land_binance_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decode accepted binance_us payloads and append them to a new raw binance table."""
+    return _land_one(spark, source_dir, "binance_us")
+
+
+def land_coinbase_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decode accepted coinbase payloads exactly and append them to a new raw coinbase table."""
+    return _land_one(spark, source_dir, "coinbase")
+
+
+def land_kraken_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unwrap accepted kraken envelopes and append their candles to a new raw kraken table."""
+    return _land_one(spark, source_dir, "kraken")
+
+
+# ---------------------------------------------------------------- incremental fact
+
+# Default scenario of the incremental jobs: the target is the fact as it stood
+# with the rows landed before the cutoff, then one run with a 3-hour lookback.
+DEFAULT_CUTOFF = "2026-05-01 00:00:00"
+DEFAULT_LOOKBACK_HOURS = 3
+
+
+def _cutoff_ts(cutoff: str):
+    from datetime import datetime
+
+    return datetime.fromisoformat(cutoff)
+
+
+def _target_before(spark: SparkSession, p: CandlePipeline, cutoff: str, purpose: str) -> str:
+    """Build the fact from rows landed before ``cutoff`` into a new folder."""
+    early = p.where_raw(lambda v: F.col("_loaded_at") < F.lit(_cutoff_ts(cutoff)))
+    return build_fact(spark, early, purpose)
+
+
+def run_incremental(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF,
+                    lookback_hours: float = DEFAULT_LOOKBACK_HOURS, per_series: bool = False) -> str:
+    """Target from rows before the cutoff, then one incremental run over all rows; returns the fact path."""
+    from candlelake.operators import incremental
+
+    p = _pipeline(spark, source_dir)
+    path = _target_before(spark, p, cutoff, "fct_ohlc_candles")
+    work = new_workspace(spark, "fct_ohlc_candles-merge")
+    if per_series:
+        incremental.refresh_per_series(spark, p, path, work, lookback_hours)
+    else:
+        incremental.refresh(spark, p, path, work, lookback_hours)
+    return path
+
+
+def incremental_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incremental refresh with one global lookback bound; only touched dates are rewritten."""
+    return sinks.read_fact(spark, run_incremental(spark, source_dir))
+
+
+def incremental_run_per_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incremental refresh with a lookback bound per series."""
+    return sinks.read_fact(spark, run_incremental(spark, source_dir, per_series=True))
+
+
+def incremental_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Final fact after replaying every landing batch as its own incremental run."""
+    from candlelake.operators import incremental
+
+    visible = incremental.replay_visible_rows(_pipeline(spark, source_dir), DEFAULT_LOOKBACK_HOURS)
+    path = build_fact(spark, visible, "fct_ohlc_candles-replay")
+    return sinks.read_fact(spark, path)
+
+
+def fact_table_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct rows only in the incremental build and only in the full refresh."""
+    from candlelake.operators.reshape import symmetric_diff_counts
+
+    left = incremental_run(spark, source_dir)
+    right = candle_fact(spark, source_dir)
+    return symmetric_diff_counts(left, right)
+
+
+def lookback_skipped_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Series whose candles the global lookback bound leaves stale after an incremental run."""
+    from candlelake.operators.staging import SERIES_KEY
+
+    inc = incremental_run(spark, source_dir)
+    full = candle_fact(spark, source_dir)
+    stale = full.subtract(inc).groupBy(*SERIES_KEY).agg(F.count(F.lit(1)).alias("stale_candles"))
+    newest = full.groupBy(*SERIES_KEY).agg(F.max("candle_start").alias("newest_candle"))
+    return stale.join(newest, SERIES_KEY, "inner")
+
+
+def verify_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reconcile the incremental fact: rerun idempotence, restatement, equality with a full refresh."""
+    from candlelake.operators.audit import verify_incremental as verify
+
+    return verify(spark, _pipeline(spark, source_dir), cutoff=_cutoff_ts(DEFAULT_CUTOFF),
+                  lookback_hours=DEFAULT_LOOKBACK_HOURS)
+
+
+# ---------------------------------------------------------------- symbol-map history
+
+def snapshot_pair_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of the symbol map, one new table version per replayed revision."""
+    from candlelake.operators.history import replay_revisions
+    from candlelake.sources.tables import read_table
+
+    root = new_workspace(spark, "snap_asset_pair")
+    path = replay_revisions(spark, read_table(spark, source_dir, "pair_map_edits"), root)
+    return spark.read.parquet(path)
+
+
+def snapshot_ranges_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions of the symbol-map history that overlap or leave a gap within their key."""
+    from candlelake.operators.quality import check_exclusive_ranges
+
+    history = snapshot_pair_map(spark, source_dir)
+    bounded = history.withColumn(
+        "_upper", F.coalesce(F.col("valid_to"), F.lit("9999-12-31 00:00:00").cast("timestamp_ntz"))
+    )
+    bad = check_exclusive_ranges(bounded, "valid_from", "_upper", partition_by="venue_pair_key",
+                                 gaps="not_allowed", zero_length_range_allowed=False)
+    return bad.select("venue_pair_key", "lower_bound", "upper_bound")
