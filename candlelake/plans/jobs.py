@@ -248,8 +248,8 @@ def union_by_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
     from candlelake.operators.reshape import union_by_pattern as by_pattern
     from candlelake.sources.tables import register_folder
 
-    register_folder(spark, source_dir)
-    return by_pattern(spark, "%_ohlc")
+    names = register_folder(spark, source_dir)
+    return by_pattern(spark, "%_ohlc", among=names)
 
 
 def latest_mapping(spark: SparkSession, source_dir: str) -> DataFrame:

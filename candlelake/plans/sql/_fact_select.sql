@@ -1,0 +1,8 @@
+select md5(concat_ws('-',
+           coalesce(cast(s.venue as varchar), '_dbt_utils_surrogate_key_null_'),
+           coalesce(cast(s.venue_symbol as varchar), '_dbt_utils_surrogate_key_null_'),
+           coalesce(cast(s.granularity as varchar), '_dbt_utils_surrogate_key_null_'),
+           coalesce(strftime(s.candle_start, '%Y-%m-%d %H:%M:%S'), '_dbt_utils_surrogate_key_null_'))) as ohlc_key,
+       s.venue, s.venue_symbol, m.asset_pair, m.base_asset, m.quote_asset, s.granularity,
+       s.candle_start, s.open, s.high, s.low, s.close, s.volume, s._loaded_at, s._batch_id
+from staged s join venue_pair_map m on s.venue = m.venue and s.venue_symbol = m.venue_symbol

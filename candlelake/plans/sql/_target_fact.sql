@@ -1,0 +1,7 @@
+-- The candle fact as built from rows landed before 2026-05-01.
+with raw_b as (select * from binance_us_ohlc where _loaded_at < timestamp '2026-05-01 00:00:00'),
+     raw_c as (select * from coinbase_ohlc where _loaded_at < timestamp '2026-05-01 00:00:00'),
+     raw_k as (select * from kraken_ohlc where _loaded_at < timestamp '2026-05-01 00:00:00'),
+     normalized as ({_normalized_rows}),
+     staged as ({_latest_copy})
+{_fact_select}

@@ -1,0 +1,6 @@
+-- (venue_symbol, candles) pairs present in the fact or in staging but not both.
+with a as (select venue_symbol, count(*) as n from ({candle_fact}) group by venue_symbol),
+     b as (select venue_symbol, count(*) as n from ({staged_candles}) group by venue_symbol)
+select 'a_minus_b' as side, * from (select * from a except select * from b)
+union all
+select 'b_minus_a', * from (select * from b except select * from a)

@@ -1,0 +1,7 @@
+-- Per coinbase symbol: staged candles against candle-fact rows, a missing side counting zero.
+with a as (select venue_symbol, count(*) as n from ({staged_candles}) where venue = 'coinbase' group by 1),
+     b as (select venue_symbol, count(*) as n from ({candle_fact}) where venue = 'coinbase' group by 1),
+     j as (select coalesce(a.venue_symbol, b.venue_symbol) as venue_symbol, coalesce(a.n, 0) as count_a,
+                  coalesce(b.n, 0) as count_b
+           from a full join b on a.venue_symbol is not distinct from b.venue_symbol)
+select venue_symbol, count_a, count_b, abs(count_a - count_b) as difference from j where count_a <> count_b

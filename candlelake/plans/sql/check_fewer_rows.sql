@@ -1,0 +1,8 @@
+-- Per venue: the candle fact must have strictly fewer rows than the raw table.
+with a as (select venue, count(*) as count_a from ({candle_fact}) group by venue),
+     b as (select 'binance_us' as venue, count(*) as count_b from binance_us_ohlc
+           union all select 'coinbase', count(*) from coinbase_ohlc
+           union all select 'kraken', count(*) from kraken_ohlc)
+select a.venue, count_a, count_b,
+       case when count_a > count_b then count_a - count_b else 1 end as failures
+from a join b on a.venue = b.venue where count_a >= count_b

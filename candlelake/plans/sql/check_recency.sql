@@ -1,0 +1,4 @@
+-- Staged series whose newest candle is older than two hours before 2026-06-01.
+select venue, venue_symbol, granularity, max(candle_start) as most_recent from ({staged_candles})
+group by venue, venue_symbol, granularity
+having max(candle_start) < timestamp '2026-06-01 00:00:00' - interval 2 hour

@@ -1,0 +1,10 @@
+-- Volume per pair and candle by venue, and their total with missing venues as zero.
+with u as ({unioned_candles})
+select asset_pair, granularity, candle_start,
+       sum(volume) filter (where venue = 'binance_us') as binance_us,
+       sum(volume) filter (where venue = 'coinbase') as coinbase,
+       sum(volume) filter (where venue = 'kraken') as kraken,
+       coalesce(sum(volume) filter (where venue = 'binance_us'), 0)
+         + coalesce(sum(volume) filter (where venue = 'coinbase'), 0)
+         + coalesce(sum(volume) filter (where venue = 'kraken'), 0) as total_volume
+from u group by asset_pair, granularity, candle_start

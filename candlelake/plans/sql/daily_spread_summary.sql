@@ -1,0 +1,6 @@
+-- Daily spread statistics per pair and granularity from the dislocation mart.
+with d as ({venue_dislocation})
+select asset_pair, granularity, cast(candle_start as date) as day, count(*) as candles,
+       avg(spread_bps) as mean_spread_bps, max(spread_bps) as max_spread_bps,
+       max(spread_abs) as max_spread_abs, sum(total_volume) as total_volume
+from d group by asset_pair, granularity, cast(candle_start as date)

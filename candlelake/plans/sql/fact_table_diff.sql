@@ -1,0 +1,4 @@
+-- Distinct rows only in the incremental build and only in the full refresh.
+with l as ({incremental_run}), r as ({candle_fact})
+select (select count(*) from (select * from l except select * from r)) as left_only,
+       (select count(*) from (select * from r except select * from l)) as right_only

@@ -1,0 +1,8 @@
+-- Target built before the cutoff, then one run with a global 3-hour lookback over all rows.
+with target as ({_target_fact}),
+     fact as ({candle_fact}),
+     batch as (select * from fact where candle_start >=
+                 (select coalesce(max(candle_start), timestamp '1970-01-01 00:00:00') - interval 3 hour from target))
+select * from target t where not exists (select 1 from batch b where b.ohlc_key = t.ohlc_key)
+union all
+select * from batch

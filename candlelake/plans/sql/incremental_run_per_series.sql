@@ -1,0 +1,11 @@
+-- Target built before the cutoff, then one run with a 3-hour lookback per series.
+with target as ({_target_fact}),
+     fact as ({candle_fact}),
+     bounds as (select venue, venue_symbol, granularity, max(candle_start) - interval 3 hour as bound
+                from target group by venue, venue_symbol, granularity),
+     batch as (select f.* from fact f left join bounds b
+                 on f.venue = b.venue and f.venue_symbol = b.venue_symbol and f.granularity = b.granularity
+               where b.bound is null or f.candle_start >= b.bound)
+select * from target t where not exists (select 1 from batch b where b.ohlc_key = t.ohlc_key)
+union all
+select * from batch

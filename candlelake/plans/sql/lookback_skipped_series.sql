@@ -1,0 +1,7 @@
+-- Series whose candles a run with one global lookback bound leaves stale.
+with i as ({incremental_run}), f as ({candle_fact}),
+     stale as (select * from f except select * from i)
+select s.venue, s.venue_symbol, s.granularity, s.stale_candles, n.newest_candle
+from (select venue, venue_symbol, granularity, count(*) as stale_candles from stale group by all) s
+join (select venue, venue_symbol, granularity, max(candle_start) as newest_candle from f group by all) n
+  on s.venue = n.venue and s.venue_symbol = n.venue_symbol and s.granularity = n.granularity

@@ -1,0 +1,8 @@
+-- Staged candles not following the previous candle of their series by exactly one width.
+with s as (select *, case granularity when '1m' then 60 when '1h' then 3600 when '1d' then 86400 end as width
+           from ({staged_candles}) where candle_start is not null),
+l as (select *, lag(candle_start) over (partition by venue, venue_symbol, granularity order by candle_start) as prev
+      from s where width is not null)
+select venue, venue_symbol, granularity, candle_start, prev as previous_start,
+       cast(floor((epoch(candle_start) - epoch(prev)) / width) - 1 as bigint) as missing
+from l where prev is not null and epoch(candle_start) - epoch(prev) <> width

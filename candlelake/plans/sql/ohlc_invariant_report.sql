@@ -1,0 +1,19 @@
+-- Per venue and check: staged candles breaking an OHLC invariant or holding a NULL measure.
+with s as ({staged_candles}),
+c as (select venue,
+             count(*) filter (where not (high >= low)) as high_ge_low,
+             count(*) filter (where not (high >= open and high >= close)) as high_ge_open_close,
+             count(*) filter (where not (low <= open and low <= close)) as low_le_open_close,
+             count(*) filter (where not (volume >= 0)) as volume_ge_0,
+             count(*) filter (where open is null or high is null or low is null or close is null
+                              or volume is null) as prices_not_null
+      from s group by venue),
+long as (unpivot c on high_ge_low, high_ge_open_close, low_le_open_close, volume_ge_0, prices_not_null
+         into name check_name value failures),
+grid as (select v.venue, k.check_name
+         from (values ('binance_us'), ('coinbase'), ('kraken')) v(venue),
+              (values ('high_ge_low'), ('high_ge_open_close'), ('low_le_open_close'), ('volume_ge_0'),
+                      ('prices_not_null')) k(check_name))
+select g.venue, g.check_name, cast(coalesce(l.failures, 0) as bigint) as failures,
+       case when coalesce(l.failures, 0) = 0 then 'pass' else 'fail' end as status
+from grid g left join long l on g.venue = l.venue and g.check_name = l.check_name

@@ -1,0 +1,4 @@
+-- Staged coinbase candles, one row per candle and measure.
+with s as (select * from ({staged_candles}) where venue = 'coinbase')
+select venue_symbol, granularity, candle_start, field_name, value
+from s unpivot include nulls (value for field_name in (open, high, low, close, volume))

@@ -1,0 +1,9 @@
+-- Per staged series: span, candles present and expected, and missing count.
+with s as (select *, case granularity when '1m' then 60 when '1h' then 3600 when '1d' then 86400 end as width
+           from ({staged_candles}) where candle_start is not null)
+select venue, venue_symbol, granularity, min(candle_start) as first_candle, max(candle_start) as last_candle,
+       count(distinct candle_start) as candles,
+       cast(floor((epoch(max(candle_start)) - epoch(min(candle_start))) / any_value(width)) + 1 as bigint) as expected,
+       cast(floor((epoch(max(candle_start)) - epoch(min(candle_start))) / any_value(width)) + 1 as bigint)
+         - count(distinct candle_start) as missing
+from s where width is not null group by venue, venue_symbol, granularity

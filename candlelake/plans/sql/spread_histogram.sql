@@ -1,0 +1,9 @@
+-- Dislocation rows per granularity in 5 bps buckets over [0, 100).
+with d as ({venue_dislocation}),
+b as (select granularity,
+             cast(case when spread_bps is null then null
+                       when spread_bps < 0 then 0
+                       when spread_bps >= 100 then 21
+                       else floor((spread_bps - 0) / 5) + 1 end as integer) as bucket
+      from d)
+select granularity, bucket, count(*) as rows from b group by granularity, bucket

@@ -1,0 +1,2 @@
+-- Raw coinbase candles on the shared 11-column contract, latest copy per key.
+select * from ({staged_candles}) where venue = 'coinbase'

@@ -1,22 +1,6 @@
--- Shared staging of the three raw tables: latest landed copy per candle key.
-with normalized as (
-    select 'binance_us' as venue, _venue_symbol as venue_symbol, _granularity as granularity,
-           make_timestamp(open_time * 1000) as candle_start,
-           cast(open as decimal(38,18)) as open, cast(high as decimal(38,18)) as high,
-           cast(low as decimal(38,18)) as low, cast(close as decimal(38,18)) as close,
-           cast(volume as decimal(38,18)) as volume, _loaded_at, _batch_id
-    from binance_us_ohlc
-    union all
-    select 'coinbase', _venue_symbol, _granularity, make_timestamp(time * 1000000),
-           open, high, low, close, volume, _loaded_at, _batch_id
-    from coinbase_ohlc
-    union all
-    select 'kraken', _venue_symbol, _granularity, make_timestamp(time * 1000000),
-           cast(open as decimal(38,18)), cast(high as decimal(38,18)), cast(low as decimal(38,18)),
-           cast(close as decimal(38,18)), cast(volume as decimal(38,18)), _loaded_at, _batch_id
-    from kraken_ohlc
-)
-select * from normalized
-qualify row_number() over (
-    partition by venue, venue_symbol, granularity, candle_start
-    order by _loaded_at desc nulls last, _batch_id desc nulls last) = 1
+-- The three raw tables staged: latest landed copy per candle key, mapped or not.
+with raw_b as (select * from binance_us_ohlc),
+     raw_c as (select * from coinbase_ohlc),
+     raw_k as (select * from kraken_ohlc),
+     normalized as ({_normalized_rows})
+{_latest_copy}

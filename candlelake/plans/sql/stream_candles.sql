@@ -1,0 +1,2 @@
+-- The streamed result equals the batch job over all rows.
+select * from ({candle_fact})

@@ -1,0 +1,2 @@
+-- Staged candles of all venues with their canonical pair; unmapped symbols dropped.
+select * exclude (ohlc_key) from ({candle_fact})

@@ -1,0 +1,8 @@
+-- Each settled close against its group's cross-venue mean close, in basis points.
+with s as ({settled_candles}),
+g as (select asset_pair, granularity, candle_start, avg(close) as mean_close
+      from s group by asset_pair, granularity, candle_start having count(*) > 1)
+select s.asset_pair, s.granularity, s.candle_start, s.venue, s.venue_symbol, s.close, g.mean_close,
+       case when s.close is not null and g.mean_close > 0
+            then (s.close - g.mean_close) / g.mean_close * 10000 end as deviation_bps
+from s join g on s.asset_pair = g.asset_pair and s.granularity = g.granularity and s.candle_start = g.candle_start

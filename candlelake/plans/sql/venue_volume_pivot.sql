@@ -1,0 +1,7 @@
+-- Volume per pair and candle with one column per venue; absent venues give zero.
+with u as ({unioned_candles})
+select asset_pair, granularity, candle_start,
+       sum(case when venue = 'binance_us' then volume else 0 end) as binance_us,
+       sum(case when venue = 'coinbase' then volume else 0 end) as coinbase,
+       sum(case when venue = 'kraken' then volume else 0 end) as kraken
+from u group by asset_pair, granularity, candle_start
