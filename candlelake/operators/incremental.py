@@ -219,3 +219,51 @@ def replay_runs(spark: SparkSession, pipeline, root: str, lookback_hours: float
             refresh(spark, upto, version, f"{root}/work-{k:06d}", lookback_hours)
         path = version
     return path
+
+
+def fact_schema():
+    from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType, TimestampNTZType
+
+    exact = DecimalType(38, 18)
+    types = {"candle_start": TimestampNTZType(), "_loaded_at": TimestampNTZType(), "candle_date": DateType()}
+    for c in ("open", "high", "low", "close", "volume"):
+        types[c] = exact
+    return StructType([StructField(c, types.get(c, StringType())) for c in FACT_COLUMNS + ["candle_date"]])
+
+
+def ensure_fact(spark: SparkSession, fact_path: str) -> None:
+    """Create an empty fact table at ``fact_path`` unless one is there."""
+    try:
+        spark.read.schema(fact_schema()).parquet(fact_path).limit(1).collect()
+    except Exception:
+        spark.createDataFrame([], fact_schema()).write.mode("append").partitionBy("candle_date").parquet(fact_path)
+
+
+def read_fact_table(spark: SparkSession, fact_path: str) -> DataFrame:
+    return spark.read.schema(fact_schema()).parquet(fact_path)
+
+
+def merge_latest_into_fact(spark: SparkSession, batch: DataFrame, fact_path: str, work_dir: str) -> list:
+    """Upsert fact rows last-write-wins: per ``ohlc_key`` the greatest (_loaded_at, _batch_id) stays.
+
+    Unlike ``merge_into_fact`` an older copy arriving late never replaces a
+    newer one, and merging the same rows twice changes nothing, so stream
+    replays and out-of-order files are harmless. Only touched dates are rewritten.
+    """
+    from candlelake.operators.staging import deduplicate, latest_first
+
+    ensure_fact(spark, fact_path)
+    batch_path = f"{work_dir}/batch"
+    merged_path = f"{work_dir}/merged"
+    with_candle_date(batch.select(*FACT_COLUMNS)).write.mode("overwrite").partitionBy("candle_date").parquet(
+        batch_path
+    )
+    staged_batch = spark.read.schema(fact_schema()).parquet(batch_path)
+    dates = [r["candle_date"] for r in staged_batch.select("candle_date").distinct().collect()]
+    if not dates:
+        return []
+    target = read_fact_table(spark, fact_path).where(F.col("candle_date").isin(dates))
+    merged = deduplicate(target.unionByName(staged_batch), ["ohlc_key"], latest_first())
+    merged.write.mode("overwrite").partitionBy("candle_date").parquet(merged_path)
+    sinks.write_fact(spark.read.schema(fact_schema()).parquet(merged_path).select(*FACT_COLUMNS), fact_path)
+    return sorted(dates)

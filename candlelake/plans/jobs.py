@@ -609,3 +609,57 @@ def snapshot_ranges_check(spark: SparkSession, source_dir: str) -> DataFrame:
     bad = check_exclusive_ranges(bounded, "valid_from", "_upper", partition_by="venue_pair_key",
                                  gaps="not_allowed", zero_length_range_allowed=False)
     return bad.select("venue_pair_key", "lower_bound", "upper_bound")
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_fact(spark: SparkSession, source_dir: str, with_mart: bool) -> tuple[str, str | None]:
+    from candlelake.sources.tables import read_table
+    from candlelake.streaming.candles import default_raw_sources, run_until_caught_up, start_candle_stream
+
+    root = new_workspace(spark, "stream-candles")
+    fact_path, mart_path = f"{root}/fct_ohlc_candles", (f"{root}/fct_venue_dislocation" if with_mart else None)
+    pair_map = read_table(spark, source_dir, "venue_pair_map")
+    # the second start resumes from the checkpoint and must find nothing new
+    for _ in range(2):
+        q = start_candle_stream(spark, default_raw_sources(source_dir), pair_map, fact_path,
+                                f"{root}/_checkpoint", f"{root}/_work", mart_path, max_files_per_trigger=1)
+        run_until_caught_up(q)
+    return fact_path, mart_path
+
+
+def stream_candles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The candle fact maintained from the raw tables read as streams, last write wins."""
+    from candlelake.operators.incremental import read_fact_table
+
+    fact_path, _ = _stream_fact(spark, source_dir, with_mart=False)
+    return read_fact_table(spark, fact_path).select(*candles.FACT_COLUMNS)
+
+
+def stream_dislocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dislocation mart kept current while raw candles stream in."""
+    _, mart_path = _stream_fact(spark, source_dir, with_mart=True)
+    try:
+        return spark.read.parquet(mart_path).select(*candles.DISLOCATION_COLUMNS)
+    except Exception:
+        return candles.venue_dislocation(spark.createDataFrame([], _fact_ddl())).select(*candles.DISLOCATION_COLUMNS)
+
+
+def _fact_ddl() -> str:
+    return ("ohlc_key string, venue string, venue_symbol string, asset_pair string, base_asset string, "
+            "quote_asset string, granularity string, candle_start timestamp_ntz, open decimal(38,18), "
+            "high decimal(38,18), low decimal(38,18), close decimal(38,18), volume decimal(38,18), "
+            "_loaded_at timestamp_ntz, _batch_id string")
+
+
+def stream_payload_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payload files landed as a stream into the raw tables; returns the per-file report."""
+    from candlelake.streaming.candles import run_until_caught_up
+    from candlelake.streaming.payloads import read_report, start_payload_stream
+
+    root = new_workspace(spark, "stream-payloads")
+    for _ in range(2):
+        q = start_payload_stream(spark, source_dir.rstrip("/"), f"{root}/raw", f"{root}/report",
+                                 f"{root}/_checkpoint", file_glob="venue_payloads.parquet", max_files_per_trigger=1)
+        run_until_caught_up(q)
+    return read_report(spark, f"{root}/report")
