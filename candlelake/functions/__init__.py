@@ -9,6 +9,7 @@ from candlelake.functions.time import (
     epoch_millis_to_timestamp,
     epoch_seconds_to_timestamp,
     epoch_to_timestamp,
+    ntz_literal,
     timestamp_to_epoch_seconds,
 )
 from candlelake.functions.web import url_host, url_parameter, url_path
@@ -27,6 +28,7 @@ __all__ = [
     "safe_subtract",
     "surrogate_key",
     "timestamp_to_epoch_seconds",
+    "ntz_literal",
     "url_host",
     "url_parameter",
     "url_path",

@@ -47,3 +47,12 @@ def candle_width_seconds(granularity: Column | str) -> Column:
     for label, seconds in GRANULARITY_SECONDS.items():
         expr = (F.when(g == label, F.lit(seconds)) if expr is None else expr.when(g == label, F.lit(seconds)))
     return expr.cast("bigint")
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal from a naive datetime or 'yyyy-MM-dd HH:mm:ss[.ffffff]' text.
+
+    Built from text, so no session or machine time zone is involved.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

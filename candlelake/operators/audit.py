@@ -15,6 +15,7 @@ from candlelake.operators import incremental
 from candlelake.operators.staging import latest_copy, normalize
 from candlelake.session import new_workspace
 from candlelake.sources import sinks
+from candlelake.functions.time import ntz_literal
 
 RESTATED_CLOSE = "99999"
 RESTATEMENT_BATCH = "restatement-proof"
@@ -92,7 +93,7 @@ def verify_incremental(spark: SparkSession, pipeline, cutoff, lookback_hours: fl
                     dup_keys, wrong_close if has_target else 1, restated_rows))
 
     inc_path = new_workspace(spark, "audit-incremental")
-    early = pipeline.where_raw(lambda v: F.col("_loaded_at") < F.lit(cutoff))
+    early = pipeline.where_raw(lambda v: F.col("_loaded_at") < ntz_literal(cutoff))
     sinks.full_refresh_fact(early.fact(), inc_path)
     incremental.refresh(spark, pipeline, inc_path, new_workspace(spark, "audit-incremental-work"), lookback_hours)
     inc = sinks.read_fact(spark, inc_path)

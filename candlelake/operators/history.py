@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake.functions.keys import surrogate_key
+from candlelake.functions.time import ntz_literal
 
 KEY_COLUMNS = ["venue", "venue_symbol"]
 TRACKED_COLUMNS = ["asset_pair", "base_asset", "quote_asset"]
@@ -39,7 +40,7 @@ def apply_snapshot(history: DataFrame, current: DataFrame, as_of) -> DataFrame:
 
     Idempotent: applying the same state again changes nothing.
     """
-    as_of_col = (as_of if isinstance(as_of, Column) else F.lit(as_of)).cast("timestamp_ntz")
+    as_of_col = (as_of if isinstance(as_of, Column) else ntz_literal(as_of)).cast("timestamp_ntz")
     src = current.select(pair_key().alias("venue_pair_key"), *KEY_COLUMNS, *TRACKED_COLUMNS).alias("s")
     closed = history.where(F.col("valid_to").isNotNull())
     open_rows = history.where(F.col("valid_to").isNull()).alias("h")

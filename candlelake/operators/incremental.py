@@ -15,7 +15,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlelake.functions.time import timestamp_to_epoch_seconds
+from candlelake.functions.time import ntz_literal, timestamp_to_epoch_seconds
 from candlelake.operators.candles import FACT_COLUMNS, with_candle_date
 from candlelake.operators.staging import SERIES_KEY, candle_start
 from candlelake.sources import sinks
@@ -79,7 +79,7 @@ def refresh(spark: SparkSession, pipeline, fact_path: str, work_dir: str, lookba
     """One incremental run with a single global bound; returns the rewritten dates."""
     target = sinks.read_fact(spark, fact_path)
     bound = lookback_bound(target, lookback_hours)
-    batch = pipeline.where_raw(raw_since(bound)).fact().where(F.col("candle_start") >= F.lit(bound))
+    batch = pipeline.where_raw(raw_since(bound)).fact().where(F.col("candle_start") >= ntz_literal(bound))
     return merge_into_fact(spark, batch, fact_path, work_dir)
 
 
@@ -160,7 +160,7 @@ def replay_bounds(runs: DataFrame, lookback_hours: float) -> DataFrame:
     ).withColumn("_first_bucket", F.row_number().over(by_bucket) == 1)
     j = runs.join(buckets.select("_bucket", "_prev_buckets", "_first_bucket"), "_bucket")
     newest_before = F.coalesce(
-        F.greatest("_prev_in_bucket", "_prev_buckets"), F.lit(EMPTY_TARGET_ANCHOR).cast("timestamp_ntz")
+        F.greatest("_prev_in_bucket", "_prev_buckets"), ntz_literal(EMPTY_TARGET_ANCHOR)
     )
     bound = F.timestamp_add("SECOND", F.lit(-int(lookback_hours * 3600)), newest_before)
     return j.select(

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from candlelake.functions.time import ntz_literal
 
 
 def _cols(columns) -> list[str]:
@@ -227,7 +228,7 @@ def check_recency(df: DataFrame, field: str, datepart: str, interval: int, as_of
     """
     keys = _cols(group_by) if group_by else []
     newest = (df.groupBy(*keys) if keys else df).agg(F.max(field).alias("most_recent"))
-    as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of)
+    as_of_col = as_of if isinstance(as_of, Column) else ntz_literal(as_of)
     threshold = F.timestamp_add(datepart.upper(), F.lit(-int(interval)), as_of_col)
     recent = F.col("most_recent")
     if ignore_time_component:

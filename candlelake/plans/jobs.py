@@ -16,6 +16,7 @@ from candlelake.plans.pipeline import CandlePipeline
 from candlelake.session import new_workspace
 from candlelake.sources import sinks
 from candlelake.sources.venues import VENUES
+from candlelake.functions.time import ntz_literal
 
 
 def _pipeline(spark: SparkSession, source_dir: str) -> CandlePipeline:
@@ -455,7 +456,7 @@ def check_recency(spark: SparkSession, source_dir: str) -> DataFrame:
 
     from candlelake.operators.quality import check_recency as recency
 
-    as_of = F.lit(datetime(2026, 6, 1)).cast("timestamp_ntz")
+    as_of = ntz_literal(datetime(2026, 6, 1))
     staged = _pipeline(spark, source_dir).staged_all()
     return recency(staged, "candle_start", "hour", 2, as_of, group_by=["venue", "venue_symbol", "granularity"])
 
@@ -484,7 +485,7 @@ def _land_one(spark: SparkSession, source_dir: str, venue: str) -> DataFrame:
     from candlelake.sources import landing
 
     root = new_workspace(spark, "raw")
-    run_time = F.lit(LANDING_RUN_TIME).cast("timestamp_ntz")
+    run_time = ntz_literal(LANDING_RUN_TIME)
     landing.land_payloads(spark, _payloads(spark, source_dir), root, run_time, LANDING_RUN_ID, venues=[venue])
     return landing.read_raw_table(spark, root, venue)
 
@@ -520,7 +521,7 @@ def _cutoff_ts(cutoff: str):
 
 def _target_before(spark: SparkSession, p: CandlePipeline, cutoff: str, purpose: str) -> str:
     """Build the fact from rows landed before ``cutoff`` into a new folder."""
-    early = p.where_raw(lambda v: F.col("_loaded_at") < F.lit(_cutoff_ts(cutoff)))
+    early = p.where_raw(lambda v: F.col("_loaded_at") < ntz_literal(cutoff))
     return build_fact(spark, early, purpose)
 
 
@@ -604,7 +605,7 @@ def snapshot_ranges_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
     history = snapshot_pair_map(spark, source_dir)
     bounded = history.withColumn(
-        "_upper", F.coalesce(F.col("valid_to"), F.lit("9999-12-31 00:00:00").cast("timestamp_ntz"))
+        "_upper", F.coalesce(F.col("valid_to"), ntz_literal("9999-12-31 00:00:00"))
     )
     bad = check_exclusive_ranges(bounded, "valid_from", "_upper", partition_by="venue_pair_key",
                                  gaps="not_allowed", zero_length_range_allowed=False)
@@ -663,3 +664,41 @@ def stream_payload_landing(spark: SparkSession, source_dir: str) -> DataFrame:
                                  f"{root}/_checkpoint", file_glob="venue_payloads.parquet", max_files_per_trigger=1)
         run_until_caught_up(q)
     return read_report(spark, f"{root}/report")
+
+
+# ---------------------------------------------------------------- full build
+
+BUILD_TIME = "2026-06-01 00:00:00"
+
+
+def build_and_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full build: map, staging and intermediate views, fact, mart, map snapshot, then every declared test.
+
+    Returns the test report (table_name, check_name, failures, status); the
+    published tables stay under the run's folder of the checkpoint root.
+    """
+    from candlelake.operators.history import apply_snapshot, empty_history
+    from candlelake.operators.report import pipeline_suite, run_suite
+    from candlelake.sources.seeds import load_pair_map
+
+    root = new_workspace(spark, "build")
+    seed = load_pair_map(spark, f"{source_dir.rstrip('/')}/venue_pair_map.parquet")
+    sinks.overwrite_table(seed, f"{root}/venue_pair_map")
+    pair_map = sinks.publish_view(spark.read.parquet(f"{root}/venue_pair_map"), "venue_pair_map")
+    from candlelake.sources.tables import read_raw
+
+    p = CandlePipeline(read_raw(spark, source_dir), pair_map)
+    layers = {
+        "stg_binance_us__ohlc": sinks.publish_view(p.staged("binance_us"), "stg_binance_us__ohlc"),
+        "stg_coinbase__ohlc": sinks.publish_view(p.staged("coinbase"), "stg_coinbase__ohlc"),
+        "stg_kraken__ohlc": sinks.publish_view(p.staged("kraken"), "stg_kraken__ohlc"),
+        "int_ohlc__unioned": sinks.publish_view(p.unioned(), "int_ohlc__unioned"),
+    }
+    sinks.full_refresh_fact(p.fact(), f"{root}/fct_ohlc_candles")
+    fact = sinks.read_fact(spark, f"{root}/fct_ohlc_candles")
+    sinks.overwrite_table(candles.venue_dislocation(candles.settled_candles(fact)), f"{root}/fct_venue_dislocation")
+    mart = spark.read.parquet(f"{root}/fct_venue_dislocation")
+    snapshot = apply_snapshot(empty_history(spark), pair_map, ntz_literal(BUILD_TIME))
+    sinks.overwrite_table(snapshot, f"{root}/snap_asset_pair")
+    layers.update({"fct_ohlc_candles": fact, "fct_venue_dislocation": mart, "venue_pair_map": pair_map})
+    return run_suite(layers, pipeline_suite())
