@@ -51,14 +51,23 @@ def with_candle_date(fact: DataFrame) -> DataFrame:
     return fact.withColumn("candle_date", F.to_date("candle_start"))
 
 
-def settled_candles(fact: DataFrame) -> DataFrame:
+def newest_per_series(candles: DataFrame) -> DataFrame:
+    """Newest candle start of every series (one row per series)."""
+    return candles.groupBy(*SERIES_KEY).agg(F.max("candle_start").alias("_newest"))
+
+
+def settled_candles(fact: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     """Drop the newest candle of every series, which may still be forming.
 
-    By position, not by clock. The newest start per series is a small
-    aggregate joined back, so no single task has to sort a whole series.
+    By position, not by clock. The newest start per series is a small table
+    (one row per series) joined back, broadcast after a size check, so no task
+    sorts or shuffles a whole hot series. ``newest`` may be given when it is
+    cheaper to find elsewhere (e.g. from the raw rows, before deduplication).
     """
-    newest = fact.groupBy(*SERIES_KEY).agg(F.max("candle_start").alias("_newest"))
-    kept = fact.join(newest, SERIES_KEY, "inner").where(
+    from candlelake.operators.joins import join_small
+
+    newest = newest if newest is not None else newest_per_series(fact)
+    kept = join_small(fact, newest, SERIES_KEY, "inner").where(
         (F.col("candle_start") < F.col("_newest"))
         | (F.col("candle_start").isNull() & F.col("_newest").isNotNull())
     )
@@ -100,24 +109,21 @@ def venue_dislocation(settled: DataFrame) -> DataFrame:
 def venue_close_deviation(settled: DataFrame) -> DataFrame:
     """Each settled close against its group's cross-venue mean, in basis points.
 
-    Only groups with more than one row count. The group statistics are an
-    aggregate joined back on the group key rather than a window, so a hot pair
-    is pre-aggregated map-side instead of sorted in one task.
+    Only groups with more than one row count. A group is one candle of one
+    pair, so it holds a handful of rows (one per venue symbol); the statistics
+    are a window over that group, one shuffle with no join back.
     """
-    stats = (
-        settled.groupBy(*DISLOCATION_KEY)
-        .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.try_divide(F.sum("close").cast("double"), F.count("close").cast("double")).alias("mean_close"),
-        )
-        .where(F.col("_rows") > 1)
-    )
-    joined = settled.join(stats, DISLOCATION_KEY, "inner")
+    from pyspark.sql import Window
+
+    group = Window.partitionBy(*DISLOCATION_KEY)
+    mean = F.try_divide(F.sum("close").over(group).cast("double"), F.count("close").over(group).cast("double"))
+    stats = settled.withColumn("_rows", F.count(F.lit(1)).over(group)).withColumn("mean_close", mean)
+    kept = stats.where(F.col("_rows") > 1)
     deviation = F.when(
         F.col("close").isNotNull() & (F.col("mean_close") > 0),
         (F.col("close").cast("double") - F.col("mean_close")) / F.col("mean_close") * 10000.0,
     )
-    return joined.select(
+    return kept.select(
         *DISLOCATION_KEY, "venue", "venue_symbol", "close", "mean_close", deviation.alias("deviation_bps")
     )
 

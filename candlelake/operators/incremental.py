@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from candlelake.functions.time import ntz_literal, timestamp_to_epoch_seconds
 from candlelake.operators.candles import FACT_COLUMNS, with_candle_date
+from candlelake.operators.joins import join_small
 from candlelake.operators.staging import SERIES_KEY, candle_start
 from candlelake.sources import sinks
 from candlelake.sources.venues import VENUES
@@ -100,7 +101,7 @@ def refresh_per_series(spark: SparkSession, pipeline, fact_path: str, work_dir:
         b = bounds.where(F.col("venue") == venue).select(
             F.col("venue_symbol").alias("_venue_symbol"), F.col("granularity").alias("_granularity"), "_bound"
         )
-        j = raw.join(b, ["_venue_symbol", "_granularity"], "left")
+        j = join_small(raw, b, ["_venue_symbol", "_granularity"], "left")
         return j.where(F.col("_bound").isNull() | (candle_start(venue) >= F.col("_bound"))).drop("_bound")
 
     filtered = type(pipeline)({v: keep(df, v) for v, df in pipeline.raw.items()}, pipeline.pair_map)

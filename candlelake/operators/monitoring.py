@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from candlelake.functions.numeric import exact_decimal
 from candlelake.functions.time import candle_width_seconds, timestamp_to_epoch_seconds
+from candlelake.operators.joins import join_small
 from candlelake.operators.staging import CANDLE_KEY, SERIES_KEY, candle_start
 from candlelake.sources.venues import PRICE_COLUMNS, VENUES
 
@@ -192,7 +193,7 @@ def missing_candles(staged: DataFrame) -> DataFrame:
     edges = timed.groupBy(*SERIES_KEY, "_bucket").agg(F.max("candle_start").alias("_bucket_last"))
     by_bucket = Window.partitionBy(*SERIES_KEY).orderBy("_bucket")
     edges = edges.withColumn("_prev_bucket_last", F.lag("_bucket_last").over(by_bucket)).drop("_bucket_last")
-    joined = timed.join(edges, SERIES_KEY + ["_bucket"], "left")
+    joined = join_small(timed, edges, SERIES_KEY + ["_bucket"], "left")
     previous = F.coalesce(F.col("_prev_in_bucket"), F.col("_prev_bucket_last"))
     out = joined.withColumn("previous_start", previous).where(F.col("previous_start").isNotNull())
     gap = F.col("_epoch") - timestamp_to_epoch_seconds("previous_start")

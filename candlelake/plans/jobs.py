@@ -61,14 +61,17 @@ def candle_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def settled_candles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The written fact minus each series' newest (still forming) candle."""
-    return candles.settled_candles(candle_fact(spark, source_dir))
+    """The full-refresh fact minus each series' newest (still forming) candle."""
+    return _pipeline(spark, source_dir).settled()
 
 
 def venue_dislocation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cross-venue close spread per pair, granularity and candle; overwrites the mart."""
-    fact = candle_fact(spark, source_dir)
-    mart = candles.venue_dislocation(candles.settled_candles(fact))
+    """Cross-venue close spread per pair, granularity and candle; overwrites the mart.
+
+    The mart is planned straight from the raw tables (the fact layer stays
+    lazy), so one job scans, stages, maps and aggregates before the write.
+    """
+    mart = _pipeline(spark, source_dir).dislocation()
     path = new_workspace(spark, "fct_venue_dislocation")
     sinks.overwrite_table(mart, path)
     return spark.read.parquet(path)

@@ -39,9 +39,18 @@ class CandlePipeline:
     def staged(self, venue: str) -> DataFrame:
         return staging.stage(self.raw[venue], venue)
 
+    def normalized_all(self) -> DataFrame:
+        """Every landed copy of every venue on the staged columns (before deduplication)."""
+        return candles.union_venues([staging.normalize(self.raw[v], v) for v in VENUES])
+
     def staged_all(self) -> DataFrame:
-        """All venues staged and stacked, mapped or not."""
-        return candles.union_venues([self.staged(v) for v in VENUES])
+        """All venues staged and stacked, mapped or not.
+
+        The venue is part of the candle key, so one deduplication over the
+        stacked rows equals stacking the per-venue staged views, with a single
+        shuffle instead of one per venue.
+        """
+        return staging.latest_copy(self.normalized_all())
 
     def unioned(self) -> DataFrame:
         return candles.attach_pair(self.staged_all(), self.pair_map)
@@ -49,8 +58,18 @@ class CandlePipeline:
     def fact(self) -> DataFrame:
         return candles.key_candles(self.unioned())
 
+    def newest_per_series(self) -> DataFrame:
+        """Newest mapped candle start per series, from the raw rows.
+
+        Deduplication keeps every candle key, so the newest start is the same
+        before and after it; reading it off the raw rows skips a second pass
+        through staging.
+        """
+        mapped = candles.attach_pair(self.normalized_all(), self.pair_map)
+        return candles.newest_per_series(mapped)
+
     def settled(self) -> DataFrame:
-        return candles.settled_candles(self.fact())
+        return candles.settled_candles(self.fact(), self.newest_per_series())
 
     def dislocation(self) -> DataFrame:
         return candles.venue_dislocation(self.settled())
