@@ -61,18 +61,18 @@ def merge_into_fact(spark: SparkSession, batch: DataFrame, fact_path: str, work_
     """
     batch_path = f"{work_dir}/batch"
     merged_path = f"{work_dir}/merged"
-    with_candle_date(batch.select(*FACT_COLUMNS)).write.mode("overwrite").partitionBy("candle_date").parquet(
-        batch_path
-    )
-    staged_batch = spark.read.parquet(batch_path)
+    # staging copies are plain files (the date stays a column); only the final write is partitioned
+    with_candle_date(batch.select(*FACT_COLUMNS)).write.mode("overwrite").parquet(batch_path)
+    staged_batch = spark.read.schema(fact_schema()).parquet(batch_path)
     dates = [r["candle_date"] for r in staged_batch.select("candle_date").distinct().collect()]
     if not dates:
         return []
     target = spark.read.parquet(fact_path).where(F.col("candle_date").isin(dates))
     kept = target.join(staged_batch.select("ohlc_key"), "ohlc_key", "left_anti")
     merged = kept.select(*FACT_COLUMNS, "candle_date").unionByName(staged_batch.select(*FACT_COLUMNS, "candle_date"))
-    merged.write.mode("overwrite").partitionBy("candle_date").parquet(merged_path)
-    sinks.write_fact(spark.read.parquet(merged_path).select(*FACT_COLUMNS), fact_path, mode="overwrite")
+    merged.write.mode("overwrite").parquet(merged_path)
+    sinks.write_fact(spark.read.schema(fact_schema()).parquet(merged_path).select(*FACT_COLUMNS), fact_path,
+                     mode="overwrite")
     return sorted(dates)
 
 
@@ -256,15 +256,13 @@ def merge_latest_into_fact(spark: SparkSession, batch: DataFrame, fact_path: str
     ensure_fact(spark, fact_path)
     batch_path = f"{work_dir}/batch"
     merged_path = f"{work_dir}/merged"
-    with_candle_date(batch.select(*FACT_COLUMNS)).write.mode("overwrite").partitionBy("candle_date").parquet(
-        batch_path
-    )
+    with_candle_date(batch.select(*FACT_COLUMNS)).write.mode("overwrite").parquet(batch_path)
     staged_batch = spark.read.schema(fact_schema()).parquet(batch_path)
     dates = [r["candle_date"] for r in staged_batch.select("candle_date").distinct().collect()]
     if not dates:
         return []
     target = read_fact_table(spark, fact_path).where(F.col("candle_date").isin(dates))
     merged = deduplicate(target.unionByName(staged_batch), ["ohlc_key"], latest_first())
-    merged.write.mode("overwrite").partitionBy("candle_date").parquet(merged_path)
+    merged.write.mode("overwrite").parquet(merged_path)
     sinks.write_fact(spark.read.schema(fact_schema()).parquet(merged_path).select(*FACT_COLUMNS), fact_path)
     return sorted(dates)

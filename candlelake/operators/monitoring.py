@@ -202,3 +202,24 @@ def missing_candles(staged: DataFrame) -> DataFrame:
         *SERIES_KEY, "candle_start", "previous_start",
         (F.floor(gap / F.col("_width")) - 1).cast("bigint").alias("missing"),
     )
+
+
+def missing_candle_starts(gaps: DataFrame) -> DataFrame:
+    """Every candle start absent from its series, expanded from gap rows.
+
+    ``gaps`` is the output of ``missing_candles``: (series, candle_start,
+    previous_start, missing). Each gap is cut into chunks of at most
+    ``CANDLES_PER_WINDOW_BUCKET`` starts before expanding, so a gap of weeks of
+    minute candles spreads over many rows instead of one huge array.
+    """
+    width = candle_width_seconds("granularity")
+    g = gaps.where(F.col("missing") > 0).withColumn("_width", width)
+    chunk = F.lit(CANDLES_PER_WINDOW_BUCKET)
+    chunks = g.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("missing") - 1) / chunk).cast("bigint")))
+    )
+    lo = F.col("_chunk") * chunk + 1
+    hi = F.least(F.col("missing"), (F.col("_chunk") + 1) * chunk)
+    steps = chunks.withColumn("_k", F.explode(F.sequence(lo, hi)))
+    start = F.timestamp_add("SECOND", F.col("_k") * F.col("_width"), F.col("previous_start"))
+    return steps.select(*SERIES_KEY, start.alias("candle_start"))

@@ -207,16 +207,22 @@ def check_cardinality(a: DataFrame, b: DataFrame, column: str, to_column: str |
     )
 
 
-def check_relationships(child: DataFrame, parent: DataFrame, column: str, field: str,
+def check_relationships(child: DataFrame, parent: DataFrame, column, field=None,
                         from_condition: str | None = None, to_condition: str | None = None) -> DataFrame:
-    """Non-NULL child keys with no parent row, one row per orphan child row."""
+    """Child rows whose non-NULL key has no parent row (one row per orphan child row).
+
+    ``column`` / ``field`` name the child and parent key columns (a name or a
+    list of names for a composite key); each side may be filtered first.
+    """
+    child_keys = _cols(column)
+    parent_keys = _cols(field) if field is not None else child_keys
     c = child.where(from_condition) if from_condition else child
     p = parent.where(to_condition) if to_condition else parent
-    parents = p.select(F.col(field).alias("_parent_key")).distinct()
-    return (
-        c.where(F.col(column).isNotNull())
-        .join(parents, F.col(column) == F.col("_parent_key"), "left_anti")
-    )
+    aliases = [f"_parent_key_{i}" for i in range(len(parent_keys))]
+    parents = p.select(*[F.col(k).alias(a) for k, a in zip(parent_keys, aliases)]).distinct()
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in child_keys])
+    cond = reduce(lambda a, b: a & b, [F.col(k) == F.col(a) for k, a in zip(child_keys, aliases)])
+    return c.where(present).join(parents, cond, "left_anti")
 
 
 def check_recency(df: DataFrame, field: str, datepart: str, interval: int, as_of, group_by=None,

@@ -198,6 +198,23 @@ def missing_candles(spark: SparkSession, source_dir: str) -> DataFrame:
     return gaps(_pipeline(spark, source_dir).staged_all())
 
 
+def missing_candle_starts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every expected candle start absent from its staged series, one row each (for backfill requests)."""
+    from candlelake.operators.monitoring import missing_candle_starts as absent
+    from candlelake.operators.monitoring import missing_candles as gaps
+
+    return absent(gaps(_pipeline(spark, source_dir).staged_all()))
+
+
+def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged candles whose (venue, venue_symbol) has no symbol-map row: the rows the inner join drops."""
+    from candlelake.operators.quality import check_relationships as relationships
+
+    p = _pipeline(spark, source_dir)
+    orphans = relationships(p.staged_all(), p.pair_map, ["venue", "venue_symbol"])
+    return orphans.select("venue", "venue_symbol", "granularity", "candle_start")
+
+
 def ohlc_invariant_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per venue: staged candles breaking each OHLC invariant, as pass/fail rows."""
     from candlelake.operators.report import ohlc_invariant_report as report

@@ -1,0 +1,4 @@
+-- Staged candles whose venue symbol has no symbol-map row.
+select venue, venue_symbol, granularity, candle_start from ({staged_candles}) s
+where venue is not null and venue_symbol is not null
+  and not exists (select 1 from venue_pair_map m where m.venue = s.venue and m.venue_symbol = s.venue_symbol)

@@ -1,0 +1,12 @@
+-- Every candle start between a series' first and last candle that the staged series lacks.
+with s as (select *, case granularity when '1m' then 60 when '1h' then 3600 when '1d' then 86400 end as width
+           from ({staged_candles}) where candle_start is not null),
+b as (select venue, venue_symbol, granularity, any_value(width) as width, min(candle_start) as lo,
+             max(candle_start) as hi
+      from s where width is not null group by venue, venue_symbol, granularity),
+spine as (select venue, venue_symbol, granularity, unnest(range(lo, hi + to_seconds(width), to_seconds(width)))
+                 as candle_start
+          from b)
+select venue, venue_symbol, granularity, candle_start from spine
+except all
+select venue, venue_symbol, granularity, candle_start from s
