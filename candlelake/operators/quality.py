@@ -242,6 +242,25 @@ def check_recency(df: DataFrame, field: str, datepart: str, interval: int, as_of
     return newest.where(F.col("most_recent").isNotNull() & (recent < threshold))
 
 
+def check_sequential(df: DataFrame, column: str, interval: int = 1, datepart: str | None = None,
+                     group_by=None) -> DataFrame:
+    """Rows whose value is not the previous value plus ``interval`` (in ``datepart`` units for times).
+
+    Ordered by ``column`` within each group; the first row passes and a
+    repeated value fails. Adds ``previous_value``. Give ``group_by`` on large
+    tables: an ungrouped window runs in one task.
+    """
+    keys = _cols(group_by) if group_by else []
+    w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(F.col(column))
+    prev = F.lag(F.col(column)).over(w)
+    with_prev = df.withColumn("previous_value", prev)
+    if datepart:
+        expected = F.timestamp_add(datepart.upper(), F.lit(int(interval)), F.col("previous_value"))
+    else:
+        expected = F.col("previous_value") + F.lit(interval)
+    return with_prev.where(F.col("previous_value").isNotNull() & ~F.col(column).eqNullSafe(expected))
+
+
 def check_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_by=None, gaps: str = "allowed",
                            zero_length_range_allowed: bool = False) -> DataFrame:
     """Ranges that overlap, touch or leave gaps against their next range, per partition.

@@ -108,3 +108,24 @@ def test_exclusive_ranges_modes(spark):
     assert bad(gaps="not_allowed") == [2, 3, 4, 5]
     assert bad(gaps="required") == [1, 3, 4, 5]
     assert bad(gaps="allowed", zero_length_range_allowed=True) == [3, 5]
+
+
+def test_sequential_numbers_and_hours(spark):
+    df = spark.createDataFrame([(1, 2), (1, 4), (1, 6), (2, 2), (2, 6), (2, 6)], "col_a int, my_even_sequence int")
+    bad = q.check_sequential(df, "my_even_sequence", interval=2, group_by=["col_a"]).collect()
+    assert sorted((r.col_a, r.my_even_sequence) for r in bad) == [(2, 6), (2, 6)]
+    ts = spark.createDataFrame([(datetime(2024, 1, 1, h),) for h in (0, 1, 2, 4)], "my_timestamp timestamp_ntz")
+    gaps = q.check_sequential(ts, "my_timestamp", 1, "hour").collect()
+    assert [r.my_timestamp.hour for r in gaps] == [4]
+
+
+def test_suite_thresholds_and_severity(spark):
+    from candlelake.operators.report import DeclaredCheck, run_suite
+
+    df = spark.createDataFrame([(1, None), (2, None), (2, "x")], "id int, s string")
+    suite = {"t": [DeclaredCheck("not_null", "s"), DeclaredCheck("not_null", "s", severity="warn", name="soft"),
+                   DeclaredCheck("not_null", "s", error_after=2, name="loose"),
+                   DeclaredCheck("unique", "id"), DeclaredCheck("expression", "id > 0", where="s is null")]}
+    got = {r.check_name: (r.failures, r.status) for r in run_suite({"t": df}, suite).collect()}
+    assert got == {"not_null(s)": (2, "fail"), "soft": (2, "warn"), "loose": (2, "warn"),
+                   "unique(id)": (1, "fail"), "expression(id > 0)": (0, "pass")}
