@@ -1,4 +1,4 @@
-"""Staging: venue-native raw rows -> one shared 11-column candle contract.
+"""Staging: venue-native raw rows -> one shared 11-column candle layout.
 
 Every venue stages the same way: a venue literal, the audit columns renamed,
 the epoch turned into a UTC ``candle_start``, the five measures read exactly as

@@ -26,17 +26,17 @@ def _pipeline(spark: SparkSession, source_dir: str) -> CandlePipeline:
 # ---------------------------------------------------------------- staging layers
 
 def stage_binance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw binance_us candles on the shared contract, latest copy per key (a view)."""
+    """Raw binance_us candles on the shared layout, latest copy per key (a view)."""
     return sinks.publish_view(_pipeline(spark, source_dir).staged("binance_us"), "stg_binance_us__ohlc")
 
 
 def stage_coinbase(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw coinbase candles on the shared contract, latest copy per key (a view)."""
+    """Raw coinbase candles on the shared layout, latest copy per key (a view)."""
     return sinks.publish_view(_pipeline(spark, source_dir).staged("coinbase"), "stg_coinbase__ohlc")
 
 
 def stage_kraken(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw kraken candles on the shared contract, latest copy per key (a view)."""
+    """Raw kraken candles on the shared layout, latest copy per key (a view)."""
     return sinks.publish_view(_pipeline(spark, source_dir).staged("kraken"), "stg_kraken__ohlc")
 
 
@@ -694,27 +694,32 @@ BUILD_TIME = "2026-06-01 00:00:00"
 def build_and_test(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full build: map, staging and intermediate views, fact, mart, map snapshot, then every declared test.
 
-    Returns the test report (table_name, check_name, failures, status); the
-    published tables stay under the run's folder of the checkpoint root.
+    Staging is computed once and written under the run's folder; the
+    per-venue staging views, the union and the fact are all derived from that
+    copy, so the declared tests on every layer do not redo the staging shuffle.
+    Returns the test report (table_name, check_name, failures, status).
     """
     from candlelake.operators.history import apply_snapshot, empty_history
     from candlelake.operators.report import pipeline_suite, run_suite
+    from candlelake.operators.staging import STAGED_COLUMNS
     from candlelake.sources.seeds import load_pair_map
+    from candlelake.sources.tables import read_raw
 
     root = new_workspace(spark, "build")
     seed = load_pair_map(spark, f"{source_dir.rstrip('/')}/venue_pair_map.parquet")
     sinks.overwrite_table(seed, f"{root}/venue_pair_map")
     pair_map = sinks.publish_view(spark.read.parquet(f"{root}/venue_pair_map"), "venue_pair_map")
-    from candlelake.sources.tables import read_raw
 
     p = CandlePipeline(read_raw(spark, source_dir), pair_map)
+    sinks.overwrite_table(p.staged_all(), f"{root}/staged")
+    staged = spark.read.parquet(f"{root}/staged").select(*STAGED_COLUMNS)
     layers = {
-        "stg_binance_us__ohlc": sinks.publish_view(p.staged("binance_us"), "stg_binance_us__ohlc"),
-        "stg_coinbase__ohlc": sinks.publish_view(p.staged("coinbase"), "stg_coinbase__ohlc"),
-        "stg_kraken__ohlc": sinks.publish_view(p.staged("kraken"), "stg_kraken__ohlc"),
-        "int_ohlc__unioned": sinks.publish_view(p.unioned(), "int_ohlc__unioned"),
+        f"stg_{v}__ohlc": sinks.publish_view(staged.where(F.col("venue") == v), f"stg_{v}__ohlc") for v in VENUES
     }
-    sinks.full_refresh_fact(p.fact(), f"{root}/fct_ohlc_candles")
+    unioned = sinks.publish_view(candles.attach_pair(staged, pair_map), "int_ohlc__unioned")
+    layers["int_ohlc__unioned"] = unioned
+
+    sinks.full_refresh_fact(candles.key_candles(unioned), f"{root}/fct_ohlc_candles")
     fact = sinks.read_fact(spark, f"{root}/fct_ohlc_candles")
     sinks.overwrite_table(candles.venue_dislocation(candles.settled_candles(fact)), f"{root}/fct_venue_dislocation")
     mart = spark.read.parquet(f"{root}/fct_venue_dislocation")

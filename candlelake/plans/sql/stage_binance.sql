@@ -1,2 +1,2 @@
--- Raw binance_us candles on the shared 11-column contract, latest copy per key.
+-- Raw binance_us candles on the shared 11-column layout, latest copy per key.
 select * from ({staged_candles}) where venue = 'binance_us'
