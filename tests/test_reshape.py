@@ -111,3 +111,10 @@ def test_symmetric_diff_counts(spark):
     b = spark.createDataFrame([(1, None), (3, "y")], "k int, v string")
     row = reshape.symmetric_diff_counts(a, b).first()
     assert (row.left_only, row.right_only) == (1, 1)
+
+
+def test_relations_by_prefix(spark):
+    for n in ("shard_a_1", "shard_a_2", "shardx_3"):
+        spark.createDataFrame([(1,)], "x int").createOrReplaceTempView(n)
+    assert reshape.relations_by_prefix(spark, "shard_a") == ["shard_a_1", "shard_a_2"]
+    assert reshape.relations_by_prefix(spark, "SHARD_", exclude="%_2") == ["shard_a_1"]
