@@ -166,6 +166,7 @@ def replay_bounds(runs: DataFrame, lookback_hours: float) -> DataFrame:
     bound = F.timestamp_add("SECOND", F.lit(-int(lookback_hours * 3600)), newest_before)
     return j.select(
         "_batch_id",
+        "first_loaded",
         (F.col("_first_bucket") & (F.col("_rank_in_bucket") == 1)).alias("_first_run"),
         bound.alias("_run_bound"),
     )
@@ -186,7 +187,7 @@ def replay_visible_rows(pipeline, lookback_hours: float = 3):
     def visible(raw: DataFrame, venue: str) -> DataFrame:
         j = raw.join(bounds, "_batch_id", "inner")
         return j.where(F.col("_first_run") | (candle_start(venue) >= F.col("_run_bound"))).drop(
-            "_first_run", "_run_bound"
+            "_first_run", "_run_bound", "first_loaded"
         )
 
     return type(pipeline)({v: visible(df, v) for v, df in pipeline.raw.items()}, pipeline.pair_map)
@@ -266,3 +267,42 @@ def merge_latest_into_fact(spark: SparkSession, batch: DataFrame, fact_path: str
     merged.write.mode("overwrite").parquet(merged_path)
     sinks.write_fact(spark.read.schema(fact_schema()).parquet(merged_path).select(*FACT_COLUMNS), fact_path)
     return sorted(dates)
+
+
+REPLAY_LOG_RUN_COLUMNS = ["_run_first_loaded", "_batch_id"]
+
+
+def replay_log(pipeline, lookback_hours: float = 3) -> DataFrame:
+    """Every raw row that a batch-by-batch replay lets into the fact, staged, with its run.
+
+    The fact after run k is the latest copy per candle key over the log rows
+    whose run (``_run_first_loaded``, ``_batch_id``) is not after run k, so
+    writing this log once persists the fact of every run: ``fact_after_run``
+    rebuilds any of them, and the newest one is the replay's final fact.
+    """
+    from functools import reduce
+
+    from candlelake.operators.staging import normalize
+
+    bounds = replay_bounds(landing_runs(pipeline), lookback_hours)
+    parts = []
+    for venue, raw in pipeline.raw.items():
+        j = raw.join(bounds, "_batch_id", "inner")
+        kept = j.where(F.col("_first_run") | (candle_start(venue) >= F.col("_run_bound")))
+        parts.append(normalize(kept, venue).join(
+            bounds.select("_batch_id", F.col("first_loaded").alias("_run_first_loaded")), "_batch_id"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def fact_after_run(log: DataFrame, pair_map: DataFrame, run_first_loaded=None, run_batch_id: str | None = None):
+    """The replayed fact as it stood after one run (all runs when no run is given)."""
+    from candlelake.operators import candles
+    from candlelake.operators.staging import STAGED_COLUMNS, latest_copy
+
+    rows = log
+    if run_first_loaded is not None:
+        t = ntz_literal(run_first_loaded)
+        rows = log.where((F.col("_run_first_loaded") < t)
+                         | ((F.col("_run_first_loaded") == t) & (F.col("_batch_id") <= F.lit(run_batch_id))))
+    staged = latest_copy(rows.select(*STAGED_COLUMNS))
+    return candles.key_candles(candles.attach_pair(staged, pair_map))

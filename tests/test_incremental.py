@@ -116,3 +116,15 @@ def test_replay_on_landed_batches(spark, sf_small, tmp_path):
     looped = sinks.read_fact(spark, last)
     one_pass = incremental.replay_visible_rows(p, 3).fact()
     assert looped.subtract(one_pass).count() == 0 and one_pass.subtract(looped).count() == 0
+
+
+def test_replay_log_rebuilds_every_run(spark, tmp_path):
+    p = _history(spark)
+    root = str(tmp_path / "replay")
+    incremental.replay_runs(spark, p, root, lookback_hours=3)
+    log = incremental.replay_log(p, 3).cache()
+    runs = incremental.landing_runs(p).orderBy("first_loaded", "_batch_id").collect()
+    for k, run in enumerate(runs, start=1):
+        version = sinks.read_fact(spark, f"{root}/run={k:06d}")
+        rebuilt = incremental.fact_after_run(log, p.pair_map, run["first_loaded"], run["_batch_id"])
+        assert version.subtract(rebuilt).count() == 0 and rebuilt.subtract(version).count() == 0, k
