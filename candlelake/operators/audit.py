@@ -37,7 +37,7 @@ def restatement_row(raw_binance: DataFrame, symbol: str = "BTCUSDT", granularity
     ``high`` is raised to at least the new close so the OHLC invariants still hold.
     """
     series = raw_binance.where((F.col("_venue_symbol") == symbol) & (F.col("_granularity") == granularity))
-    staged = latest_copy(normalize(series, "binance_us").withColumn("_time", F.col("candle_start")))
+    staged = latest_copy(normalize(series, "binance_us"))
     newest = staged.orderBy(F.col("candle_start").desc()).limit(1).select("candle_start", "_loaded_at", "_batch_id")
     cols = [c for c in raw_binance.columns]
     src = series.alias("r").join(

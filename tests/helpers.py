@@ -45,3 +45,14 @@ def pair_map(spark, rows=None):
 
 
 SYMBOLS = {"binance_us": "BTCUSDT", "coinbase": "BTC-USD", "kraken": "XBTUSD"}
+
+
+def physical_plan(df) -> str:
+    """The physical plan text as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()

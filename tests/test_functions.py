@@ -101,6 +101,8 @@ def test_url_parameter(spark):
 
 def test_haversine_is_native(spark):
     df = spark.createDataFrame([(0.0, 0.0, 0.0, 1.0)], "a double, b double, c double, d double")
-    plan = df.select(haversine_distance("a", "b", "c", "d"))._jdf.queryExecution().executedPlan().toString()
+    from tests.helpers import physical_plan
+
+    plan = physical_plan(df.select(haversine_distance("a", "b", "c", "d")))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert math.isclose(df.select(haversine_distance("a", "b", "c", "d")).first()[0], 69.13, rel_tol=1e-3)

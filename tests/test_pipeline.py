@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candlelake.operators import candles, monitoring
 from candlelake.plans.pipeline import CandlePipeline
-from tests.helpers import SYMBOLS, pair_map, raw_frames
+from tests.helpers import SYMBOLS, pair_map, physical_plan, raw_frames
 
 H0 = datetime(2024, 1, 1)
 BATCH = "11111111-0000-4000-8000-000000000000"
@@ -104,7 +104,7 @@ def test_plan_broadcasts_map_and_has_no_python(spark, tmp_path):
 
     files = {v: spark.read.schema(VENUES[v].raw_schema).parquet(str(tmp_path / f"{v}.parquet")) for v in VENUES}
     p = CandlePipeline(files, spark.read.parquet(str(tmp_path / "pm.parquet")))
-    plan = p.dislocation()._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(p.dislocation())
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython"):
         assert marker not in plan
@@ -112,6 +112,6 @@ def test_plan_broadcasts_map_and_has_no_python(spark, tmp_path):
     from candlelake.operators.incremental import raw_since
 
     bounded = p.where_raw(raw_since(datetime(2024, 1, 1, 2))).fact()
-    scan = bounded._jdf.queryExecution().executedPlan().toString()
+    scan = physical_plan(bounded)
     assert "PushedFilters: [IsNotNull(open_time), GreaterThanOrEqual(open_time," in scan
     assert bounded.count() == 4
