@@ -287,10 +287,9 @@ def replay_log(pipeline, lookback_hours: float = 3) -> DataFrame:
     bounds = replay_bounds(landing_runs(pipeline), lookback_hours)
     parts = []
     for venue, raw in pipeline.raw.items():
-        j = raw.join(bounds, "_batch_id", "inner")
+        j = raw.join(bounds.withColumnRenamed("first_loaded", "_run_first_loaded"), "_batch_id", "inner")
         kept = j.where(F.col("_first_run") | (candle_start(venue) >= F.col("_run_bound")))
-        parts.append(normalize(kept, venue).join(
-            bounds.select("_batch_id", F.col("first_loaded").alias("_run_first_loaded")), "_batch_id"))
+        parts.append(normalize(kept, venue, keep=["_run_first_loaded"]))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -30,8 +30,11 @@ def candle_start(venue: str) -> Column:
     return epoch_to_timestamp(F.col(spec.time_column), spec.epoch_unit)
 
 
-def normalize(raw: DataFrame, venue: str) -> DataFrame:
-    """Project one venue's raw rows onto the staged columns, one row per landed copy."""
+def normalize(raw: DataFrame, venue: str, keep=()) -> DataFrame:
+    """Project one venue's raw rows onto the staged columns, one row per landed copy.
+
+    ``keep`` names extra columns of ``raw`` to carry along after the staged ones.
+    """
     return raw.select(
         F.lit(venue).alias("venue"),
         F.col("_venue_symbol").alias("venue_symbol"),
@@ -40,6 +43,7 @@ def normalize(raw: DataFrame, venue: str) -> DataFrame:
         *[exact_decimal(c).alias(c) for c in PRICE_COLUMNS],
         F.col("_loaded_at"),
         F.col("_batch_id"),
+        *[F.col(c) for c in keep],
     )
 
 
