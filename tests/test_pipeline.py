@@ -115,3 +115,16 @@ def test_plan_broadcasts_map_and_has_no_python(spark, tmp_path):
     scan = physical_plan(bounded)
     assert "PushedFilters: [IsNotNull(open_time), GreaterThanOrEqual(open_time," in scan
     assert bounded.count() == 4
+
+
+def test_session_time_zone_does_not_change_results(spark):
+    p = CandlePipeline(raw_frames(spark, flagship_candles()), pair_map(spark))
+    utc = sorted(tuple(r) for r in p.fact().collect())
+    utc_mart = sorted(tuple(r) for r in p.dislocation().collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ny = sorted(tuple(r) for r in p.fact().collect())
+        ny_mart = sorted(tuple(r) for r in p.dislocation().collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == ny and utc_mart == ny_mart
