@@ -9,8 +9,6 @@ is broadcast, and each layer adds at most one shuffle).
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from candlelake.operators import candles, staging
@@ -73,7 +71,3 @@ class CandlePipeline:
 
     def dislocation(self) -> DataFrame:
         return candles.venue_dislocation(self.settled())
-
-    @cached_property
-    def venues(self) -> list[str]:
-        return list(VENUES)
