@@ -21,8 +21,15 @@ STAGED_COLUMNS = CANDLE_KEY + list(PRICE_COLUMNS) + ["_loaded_at", "_batch_id"]
 
 
 def latest_first() -> list[Column]:
-    """Newest landing first; the batch id breaks ties between equal landing times."""
-    return [F.col("_loaded_at").desc_nulls_last(), F.col("_batch_id").desc_nulls_last()]
+    """Newest landing first; the batch id breaks ties between equal landing times.
+
+    Copies that still tie are identical in the landed data; ordering on the
+    measures as well keeps the choice deterministic if they ever are not, so
+    reruns agree.
+    """
+    return [F.col("_loaded_at").desc_nulls_last(), F.col("_batch_id").desc_nulls_last()] + [
+        F.col(c).desc_nulls_last() for c in PRICE_COLUMNS
+    ]
 
 
 def candle_start(venue: str) -> Column:
