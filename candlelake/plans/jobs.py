@@ -114,6 +114,26 @@ def daily_spread_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def spread_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures per pair and granularity: candles, comparable settled candles, mean and max spread.
+
+    The fact is written once (full refresh) and both the candle counts and the
+    dislocation statistics read it, so staging runs a single time.
+    """
+    fact = candle_fact(spark, source_dir)
+    counts = fact.groupBy("asset_pair", "granularity").agg(F.count(F.lit(1)).alias("candles"))
+    mart = candles.venue_dislocation(candles.settled_candles(fact))
+    stats = mart.groupBy("asset_pair", "granularity").agg(
+        F.count(F.lit(1)).alias("comparable_candles"),
+        F.avg("spread_bps").alias("mean_spread_bps"),
+        F.max("spread_bps").alias("max_spread_bps"),
+    )
+    out = counts.join(stats, ["asset_pair", "granularity"], "left")
+    return out.select("asset_pair", "granularity", "candles",
+                      F.coalesce("comparable_candles", F.lit(0).cast("bigint")).alias("comparable_candles"),
+                      "mean_spread_bps", "max_spread_bps")
+
+
 def spread_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate p50 / p90 / p99 of spread_bps per pair and granularity (GK sketch per group)."""
     mart = _pipeline(spark, source_dir).dislocation().where(F.col("spread_bps").isNotNull())

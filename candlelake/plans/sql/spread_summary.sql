@@ -1,0 +1,9 @@
+-- Per pair and granularity: fact candles, comparable settled candles, mean and max spread.
+with f as ({candle_fact}), d as ({venue_dislocation}),
+c as (select asset_pair, granularity, count(*) as candles from f group by asset_pair, granularity),
+s as (select asset_pair, granularity, count(*) as comparable_candles, avg(spread_bps) as mean_spread_bps,
+             max(spread_bps) as max_spread_bps
+      from d group by asset_pair, granularity)
+select c.asset_pair, c.granularity, c.candles, coalesce(s.comparable_candles, 0) as comparable_candles,
+       s.mean_spread_bps, s.max_spread_bps
+from c left join s on c.asset_pair = s.asset_pair and c.granularity = s.granularity
