@@ -8,15 +8,31 @@ lineage is cut at the write.
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.operators import candles
+from candlelake.functions.numeric import exact_decimal, safe_add, safe_divide
+from candlelake.functions.time import ntz_literal
+from candlelake.functions.web import url_host, url_parameter, url_path
+from candlelake.operators import audit, candles, incremental, monitoring, quality, report, reshape
+from candlelake.operators.history import apply_snapshot, empty_history, replay_revisions
+from candlelake.operators.incremental import read_fact_table
+from candlelake.operators.quality import check_exclusive_ranges
+from candlelake.operators.report import pipeline_suite, run_suite
+from candlelake.operators.reshape import histogram, symmetric_diff_counts, top_values, unpivot
+from candlelake.operators.staging import SERIES_KEY, STAGED_COLUMNS, deduplicate
 from candlelake.plans.pipeline import CandlePipeline
 from candlelake.session import new_workspace
-from candlelake.sources import sinks
-from candlelake.sources.venues import VENUES
-from candlelake.functions.time import ntz_literal
+from candlelake.sources import landing, sinks
+from candlelake.sources import payloads as pl
+from candlelake.sources.seeds import load_pair_map
+from candlelake.sources.tables import read_raw, read_table, register_folder
+from candlelake.sources.venues import PAIR_MAP_COLUMNS, VENUES
+from candlelake.streaming.candles import default_raw_sources, run_until_caught_up, start_candle_stream
+from candlelake.streaming.payloads import read_report, start_payload_stream
 
 
 def _pipeline(spark: SparkSession, source_dir: str) -> CandlePipeline:
@@ -84,7 +100,6 @@ def venue_close_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cross_venue_volume_sum(spark: SparkSession, source_dir: str) -> DataFrame:
     """Volume per pair and candle across venues, a venue with no volume counting 0."""
-    from candlelake.functions.numeric import safe_add
 
     wide = candles.volume_by_venue(_pipeline(spark, source_dir).unioned(), list(VENUES), absent_as_zero=False)
     total = safe_add(*VENUES).cast("decimal(38,18)")
@@ -147,7 +162,6 @@ def spread_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def spread_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dislocation rows per granularity in 20 equal 5 bps buckets over [0, 100)."""
-    from candlelake.operators.reshape import histogram
 
     mart = _pipeline(spark, source_dir).dislocation()
     return histogram(mart, "spread_bps", 0, 100, 20, group_by=["granularity"])
@@ -156,96 +170,81 @@ def spread_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- landing monitors
 
 def _raw(spark: SparkSession, source_dir: str):
-    from candlelake.sources.tables import read_raw
 
     return read_raw(spark, source_dir)
 
 
 def batch_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per landing batch and venue: rows, candles, series, landing time, forming rows."""
-    from candlelake.operators.monitoring import batch_summary as summarize
 
-    return summarize(_raw(spark, source_dir))
+    return monitoring.batch_summary(_raw(spark, source_dir))
 
 
 def duplicate_landings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact duplicate rows inside one landing batch."""
-    from candlelake.operators.monitoring import duplicate_landings as dupes
 
-    return dupes(_raw(spark, source_dir))
+    return monitoring.duplicate_landings(_raw(spark, source_dir))
 
 
 def late_landings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per series: rows landed more than a day after their candle closed."""
-    from candlelake.operators.monitoring import late_landings as late
 
-    return late(_raw(spark, source_dir))
+    return monitoring.late_landings(_raw(spark, source_dir))
 
 
 def restated_candles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Candles landed with more than one distinct set of values."""
-    from candlelake.operators.monitoring import restated_candles as restated
 
-    return restated(_raw(spark, source_dir))
+    return monitoring.restated_candles(_raw(spark, source_dir))
 
 
 def unmapped_symbols(spark: SparkSession, source_dir: str) -> DataFrame:
     """Symbols landing candles without a symbol-map entry."""
-    from candlelake.operators.monitoring import unmapped_symbols as unmapped
-    from candlelake.sources.tables import read_table
 
-    return unmapped(_raw(spark, source_dir), read_table(spark, source_dir, "venue_pair_map"))
+    return monitoring.unmapped_symbols(_raw(spark, source_dir), read_table(spark, source_dir, "venue_pair_map"))
 
 
 def distinct_candle_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rows and estimated distinct candles per venue."""
-    from candlelake.operators.monitoring import distinct_candle_estimate as estimate
 
-    return estimate(_raw(spark, source_dir))
+    return monitoring.distinct_candle_estimate(_raw(spark, source_dir))
 
 
 def series_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per staged series: span, candles present and expected, missing count."""
-    from candlelake.operators.monitoring import series_coverage as coverage
 
-    return coverage(_pipeline(spark, source_dir).staged_all())
+    return monitoring.series_coverage(_pipeline(spark, source_dir).staged_all())
 
 
 def missing_candles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged candles that do not follow their predecessor by one width."""
-    from candlelake.operators.monitoring import missing_candles as gaps
 
-    return gaps(_pipeline(spark, source_dir).staged_all())
+    return monitoring.missing_candles(_pipeline(spark, source_dir).staged_all())
 
 
 def missing_candle_starts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every expected candle start absent from its staged series, one row each (for backfill requests)."""
-    from candlelake.operators.monitoring import missing_candle_starts as absent
-    from candlelake.operators.monitoring import missing_candles as gaps
 
-    return absent(gaps(_pipeline(spark, source_dir).staged_all()))
+    return monitoring.missing_candle_starts(monitoring.missing_candles(_pipeline(spark, source_dir).staged_all()))
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged candles whose (venue, venue_symbol) has no symbol-map row: the rows the inner join drops."""
-    from candlelake.operators.quality import check_relationships as relationships
 
     p = _pipeline(spark, source_dir)
-    orphans = relationships(p.staged_all(), p.pair_map, ["venue", "venue_symbol"])
+    orphans = quality.check_relationships(p.staged_all(), p.pair_map, ["venue", "venue_symbol"])
     return orphans.select("venue", "venue_symbol", "granularity", "candle_start")
 
 
 def ohlc_invariant_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per venue: staged candles breaking each OHLC invariant, as pass/fail rows."""
-    from candlelake.operators.report import ohlc_invariant_report as report
 
     p = _pipeline(spark, source_dir)
-    return report({v: p.staged(v) for v in VENUES})
+    return report.ohlc_invariant_report({v: p.staged(v) for v in VENUES})
 
 
 def top_symbols(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 10 most landed binance symbols among hourly rows, ranked."""
-    from candlelake.operators.reshape import top_values
 
     raw = _raw(spark, source_dir)["binance_us"].select(F.col("_venue_symbol").alias("venue_symbol"), "_granularity")
     return top_values(raw, "venue_symbol", max_records=10, where="_granularity = '1h'")
@@ -255,21 +254,18 @@ def top_symbols(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def select_except(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw binance columns except ignore, close_time and _batch_id, renamed bn_<name>_raw."""
-    from candlelake.operators.reshape import select_except as star
 
-    return star(_raw(spark, source_dir)["binance_us"], ["IGNORE", "Close_Time", "_BATCH_ID"], "bn_", "_raw")
+    return reshape.select_except(_raw(spark, source_dir)["binance_us"], ["IGNORE", "Close_Time", "_BATCH_ID"], "bn_", "_raw")
 
 
 def blank_to_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw kraken rows with every empty string turned into NULL."""
-    from candlelake.operators.reshape import blank_to_null as nullify
 
-    return nullify(_raw(spark, source_dir)["kraken"])
+    return reshape.blank_to_null(_raw(spark, source_dir)["kraken"])
 
 
 def ohlc_long(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged coinbase candles unpivoted to one row per candle and measure."""
-    from candlelake.operators.reshape import unpivot
 
     staged = _pipeline(spark, source_dir).staged("coinbase")
     return unpivot(staged, "decimal(38,18)", exclude=["venue_symbol", "granularity", "candle_start"],
@@ -278,25 +274,20 @@ def ohlc_long(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def union_relations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three raw tables over the superset of their columns, labelled by table."""
-    from candlelake.operators.reshape import union_relations as union
 
     raw = _raw(spark, source_dir)
-    return union([(VENUES[v].raw_table, raw[v]) for v in VENUES], source_column_name="source_table")
+    return reshape.union_relations([(VENUES[v].raw_table, raw[v]) for v in VENUES], source_column_name="source_table")
 
 
 def union_by_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every table named like '%_ohlc' among the folder's tables, unioned and labelled."""
-    from candlelake.operators.reshape import union_by_pattern as by_pattern
-    from candlelake.sources.tables import register_folder
 
     names = register_folder(spark, source_dir)
-    return by_pattern(spark, "%_ohlc", among=names)
+    return reshape.union_by_pattern(spark, "%_ohlc", among=names)
 
 
 def latest_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest revision row of every symbol in the map's edit history."""
-    from candlelake.operators.staging import deduplicate
-    from candlelake.sources.tables import read_table
 
     edits = read_table(spark, source_dir, "pair_map_edits")
     return deduplicate(edits, ["venue", "venue_symbol"], [F.col("revision").desc()])
@@ -304,7 +295,6 @@ def latest_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def seed_pair_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """The hand-kept symbol map loaded as typed strings and written as a table."""
-    from candlelake.sources.seeds import load_pair_map
 
     path = new_workspace(spark, "venue_pair_map")
     sinks.overwrite_table(load_pair_map(spark, f"{source_dir.rstrip('/')}/venue_pair_map.parquet"), path)
@@ -315,8 +305,6 @@ def seed_pair_map(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def url_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Host (with port) of every payload's request URL."""
-    from candlelake.functions.web import url_host
-    from candlelake.sources.tables import read_table
 
     p = read_table(spark, source_dir, "venue_payloads")
     return p.select("file_path", url_host("request_url").alias("url_host"))
@@ -324,8 +312,6 @@ def url_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def url_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Path of every payload's request URL, no leading slash or query."""
-    from candlelake.functions.web import url_path
-    from candlelake.sources.tables import read_table
 
     p = read_table(spark, source_dir, "venue_payloads")
     return p.select("file_path", url_path("request_url").alias("url_path"))
@@ -333,8 +319,6 @@ def url_paths(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def url_parameters(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 'interval' parameter of every payload's request URL."""
-    from candlelake.functions.web import url_parameter
-    from candlelake.sources.tables import read_table
 
     p = read_table(spark, source_dir, "venue_payloads")
     return p.select("file_path", url_parameter("request_url", "interval").alias("param_value"))
@@ -342,7 +326,6 @@ def url_parameters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def maker_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Binance maker-side volume per raw row: volume minus taker-buy volume, exact."""
-    from candlelake.functions.numeric import exact_decimal
 
     raw = _raw(spark, source_dir)["binance_us"]
     v = F.coalesce(exact_decimal("volume"), F.lit(0)).cast("decimal(37,18)")
@@ -353,7 +336,6 @@ def maker_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def implied_average_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Binance quote volume over base volume per raw row; NULL on zero or missing volume."""
-    from candlelake.functions.numeric import safe_divide
 
     raw = _raw(spark, source_dir)["binance_us"]
     price = safe_divide(F.col("quote_asset_volume").cast("double"), F.col("volume").cast("double"))
@@ -367,81 +349,68 @@ _ROW_ID = ["_venue_symbol", "_granularity", "_batch_id"]
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw coinbase rows whose close is NULL."""
-    from candlelake.operators.quality import check_not_null as not_null
 
-    return not_null(_raw(spark, source_dir)["coinbase"], "close", ["time", *_ROW_ID])
+    return quality.check_not_null(_raw(spark, source_dir)["coinbase"], "close", ["time", *_ROW_ID])
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Venue symbols held by more than one symbol-map row."""
-    from candlelake.operators.quality import check_unique as unique
-    from candlelake.sources.tables import read_table
 
-    return unique(read_table(spark, source_dir, "venue_pair_map"), "venue_symbol")
+    return quality.check_unique(read_table(spark, source_dir, "venue_pair_map"), "venue_symbol")
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payload venues outside the configured venues."""
-    from candlelake.operators.quality import check_accepted_values as accepted
-    from candlelake.sources.tables import read_table
 
-    return accepted(read_table(spark, source_dir, "venue_payloads"), "venue", list(VENUES))
+    return quality.check_accepted_values(read_table(spark, source_dir, "venue_payloads"), "venue", list(VENUES))
 
 
 def check_unique_combination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw kraken candle keys landed more than once within one batch."""
-    from candlelake.operators.quality import check_unique_combination as unique_combination
 
-    return unique_combination(_raw(spark, source_dir)["kraken"], ["time", *_ROW_ID])
+    return quality.check_unique_combination(_raw(spark, source_dir)["kraken"], ["time", *_ROW_ID])
 
 
 def check_expression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw coinbase rows where high >= low is false."""
-    from candlelake.operators.quality import check_expression as expression
 
-    return expression(_raw(spark, source_dir)["coinbase"], "high >= low", ["time", *_ROW_ID, "high", "low"])
+    return quality.check_expression(_raw(spark, source_dir)["coinbase"], "high >= low", ["time", *_ROW_ID, "high", "low"])
 
 
 def check_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw coinbase rows with a negative volume."""
-    from candlelake.operators.quality import check_range as in_range
 
-    return in_range(_raw(spark, source_dir)["coinbase"], "volume", min_value=0, select=["time", *_ROW_ID, "volume"])
+    return quality.check_range(_raw(spark, source_dir)["coinbase"], "volume", min_value=0, select=["time", *_ROW_ID, "volume"])
 
 
 def check_forbidden_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values '' and '1' of the binance ignore field."""
-    from candlelake.operators.quality import check_forbidden_values as forbidden
 
-    return forbidden(_raw(spark, source_dir)["binance_us"], "ignore", ["", "1"])
+    return quality.check_forbidden_values(_raw(spark, source_dir)["binance_us"], "ignore", ["", "1"])
 
 
 def check_at_least_one(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kraken series whose trade count is NULL in every landed row."""
-    from candlelake.operators.quality import check_at_least_one as at_least_one
 
-    return at_least_one(_raw(spark, source_dir)["kraken"], "count", ["_venue_symbol", "_granularity"])
+    return quality.check_at_least_one(_raw(spark, source_dir)["kraken"], "count", ["_venue_symbol", "_granularity"])
 
 
 def check_not_constant(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coinbase series whose close never changes (a stale feed)."""
-    from candlelake.operators.quality import check_not_constant as not_constant
 
-    return not_constant(_raw(spark, source_dir)["coinbase"], "close", ["_venue_symbol", "_granularity"])
+    return quality.check_not_constant(_raw(spark, source_dir)["coinbase"], "close", ["_venue_symbol", "_granularity"])
 
 
 def check_not_empty_string(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw kraken rows whose vwap is empty after trimming."""
-    from candlelake.operators.quality import check_not_empty_string as not_empty
 
-    return not_empty(_raw(spark, source_dir)["kraken"], "vwap", select=["time", *_ROW_ID])
+    return quality.check_not_empty_string(_raw(spark, source_dir)["kraken"], "vwap", select=["time", *_ROW_ID])
 
 
 def check_not_null_proportion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Binance symbols whose non-NULL close share is outside [0.999, 1]."""
-    from candlelake.operators.quality import check_not_null_proportion as proportion
 
-    return proportion(_raw(spark, source_dir)["binance_us"], "close", 0.999, 1.0, ["_venue_symbol"])
+    return quality.check_not_null_proportion(_raw(spark, source_dir)["binance_us"], "close", 0.999, 1.0, ["_venue_symbol"])
 
 
 def last_revision(edits: DataFrame) -> DataFrame:
@@ -452,53 +421,42 @@ def last_revision(edits: DataFrame) -> DataFrame:
 
 def check_equality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows where the current symbol map and the last revision of its history differ."""
-    from candlelake.operators.quality import check_equality as equality
-    from candlelake.sources.tables import read_table
-    from candlelake.sources.venues import PAIR_MAP_COLUMNS
 
     current = read_table(spark, source_dir, "venue_pair_map").select(*PAIR_MAP_COLUMNS)
     last = last_revision(read_table(spark, source_dir, "pair_map_edits")).select(*PAIR_MAP_COLUMNS)
-    return equality(current, last)
+    return quality.check_equality(current, last)
 
 
 def check_equal_rowcount(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per coinbase symbol: staged candles against candle-fact rows (strict)."""
-    from candlelake.operators.quality import check_equal_rowcount as equal_rowcount
 
     p = _pipeline(spark, source_dir)
     staged = p.staged("coinbase")
     fact = candles.attach_pair(staged, p.pair_map)
-    return equal_rowcount(staged, fact, ["venue_symbol"], strict=True)
+    return quality.check_equal_rowcount(staged, fact, ["venue_symbol"], strict=True)
 
 
 def check_fewer_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per venue: the candle fact must have fewer rows than the raw table."""
-    from functools import reduce
-
-    from candlelake.operators.quality import check_fewer_rows as fewer_rows
 
     p = _pipeline(spark, source_dir)
     raw = reduce(DataFrame.unionByName, [df.select(F.lit(v).alias("venue")) for v, df in p.raw.items()])
-    return fewer_rows(p.fact().select("venue"), raw, ["venue"])
+    return quality.check_fewer_rows(p.fact().select("venue"), raw, ["venue"])
 
 
 def check_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Venue symbols whose candle count differs between the fact and staging."""
-    from candlelake.operators.quality import check_cardinality as cardinality
 
     p = _pipeline(spark, source_dir)
-    return cardinality(p.fact(), p.staged_all(), "venue_symbol")
+    return quality.check_cardinality(p.fact(), p.staged_all(), "venue_symbol")
 
 
 def check_recency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged series whose newest candle is older than two hours before 2026-06-01."""
-    from datetime import datetime
-
-    from candlelake.operators.quality import check_recency as recency
 
     as_of = ntz_literal(datetime(2026, 6, 1))
     staged = _pipeline(spark, source_dir).staged_all()
-    return recency(staged, "candle_start", "hour", 2, as_of, group_by=["venue", "venue_symbol", "granularity"])
+    return quality.check_recency(staged, "candle_start", "hour", 2, as_of, group_by=["venue", "venue_symbol", "granularity"])
 
 
 # ---------------------------------------------------------------- payload ingest
@@ -509,20 +467,17 @@ LANDING_RUN_ID = "00000000-0000-4000-8000-000000000001"
 
 
 def _payloads(spark: SparkSession, source_dir: str) -> DataFrame:
-    from candlelake.sources.tables import read_table
 
     return read_table(spark, source_dir, "venue_payloads")
 
 
 def payload_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per payload file: accepted or rejected, candles carried, and why it was rejected."""
-    from candlelake.sources import payloads as pl
 
     return pl.load_report(pl.validate(_payloads(spark, source_dir)))
 
 
 def _land_one(spark: SparkSession, source_dir: str, venue: str) -> DataFrame:
-    from candlelake.sources import landing
 
     root = new_workspace(spark, "raw")
     run_time = ntz_literal(LANDING_RUN_TIME)
@@ -554,7 +509,6 @@ DEFAULT_LOOKBACK_HOURS = 3
 
 
 def _cutoff_ts(cutoff: str):
-    from datetime import datetime
 
     return datetime.fromisoformat(cutoff)
 
@@ -568,7 +522,6 @@ def _target_before(spark: SparkSession, p: CandlePipeline, cutoff: str, purpose:
 def run_incremental(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF,
                     lookback_hours: float = DEFAULT_LOOKBACK_HOURS, per_series: bool = False) -> str:
     """Target from rows before the cutoff, then one incremental run over all rows; returns the fact path."""
-    from candlelake.operators import incremental
 
     p = _pipeline(spark, source_dir)
     path = _target_before(spark, p, cutoff, "fct_ohlc_candles")
@@ -598,7 +551,6 @@ def incremental_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     of every run (``incremental.fact_after_run`` rebuilds any of them). The
     final fact is then built from the log and written partitioned by candle date.
     """
-    from candlelake.operators import incremental
 
     p = _pipeline(spark, source_dir)
     root = new_workspace(spark, "fct_ohlc_candles-replay")
@@ -612,7 +564,6 @@ def incremental_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_table_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct rows only in the incremental build and only in the full refresh."""
-    from candlelake.operators.reshape import symmetric_diff_counts
 
     left = incremental_run(spark, source_dir)
     right = candle_fact(spark, source_dir)
@@ -621,7 +572,6 @@ def fact_table_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lookback_skipped_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Series whose candles the global lookback bound leaves stale after an incremental run."""
-    from candlelake.operators.staging import SERIES_KEY
 
     inc = incremental_run(spark, source_dir)
     full = candle_fact(spark, source_dir)
@@ -632,9 +582,8 @@ def lookback_skipped_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def verify_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reconcile the incremental fact: rerun idempotence, restatement, equality with a full refresh."""
-    from candlelake.operators.audit import verify_incremental as verify
 
-    return verify(spark, _pipeline(spark, source_dir), cutoff=_cutoff_ts(DEFAULT_CUTOFF),
+    return audit.verify_incremental(spark, _pipeline(spark, source_dir), cutoff=_cutoff_ts(DEFAULT_CUTOFF),
                   lookback_hours=DEFAULT_LOOKBACK_HOURS)
 
 
@@ -642,8 +591,6 @@ def verify_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def snapshot_pair_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-2 history of the symbol map, one new table version per replayed revision."""
-    from candlelake.operators.history import replay_revisions
-    from candlelake.sources.tables import read_table
 
     root = new_workspace(spark, "snap_asset_pair")
     path = replay_revisions(spark, read_table(spark, source_dir, "pair_map_edits"), root)
@@ -652,7 +599,6 @@ def snapshot_pair_map(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def snapshot_ranges_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versions of the symbol-map history that overlap or leave a gap within their key."""
-    from candlelake.operators.quality import check_exclusive_ranges
 
     history = snapshot_pair_map(spark, source_dir)
     bounded = history.withColumn(
@@ -666,8 +612,6 @@ def snapshot_ranges_check(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 def _stream_fact(spark: SparkSession, source_dir: str, with_mart: bool) -> tuple[str, str | None]:
-    from candlelake.sources.tables import read_table
-    from candlelake.streaming.candles import default_raw_sources, run_until_caught_up, start_candle_stream
 
     root = new_workspace(spark, "stream-candles")
     fact_path, mart_path = f"{root}/fct_ohlc_candles", (f"{root}/fct_venue_dislocation" if with_mart else None)
@@ -682,7 +626,6 @@ def _stream_fact(spark: SparkSession, source_dir: str, with_mart: bool) -> tuple
 
 def stream_candles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The candle fact maintained from the raw tables read as streams, last write wins."""
-    from candlelake.operators.incremental import read_fact_table
 
     fact_path, _ = _stream_fact(spark, source_dir, with_mart=False)
     return read_fact_table(spark, fact_path).select(*candles.FACT_COLUMNS)
@@ -706,8 +649,6 @@ def _fact_ddl() -> str:
 
 def stream_payload_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payload files landed as a stream into the raw tables; returns the per-file report."""
-    from candlelake.streaming.candles import run_until_caught_up
-    from candlelake.streaming.payloads import read_report, start_payload_stream
 
     root = new_workspace(spark, "stream-payloads")
     for _ in range(2):
@@ -730,11 +671,6 @@ def build_and_test(spark: SparkSession, source_dir: str) -> DataFrame:
     copy, so the declared tests on every layer do not redo the staging shuffle.
     Returns the test report (table_name, check_name, failures, status).
     """
-    from candlelake.operators.history import apply_snapshot, empty_history
-    from candlelake.operators.report import pipeline_suite, run_suite
-    from candlelake.operators.staging import STAGED_COLUMNS
-    from candlelake.sources.seeds import load_pair_map
-    from candlelake.sources.tables import read_raw
 
     root = new_workspace(spark, "build")
     seed = load_pair_map(spark, f"{source_dir.rstrip('/')}/venue_pair_map.parquet")
