@@ -177,20 +177,28 @@ def series_coverage(staged: DataFrame) -> DataFrame:
     )
 
 
-def missing_candles(staged: DataFrame) -> DataFrame:
+def _bucketed(df: DataFrame) -> DataFrame:
+    return _timed_series(df).withColumn(
+        "_bucket", F.floor(F.col("_epoch") / (F.col("_width") * CANDLES_PER_WINDOW_BUCKET)).cast("bigint")
+    )
+
+
+def missing_candles(staged: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Candles that do not follow the previous one of their series by exactly one width.
 
     The previous candle is found without a window over a whole series: each
     series is cut into buckets of at most ``CANDLES_PER_WINDOW_BUCKET`` starts,
     ``lag`` runs inside a bucket, and a bucket's first candle takes the last
     start of the nearest earlier bucket from a small per-bucket table.
+    ``keys`` may be any frame holding the same candle keys (such as the landed
+    rows before deduplication); the per-bucket table is then read off it, so
+    the staging shuffle is not run a second time to build that table.
     """
-    timed = _timed_series(staged).withColumn(
-        "_bucket", F.floor(F.col("_epoch") / (F.col("_width") * CANDLES_PER_WINDOW_BUCKET)).cast("bigint")
-    )
+    timed = _bucketed(staged)
     inner = Window.partitionBy(*SERIES_KEY, "_bucket").orderBy("candle_start")
     timed = timed.withColumn("_prev_in_bucket", F.lag("candle_start").over(inner))
-    edges = timed.groupBy(*SERIES_KEY, "_bucket").agg(F.max("candle_start").alias("_bucket_last"))
+    edge_rows = timed if keys is None else _bucketed(keys)
+    edges = edge_rows.groupBy(*SERIES_KEY, "_bucket").agg(F.max("candle_start").alias("_bucket_last"))
     by_bucket = Window.partitionBy(*SERIES_KEY).orderBy("_bucket")
     edges = edges.withColumn("_prev_bucket_last", F.lag("_bucket_last").over(by_bucket)).drop("_bucket_last")
     joined = join_small(timed, edges, SERIES_KEY + ["_bucket"], "left")

@@ -219,13 +219,15 @@ def series_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 def missing_candles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged candles that do not follow their predecessor by one width."""
 
-    return monitoring.missing_candles(_pipeline(spark, source_dir).staged_all())
+    p = _pipeline(spark, source_dir)
+    return monitoring.missing_candles(p.staged_all(), keys=p.normalized_all())
 
 
 def missing_candle_starts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every expected candle start absent from its staged series, one row each (for backfill requests)."""
 
-    return monitoring.missing_candle_starts(monitoring.missing_candles(_pipeline(spark, source_dir).staged_all()))
+    p = _pipeline(spark, source_dir)
+    return monitoring.missing_candle_starts(monitoring.missing_candles(p.staged_all(), keys=p.normalized_all()))
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
