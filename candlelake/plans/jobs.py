@@ -100,7 +100,6 @@ def venue_close_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cross_venue_volume_sum(spark: SparkSession, source_dir: str) -> DataFrame:
     """Volume per pair and candle across venues, a venue with no volume counting 0."""
-
     wide = candles.volume_by_venue(_pipeline(spark, source_dir).unioned(), list(VENUES), absent_as_zero=False)
     total = safe_add(*VENUES).cast("decimal(38,18)")
     return wide.select(*candles.DISLOCATION_KEY, *VENUES, total.alias("total_volume"))
@@ -162,7 +161,6 @@ def spread_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def spread_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dislocation rows per granularity in 20 equal 5 bps buckets over [0, 100)."""
-
     mart = _pipeline(spark, source_dir).dislocation()
     return histogram(mart, "spread_bps", 0, 100, 20, group_by=["granularity"])
 
@@ -170,69 +168,58 @@ def spread_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- landing monitors
 
 def _raw(spark: SparkSession, source_dir: str):
-
     return read_raw(spark, source_dir)
 
 
 def batch_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per landing batch and venue: rows, candles, series, landing time, forming rows."""
-
     return monitoring.batch_summary(_raw(spark, source_dir))
 
 
 def duplicate_landings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact duplicate rows inside one landing batch."""
-
     return monitoring.duplicate_landings(_raw(spark, source_dir))
 
 
 def late_landings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per series: rows landed more than a day after their candle closed."""
-
     return monitoring.late_landings(_raw(spark, source_dir))
 
 
 def restated_candles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Candles landed with more than one distinct set of values."""
-
     return monitoring.restated_candles(_raw(spark, source_dir))
 
 
 def unmapped_symbols(spark: SparkSession, source_dir: str) -> DataFrame:
     """Symbols landing candles without a symbol-map entry."""
-
     return monitoring.unmapped_symbols(_raw(spark, source_dir), read_table(spark, source_dir, "venue_pair_map"))
 
 
 def distinct_candle_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rows and estimated distinct candles per venue."""
-
     return monitoring.distinct_candle_estimate(_raw(spark, source_dir))
 
 
 def series_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per staged series: span, candles present and expected, missing count."""
-
     return monitoring.series_coverage(_pipeline(spark, source_dir).staged_all())
 
 
 def missing_candles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged candles that do not follow their predecessor by one width."""
-
     p = _pipeline(spark, source_dir)
     return monitoring.missing_candles(p.staged_all(), keys=p.normalized_all())
 
 
 def missing_candle_starts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every expected candle start absent from its staged series, one row each (for backfill requests)."""
-
     p = _pipeline(spark, source_dir)
     return monitoring.missing_candle_starts(monitoring.missing_candles(p.staged_all(), keys=p.normalized_all()))
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged candles whose (venue, venue_symbol) has no symbol-map row: the rows the inner join drops."""
-
     p = _pipeline(spark, source_dir)
     orphans = quality.check_relationships(p.staged_all(), p.pair_map, ["venue", "venue_symbol"])
     return orphans.select("venue", "venue_symbol", "granularity", "candle_start")
@@ -240,14 +227,12 @@ def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ohlc_invariant_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per venue: staged candles breaking each OHLC invariant, as pass/fail rows."""
-
     p = _pipeline(spark, source_dir)
     return report.ohlc_invariant_report({v: p.staged(v) for v in VENUES})
 
 
 def top_symbols(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 10 most landed binance symbols among hourly rows, ranked."""
-
     raw = _raw(spark, source_dir)["binance_us"].select(F.col("_venue_symbol").alias("venue_symbol"), "_granularity")
     return top_values(raw, "venue_symbol", max_records=10, where="_granularity = '1h'")
 
@@ -256,19 +241,16 @@ def top_symbols(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def select_except(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw binance columns except ignore, close_time and _batch_id, renamed bn_<name>_raw."""
-
     return reshape.select_except(_raw(spark, source_dir)["binance_us"], ["IGNORE", "Close_Time", "_BATCH_ID"], "bn_", "_raw")
 
 
 def blank_to_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw kraken rows with every empty string turned into NULL."""
-
     return reshape.blank_to_null(_raw(spark, source_dir)["kraken"])
 
 
 def ohlc_long(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged coinbase candles unpivoted to one row per candle and measure."""
-
     staged = _pipeline(spark, source_dir).staged("coinbase")
     return unpivot(staged, "decimal(38,18)", exclude=["venue_symbol", "granularity", "candle_start"],
                    remove=["venue", "_loaded_at", "_batch_id"])
@@ -276,28 +258,24 @@ def ohlc_long(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def union_relations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three raw tables over the superset of their columns, labelled by table."""
-
     raw = _raw(spark, source_dir)
     return reshape.union_relations([(VENUES[v].raw_table, raw[v]) for v in VENUES], source_column_name="source_table")
 
 
 def union_by_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every table named like '%_ohlc' among the folder's tables, unioned and labelled."""
-
     names = register_folder(spark, source_dir)
     return reshape.union_by_pattern(spark, "%_ohlc", among=names)
 
 
 def latest_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest revision row of every symbol in the map's edit history."""
-
     edits = read_table(spark, source_dir, "pair_map_edits")
     return deduplicate(edits, ["venue", "venue_symbol"], [F.col("revision").desc()])
 
 
 def seed_pair_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """The hand-kept symbol map loaded as typed strings and written as a table."""
-
     path = new_workspace(spark, "venue_pair_map")
     sinks.overwrite_table(load_pair_map(spark, f"{source_dir.rstrip('/')}/venue_pair_map.parquet"), path)
     return spark.read.parquet(path)
@@ -307,28 +285,24 @@ def seed_pair_map(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def url_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Host (with port) of every payload's request URL."""
-
     p = read_table(spark, source_dir, "venue_payloads")
     return p.select("file_path", url_host("request_url").alias("url_host"))
 
 
 def url_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Path of every payload's request URL, no leading slash or query."""
-
     p = read_table(spark, source_dir, "venue_payloads")
     return p.select("file_path", url_path("request_url").alias("url_path"))
 
 
 def url_parameters(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 'interval' parameter of every payload's request URL."""
-
     p = read_table(spark, source_dir, "venue_payloads")
     return p.select("file_path", url_parameter("request_url", "interval").alias("param_value"))
 
 
 def maker_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Binance maker-side volume per raw row: volume minus taker-buy volume, exact."""
-
     raw = _raw(spark, source_dir)["binance_us"]
     v = F.coalesce(exact_decimal("volume"), F.lit(0)).cast("decimal(37,18)")
     t = F.coalesce(exact_decimal("taker_buy_base_asset_volume"), F.lit(0)).cast("decimal(37,18)")
@@ -338,7 +312,6 @@ def maker_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def implied_average_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Binance quote volume over base volume per raw row; NULL on zero or missing volume."""
-
     raw = _raw(spark, source_dir)["binance_us"]
     price = safe_divide(F.col("quote_asset_volume").cast("double"), F.col("volume").cast("double"))
     return raw.select("open_time", "_venue_symbol", "_granularity", "_batch_id", price.alias("avg_price"))
@@ -351,67 +324,56 @@ _ROW_ID = ["_venue_symbol", "_granularity", "_batch_id"]
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw coinbase rows whose close is NULL."""
-
     return quality.check_not_null(_raw(spark, source_dir)["coinbase"], "close", ["time", *_ROW_ID])
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Venue symbols held by more than one symbol-map row."""
-
     return quality.check_unique(read_table(spark, source_dir, "venue_pair_map"), "venue_symbol")
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payload venues outside the configured venues."""
-
     return quality.check_accepted_values(read_table(spark, source_dir, "venue_payloads"), "venue", list(VENUES))
 
 
 def check_unique_combination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw kraken candle keys landed more than once within one batch."""
-
     return quality.check_unique_combination(_raw(spark, source_dir)["kraken"], ["time", *_ROW_ID])
 
 
 def check_expression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw coinbase rows where high >= low is false."""
-
     return quality.check_expression(_raw(spark, source_dir)["coinbase"], "high >= low", ["time", *_ROW_ID, "high", "low"])
 
 
 def check_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw coinbase rows with a negative volume."""
-
     return quality.check_range(_raw(spark, source_dir)["coinbase"], "volume", min_value=0, select=["time", *_ROW_ID, "volume"])
 
 
 def check_forbidden_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values '' and '1' of the binance ignore field."""
-
     return quality.check_forbidden_values(_raw(spark, source_dir)["binance_us"], "ignore", ["", "1"])
 
 
 def check_at_least_one(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kraken series whose trade count is NULL in every landed row."""
-
     return quality.check_at_least_one(_raw(spark, source_dir)["kraken"], "count", ["_venue_symbol", "_granularity"])
 
 
 def check_not_constant(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coinbase series whose close never changes (a stale feed)."""
-
     return quality.check_not_constant(_raw(spark, source_dir)["coinbase"], "close", ["_venue_symbol", "_granularity"])
 
 
 def check_not_empty_string(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw kraken rows whose vwap is empty after trimming."""
-
     return quality.check_not_empty_string(_raw(spark, source_dir)["kraken"], "vwap", select=["time", *_ROW_ID])
 
 
 def check_not_null_proportion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Binance symbols whose non-NULL close share is outside [0.999, 1]."""
-
     return quality.check_not_null_proportion(_raw(spark, source_dir)["binance_us"], "close", 0.999, 1.0, ["_venue_symbol"])
 
 
@@ -423,7 +385,6 @@ def last_revision(edits: DataFrame) -> DataFrame:
 
 def check_equality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows where the current symbol map and the last revision of its history differ."""
-
     current = read_table(spark, source_dir, "venue_pair_map").select(*PAIR_MAP_COLUMNS)
     last = last_revision(read_table(spark, source_dir, "pair_map_edits")).select(*PAIR_MAP_COLUMNS)
     return quality.check_equality(current, last)
@@ -431,7 +392,6 @@ def check_equality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_equal_rowcount(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per coinbase symbol: staged candles against candle-fact rows (strict)."""
-
     p = _pipeline(spark, source_dir)
     staged = p.staged("coinbase")
     fact = candles.attach_pair(staged, p.pair_map)
@@ -440,7 +400,6 @@ def check_equal_rowcount(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_fewer_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per venue: the candle fact must have fewer rows than the raw table."""
-
     p = _pipeline(spark, source_dir)
     raw = reduce(DataFrame.unionByName, [df.select(F.lit(v).alias("venue")) for v, df in p.raw.items()])
     return quality.check_fewer_rows(p.fact().select("venue"), raw, ["venue"])
@@ -448,14 +407,12 @@ def check_fewer_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Venue symbols whose candle count differs between the fact and staging."""
-
     p = _pipeline(spark, source_dir)
     return quality.check_cardinality(p.fact(), p.staged_all(), "venue_symbol")
 
 
 def check_recency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged series whose newest candle is older than two hours before 2026-06-01."""
-
     as_of = ntz_literal(datetime(2026, 6, 1))
     staged = _pipeline(spark, source_dir).staged_all()
     return quality.check_recency(staged, "candle_start", "hour", 2, as_of, group_by=["venue", "venue_symbol", "granularity"])
@@ -469,18 +426,15 @@ LANDING_RUN_ID = "00000000-0000-4000-8000-000000000001"
 
 
 def _payloads(spark: SparkSession, source_dir: str) -> DataFrame:
-
     return read_table(spark, source_dir, "venue_payloads")
 
 
 def payload_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per payload file: accepted or rejected, candles carried, and why it was rejected."""
-
     return pl.load_report(pl.validate(_payloads(spark, source_dir)))
 
 
 def _land_one(spark: SparkSession, source_dir: str, venue: str) -> DataFrame:
-
     root = new_workspace(spark, "raw")
     run_time = ntz_literal(LANDING_RUN_TIME)
     landing.land_payloads(spark, _payloads(spark, source_dir), root, run_time, LANDING_RUN_ID, venues=[venue])
@@ -511,7 +465,6 @@ DEFAULT_LOOKBACK_HOURS = 3
 
 
 def _cutoff_ts(cutoff: str):
-
     return datetime.fromisoformat(cutoff)
 
 
@@ -524,7 +477,6 @@ def _target_before(spark: SparkSession, p: CandlePipeline, cutoff: str, purpose:
 def run_incremental(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF,
                     lookback_hours: float = DEFAULT_LOOKBACK_HOURS, per_series: bool = False) -> str:
     """Target from rows before the cutoff, then one incremental run over all rows; returns the fact path."""
-
     p = _pipeline(spark, source_dir)
     path = _target_before(spark, p, cutoff, "fct_ohlc_candles")
     work = new_workspace(spark, "fct_ohlc_candles-merge")
@@ -566,7 +518,6 @@ def incremental_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_table_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct rows only in the incremental build and only in the full refresh."""
-
     left = incremental_run(spark, source_dir)
     right = candle_fact(spark, source_dir)
     return symmetric_diff_counts(left, right)
@@ -574,7 +525,6 @@ def fact_table_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lookback_skipped_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Series whose candles the global lookback bound leaves stale after an incremental run."""
-
     inc = incremental_run(spark, source_dir)
     full = candle_fact(spark, source_dir)
     stale = full.subtract(inc).groupBy(*SERIES_KEY).agg(F.count(F.lit(1)).alias("stale_candles"))
@@ -584,7 +534,6 @@ def lookback_skipped_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def verify_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reconcile the incremental fact: rerun idempotence, restatement, equality with a full refresh."""
-
     return audit.verify_incremental(spark, _pipeline(spark, source_dir), cutoff=_cutoff_ts(DEFAULT_CUTOFF),
                   lookback_hours=DEFAULT_LOOKBACK_HOURS)
 
@@ -593,7 +542,6 @@ def verify_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def snapshot_pair_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-2 history of the symbol map, one new table version per replayed revision."""
-
     root = new_workspace(spark, "snap_asset_pair")
     path = replay_revisions(spark, read_table(spark, source_dir, "pair_map_edits"), root)
     return spark.read.parquet(path)
@@ -601,7 +549,6 @@ def snapshot_pair_map(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def snapshot_ranges_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versions of the symbol-map history that overlap or leave a gap within their key."""
-
     history = snapshot_pair_map(spark, source_dir)
     bounded = history.withColumn(
         "_upper", F.coalesce(F.col("valid_to"), ntz_literal("9999-12-31 00:00:00"))
@@ -614,7 +561,6 @@ def snapshot_ranges_check(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 def _stream_fact(spark: SparkSession, source_dir: str, with_mart: bool) -> tuple[str, str | None]:
-
     root = new_workspace(spark, "stream-candles")
     fact_path, mart_path = f"{root}/fct_ohlc_candles", (f"{root}/fct_venue_dislocation" if with_mart else None)
     pair_map = read_table(spark, source_dir, "venue_pair_map")
@@ -628,7 +574,6 @@ def _stream_fact(spark: SparkSession, source_dir: str, with_mart: bool) -> tuple
 
 def stream_candles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The candle fact maintained from the raw tables read as streams, last write wins."""
-
     fact_path, _ = _stream_fact(spark, source_dir, with_mart=False)
     return read_fact_table(spark, fact_path).select(*candles.FACT_COLUMNS)
 
@@ -651,7 +596,6 @@ def _fact_ddl() -> str:
 
 def stream_payload_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payload files landed as a stream into the raw tables; returns the per-file report."""
-
     root = new_workspace(spark, "stream-payloads")
     for _ in range(2):
         q = start_payload_stream(spark, source_dir.rstrip("/"), f"{root}/raw", f"{root}/report",
