@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding by a rank file.
 
-A text is split into pre-tokens by the vocabulary's pattern and each distinct
-pre-token is merged once per Python worker. Merging keeps the pairs in buckets by
-merge rank; a two-level bitmap over the ranks gives the next one, so a pre-token
-of any length takes time in proportion to its merges.
+A text is split into pre-tokens by the vocabulary's pattern. The distinct ones of a
+batch are merged together in one linked list: pairs wait in buckets by merge rank,
+and the first bit set in a two-level bitmap over the ranks gives the next bucket. So
+a pre-token of any length takes time in proportion to its merges.
 
 Token ids travel as packed little-endian unsigned 32-bit integers.
 """
@@ -12,10 +12,8 @@ from __future__ import annotations
 
 import base64
 import os
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -32,96 +30,39 @@ _WORD = 256  # ranks per bitmap word
 
 
 class RankQueue:
-    """Positions in buckets by merge rank; the lowest rank is found by its bit."""
+    """Positions in buckets by merge rank; a bitmap over the ranks gives the lowest one in use."""
 
     def __init__(self, n_ranks: int):
         self.words = [0] * (n_ranks // _WORD + 1)
         self.summary = 0
-        self.buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        word = rank // _WORD
-        self.words[word] |= 1 << rank % _WORD
-        self.summary |= 1 << word
-
-    def pop(self) -> tuple[int, int] | None:
-        """The leftmost position of the lowest rank, or None when nothing is left."""
+        self.buckets: dict[int, list[np.ndarray]] = {}
+
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        order = np.argsort(ranks, kind="stable")
+        ranks, positions = ranks[order], positions[order]
+        cuts = np.flatnonzero(np.diff(ranks)) + 1
+        starts = [0, *cuts.tolist()] if len(ranks) else []
+        for rank, start, end in zip(ranks[starts].tolist(), starts, [*cuts.tolist(), len(ranks)], strict=False):
+            bucket = self.buckets.get(rank)
+            if bucket is not None:
+                bucket.append(positions[start:end])
+                continue
+            self.buckets[rank] = [positions[start:end]]
+            self.words[rank // _WORD] |= 1 << rank % _WORD
+            self.summary |= 1 << rank // _WORD
+
+    def pop(self) -> tuple[int, np.ndarray] | None:
+        """The lowest rank with all its positions from left to right, or None when nothing is left."""
         if not self.summary:
             return None
         word = (self.summary & -self.summary).bit_length() - 1
         bits = self.words[word]
         rank = word * _WORD + (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.words[word] = bits & (bits - 1)
-            if not self.words[word]:
-                self.summary &= self.summary - 1
-        return rank, position
-
-
-def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one pre-token: its own id if it has one, else merges in rank order."""
-    whole = ranks.get(piece)
-    if whole is not None:
-        return [whole]
-    n = len(piece)
-    after = list(range(1, n + 2))  # where the part that starts here ends
-    before = list(range(-1, n))
-    pair_rank = [-1] * (n + 1)  # of the part that starts here and the next one
-    queue = RankQueue(len(ranks))
-
-    def rate(start: int) -> None:
-        middle = after[start]
-        rank = ranks.get(piece[start : after[middle]], -1) if middle < n else -1
-        pair_rank[start] = rank
-        if rank >= 0:
-            queue.push(rank, start)
-
-    for start in range(n - 1):
-        rate(start)
-    while entry := queue.pop():
-        rank, start = entry
-        if pair_rank[start] != rank:
-            continue  # a neighbour has merged since
-        middle = after[start]
-        end = after[middle]
-        after[start] = end
-        pair_rank[middle] = -1
-        if end <= n:
-            before[end] = start
-        rate(start)
-        if before[start] >= 0:
-            rate(before[start])
-    ids, start = [], 0
-    while start < n:
-        ids.append(ranks[piece[start : after[start]]])
-        start = after[start]
-    return ids
-
-
-class _Pieces(dict):
-    """Packed ids by pre-token, filled on first use and emptied when it grows too large."""
-
-    LIMIT, LONGEST = 300_000, 64
-
-    def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = merge_piece(piece.encode(), self.ranks)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(piece) <= self.LONGEST:
-            if len(self) >= self.LIMIT:
-                self.clear()
-            self[piece] = packed
-        return packed
+        self.words[word] = bits & (bits - 1)
+        if not self.words[word]:
+            self.summary &= self.summary - 1
+        bucket = self.buckets.pop(rank)
+        return rank, bucket[0] if len(bucket) == 1 else np.unique(np.concatenate(bucket))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -129,37 +70,147 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+class Merger:
+    """Merges many pre-tokens at once: all their parts lie in one linked list, with a gap after each pre-token."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.size = max(ranks.values()) + 1
+        self.byte_ids = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int64)
+        # every way to join two tokens into a third
+        joins = {
+            ranks[token[:i]] * self.size + ranks[token[i:]]: rank
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in ranks and token[i:] in ranks
+        }
+        self.pairs = np.array(sorted(joins), np.int64)
+        self.pair_ranks = np.array([joins[x] for x in self.pairs.tolist()], np.int64)
+
+    def _rate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of ids, or -1."""
+        if not len(self.pairs):
+            return np.full(len(left), -1)
+        code = left * self.size + right
+        at = np.minimum(np.searchsorted(self.pairs, code), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == code) & (left >= 0) & (right >= 0), self.pair_ranks[at], -1)
+
+    def merge(self, pieces: list[bytes], one_by_one: bool = False) -> list[bytes]:
+        """Packed ids of each pre-token. A pre-token that is itself a token isn't merged.
+
+        Equal pairs merge together in all pre-tokens. Should such a merge open a pair
+        of lower rank, which must then come before further equal pairs, that pre-token
+        is merged again ``one_by_one``: only its leftmost pair at a time.
+        """
+        raw = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8)
+        ends = np.cumsum([len(p) + 1 for p in pieces]) - 1
+        ids = self.byte_ids[raw]
+        ids[ends] = -1
+        after, before = np.arange(1, len(raw) + 1), np.arange(-1, len(raw) - 1)
+        pair_rank = np.append(self._rate(ids[:-1], ids[1:]), -1)
+        alive = ids >= 0
+        queue, early = RankQueue(self.size), []
+        open_pairs = np.flatnonzero(pair_rank >= 0)
+        queue.push(pair_rank[open_pairs], open_pairs)
+        while entry := queue.pop():
+            rank, at = entry
+            at = at[pair_rank[at] == rank]  # of the others, a neighbour has merged since
+            if not len(at):
+                continue
+            if one_by_one:
+                first = np.unique(np.searchsorted(ends, at), return_index=True)[1]
+                rest = np.setdiff1d(at, at[first])
+                queue.push(np.full(len(rest), rank), rest)
+                at = at[first]
+            elif len(at) > 1:
+                # pairs that overlap in a row: every other one merges, from the left
+                chained = np.append(False, after[at[:-1]] == at[1:])
+                if chained.any():
+                    index = np.arange(len(at))
+                    at = at[(index - np.maximum.accumulate(np.where(chained, 0, index))) % 2 == 0]
+            middle = after[at]
+            end = after[middle]
+            after[at], before[end] = end, at
+            ids[at] = rank
+            alive[middle] = False
+            pair_rank[middle] = -1
+            left = before[at]
+            touched = np.concatenate([at, left[left >= 0]])
+            new = self._rate(ids[touched], ids[after[touched]])
+            pair_rank[touched] = new
+            if not one_by_one and (low := (new >= 0) & (new <= rank)).any():
+                early.append(touched[low])
+            open_ = new >= 0
+            queue.push(new[open_], touched[open_])
+        packed = ids[alive].astype("<u4").tobytes()
+        stops = (np.cumsum(alive)[ends] * 4).tolist()
+        found = [packed[i:j] for i, j in zip([0, *stops], stops, strict=False)]
+        if early:
+            again = np.unique(np.searchsorted(ends, np.concatenate(early))).tolist()
+            for i, ids_again in zip(again, self.merge([pieces[i] for i in again], one_by_one=True), strict=True):
+                found[i] = ids_again
+        return found
+
+
+class Encoder:
+    """Encodes texts; the ids of pre-tokens seen before are kept, up to a limit."""
+
+    LIMIT = 400_000
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str):
+        self.split = regex.compile(pattern).findall
+        self.merger = Merger(ranks)
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > self.LIMIT:
+            self.known = {}
+        pieces: set[str] = set()
+        for text in texts:
+            pieces.update(self.split(text))
+        new, merged = [], []
+        for piece in pieces - self.known.keys():
+            rank = self.merger.ranks.get(raw := piece.encode())
+            if rank is None:
+                new.append(piece)
+                merged.append(raw)
+            else:
+                self.known[piece] = rank.to_bytes(4, "little")
+        if new:
+            self.known.update(zip(new, self.merger.merge(merged), strict=True))
+        return [b"".join(map(self.known.__getitem__, self.split(text))) for text in texts]
+
+
+@lru_cache(maxsize=2)
+def _encoder(path: str, pattern: str) -> Encoder:
+    return Encoder(read_ranks(path), pattern)
+
+
 @lru_cache(maxsize=2)
-def _codec(path: str, pattern: str) -> tuple[_Pieces, regex.Pattern, list[bytes]]:
-    ranks = read_ranks(path)
-    tokens = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    return _Pieces(ranks), regex.compile(pattern), tokens
+def _tokens(path: str) -> list[bytes]:
+    return [token for token, _ in sorted(read_ranks(path).items(), key=lambda x: x[1])]
 
 
 def encode_column(ranks_path: str, pattern: str = SPLIT_PATTERN):
-    """A column function from text to packed token ids (NULL stays NULL)."""
+    """A column function from text to packed token ids; NULL counts as empty."""
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces, split, _ = _codec(ranks_path, pattern)
-        look_up = pieces.__getitem__
+        encoder = _encoder(ranks_path, pattern)
         for texts in batches:
-            yield pd.Series([None if t is None else b"".join(map(look_up, split.findall(t))) for t in texts], dtype=object)
+            yield pd.Series(encoder.encode([t or "" for t in texts]), dtype=object)
 
     return encode
 
 
-def decode_column(ranks_path: str, pattern: str = SPLIT_PATTERN):
-    """A column function from packed token ids to the bytes they stand for (NULL stays NULL)."""
+def decode_column(ranks_path: str):
+    """A column function from packed token ids to the bytes they stand for; NULL counts as empty."""
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = _codec(ranks_path, pattern)[2]
-        look_up = tokens.__getitem__
+        look_up = _tokens(ranks_path).__getitem__
         for packed in batches:
-            yield pd.Series([None if p is None else b"".join(map(look_up, np.frombuffer(p, "<u4").tolist())) for p in packed], dtype=object)
+            yield pd.Series([b"".join(map(look_up, np.frombuffer(p or b"", "<u4").tolist())) for p in packed], dtype=object)
 
     return decode
 

@@ -1,8 +1,12 @@
 import os
+from functools import lru_cache
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from candlelake.llm.byte_bpe import SPLIT_PATTERN, default_ranks_path, encode_and_decode, merge_piece, read_ranks
+from candlelake.llm.byte_bpe import SPLIT_PATTERN, Merger, default_ranks_path, encode_and_decode, read_ranks
 from tests.llm.rows import by_id, documents
 
 tiktoken = pytest.importorskip("tiktoken")
@@ -30,9 +34,35 @@ def test_ids_match_tiktoken_and_decode_to_the_text(spark, plain):
 
 
 def test_same_rank_pairs_merge_from_the_left():
-    ranks = {b"a": 0, b"b": 1, b"aa": 2, b"aab": 3}
-    assert merge_piece(b"aaaaab", ranks) == [2, 2, 0, 1]
-    assert merge_piece(b"aab", ranks) == [3]
+    merger = Merger({b"a": 0, b"b": 1, b"aa": 2, b"aab": 3, b"c": 4})
+    unpack = lambda packed: np.frombuffer(packed, "<u4").tolist()
+    for one_by_one in (False, True):
+        got = merger.merge([b"aaaaab", b"caac", b"c"], one_by_one)
+        assert [unpack(x) for x in got] == [[2, 2, 0, 1], [4, 2, 4], [4]]
+
+
+def test_a_merge_that_opens_a_lower_rank():
+    # "abc" has a lower rank than "ab", which must form first here: after one merge, "abc" comes before the next "ab"
+    ranks = {b"a": 0, b"b": 1, b"c": 2, b"ab": 5, b"abc": 4, b"cab": 3}
+    own = tiktoken.Encoding("own", pat_str=".+", mergeable_ranks=ranks | {bytes([i]): 10 + i for i in range(256) if i not in b"abc"}, special_tokens={})
+    texts = ["abcab", "ababcabc", "cabcabab", "abcabcabcab"]
+    got = Merger(dict(own._mergeable_ranks)).merge([t.encode() for t in texts])
+    assert [np.frombuffer(x, "<u4").tolist() for x in got] == [own.encode_ordinary(t) for t in texts]
+
+
+@given(st.lists(st.text("abeht ", min_size=1, max_size=60), min_size=1, max_size=20))
+@settings(max_examples=60, deadline=None)
+def test_random_pieces_match_tiktoken(plain, texts):
+    merger = _merger()
+    whole = [t.encode() for t in texts if t.encode() not in merger.ranks]
+    if whole:
+        got = merger.merge(whole)
+        assert [np.frombuffer(x, "<u4").tolist() for x in got] == [plain._encode_single_piece(t) for t in whole]
+
+
+@lru_cache
+def _merger():
+    return Merger(read_ranks(default_ranks_path()))
 
 
 def test_empty_table(spark):
