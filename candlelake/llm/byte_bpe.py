@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -76,7 +76,7 @@ class Merger:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.size = max(ranks.values()) + 1
-        self.byte_ids = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int64)
+        self.byte_ids = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int32)
         # every way to join two tokens into a third
         joins = {
             ranks[token[:i]] * self.size + ranks[token[i:]]: rank
@@ -85,18 +85,24 @@ class Merger:
             if token[:i] in ranks and token[i:] in ranks
         }
         self.pairs = np.array(sorted(joins), np.int64)
-        self.pair_ranks = np.array([joins[x] for x in self.pairs.tolist()], np.int64)
+        self.pair_ranks = np.array([joins[x] for x in self.pairs.tolist()], np.int32)
 
     def _rate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of ids, or -1."""
         if not len(self.pairs):
-            return np.full(len(left), -1)
-        code = left * self.size + right
+            return np.full(len(left), -1, np.int32)
+        code = left.astype(np.int64) * self.size + right
         at = np.minimum(np.searchsorted(self.pairs, code), len(self.pairs) - 1)
-        return np.where((self.pairs[at] == code) & (left >= 0) & (right >= 0), self.pair_ranks[at], -1)
+        return np.where((self.pairs[at] == code) & (left >= 0) & (right >= 0), self.pair_ranks[at], np.int32(-1))
+
+    def encode(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed ids of each pre-token; one that is itself a token keeps that id unmerged."""
+        found = [self.ranks.get(p) for p in pieces]
+        merged = iter(self.merge(rest)) if (rest := [p for p, rank in zip(pieces, found, strict=True) if rank is None]) else iter(())
+        return [next(merged) if rank is None else rank.to_bytes(4, "little") for rank in found]
 
     def merge(self, pieces: list[bytes], one_by_one: bool = False) -> list[bytes]:
-        """Packed ids of each pre-token. A pre-token that is itself a token isn't merged.
+        """Packed ids of each pre-token after all merges.
 
         Equal pairs merge together in all pre-tokens. Should such a merge open a pair
         of lower rank, which must then come before further equal pairs, that pre-token
@@ -106,11 +112,11 @@ class Merger:
         ends = np.cumsum([len(p) + 1 for p in pieces]) - 1
         ids = self.byte_ids[raw]
         ids[ends] = -1
-        after, before = np.arange(1, len(raw) + 1), np.arange(-1, len(raw) - 1)
-        pair_rank = np.append(self._rate(ids[:-1], ids[1:]), -1)
+        after, before = np.arange(1, len(raw) + 1, dtype=np.int32), np.arange(-1, len(raw) - 1, dtype=np.int32)
+        pair_rank = np.append(self._rate(ids[:-1], ids[1:]), np.int32(-1))
         alive = ids >= 0
         queue, early = RankQueue(self.size), []
-        open_pairs = np.flatnonzero(pair_rank >= 0)
+        open_pairs = np.flatnonzero(pair_rank >= 0).astype(np.int32)
         queue.push(pair_rank[open_pairs], open_pairs)
         while entry := queue.pop():
             rank, at = entry
@@ -152,14 +158,14 @@ class Merger:
         return found
 
 
-class Encoder:
-    """Encodes texts; the ids of pre-tokens seen before are kept, up to a limit."""
+class PieceEncoder:
+    """Encodes texts pre-token by pre-token; ids of pre-tokens seen before are kept, up to a limit."""
 
-    LIMIT = 400_000
+    LIMIT = 200_000
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str):
+    def __init__(self, pattern: str, encode_new: Callable[[list[str]], list[bytes]]):
         self.split = regex.compile(pattern).findall
-        self.merger = Merger(ranks)
+        self.encode_new = encode_new
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -168,22 +174,18 @@ class Encoder:
         pieces: set[str] = set()
         for text in texts:
             pieces.update(self.split(text))
-        new, merged = [], []
-        for piece in pieces - self.known.keys():
-            rank = self.merger.ranks.get(raw := piece.encode())
-            if rank is None:
-                new.append(piece)
-                merged.append(raw)
-            else:
-                self.known[piece] = rank.to_bytes(4, "little")
-        if new:
-            self.known.update(zip(new, self.merger.merge(merged), strict=True))
+        new = list(pieces - self.known.keys())
+        del pieces
+        for i in range(0, len(new), self.LIMIT):
+            part = new[i : i + self.LIMIT]
+            self.known.update(zip(part, self.encode_new(part), strict=True))
         return [b"".join(map(self.known.__getitem__, self.split(text))) for text in texts]
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str, pattern: str) -> Encoder:
-    return Encoder(read_ranks(path), pattern)
+def _encoder(path: str, pattern: str) -> PieceEncoder:
+    merger = Merger(read_ranks(path))
+    return PieceEncoder(pattern, lambda pieces: merger.encode([p.encode() for p in pieces]))
 
 
 @lru_cache(maxsize=2)
