@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -139,16 +139,15 @@ def similar_groups(
     ids = members.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(shingle_sets(texts.join(ids, "doc_id", "left_semi"), length), "sets")
 
-    def near(pairs: DataFrame) -> DataFrame:
-        """Without the pairs that sizes or narrow sketches rule out."""
-        pairs = pairs.join(details.toDF("a", "n_a", "sketch_a"), "a").join(details.toDF("b", "n_b", "sketch_b"), "b")
-        differ = sum(F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SKETCH_WORDS))
-        bound = (100 - percent) * (F.col("n_a") + F.col("n_b"))
-        gap = F.greatest(F.abs(F.col("n_a") - F.col("n_b")), differ)
-        return pairs.where((100 + percent) * gap <= bound).select("a", "b")
+    def may_link(a: str, b: str) -> Column:
+        """Whether sizes and narrow sketches leave it open."""
+        differ = sum(F.bit_count(F.get(f"sketch_{a}", F.lit(i)).bitwiseXOR(F.get(f"sketch_{b}", F.lit(i)))) for i in range(SKETCH_WORDS))
+        n_a, n_b = F.col(f"n_{a}"), F.col(f"n_{b}")
+        return (100 + percent) * F.greatest(F.abs(n_a - n_b), differ) <= (100 - percent) * (n_a + n_b)
 
     stars = members.where("id > pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(_verified(near(stars), sets, percent), "links")
+    stars = stars.join(details.toDF("a", "n_a", "sketch_a"), "a").join(details.toDF("b", "n_b", "sketch_b"), "b")
+    links = stored(_verified(stars.where(may_link("a", "b")).select("a", "b"), sets, percent), "links")
     joined = components(links)
 
     # what is still apart within a key: each document outside the key's largest component meets the others
@@ -157,12 +156,15 @@ def similar_groups(
     sizes = placed.groupBy("key", "component").count()
     largest = sizes.groupBy("key").agg(F.max(F.struct("count", "component")).alias("most"), F.count(F.lit(1)).alias("parts"))
     largest = largest.where("parts > 1").select("key", F.col("most.component").alias("main"))
-    apart = placed.join(largest, "key")
-    left = apart.where("component <> main").select("key", F.col("id").alias("x"), F.col("component").alias("of_x"))
-    right = apart.select("key", F.col("id").alias("y"), F.col("component").alias("of_y"), "main", "pivot")
-    rest = left.join(right, "key").where("of_x <> of_y and (of_y = main or x < y) and x <> pivot and y <> pivot")
+    apart = placed.join(largest, "key").join(details, "id").where("id <> pivot")
+    own = ("key", "id", "component", "n", "sketch")
+    left = apart.where("component <> main").select(*own).toDF("key", "x", "of_x", "n_x", "sketch_x")
+    right = apart.select(*own, "main").toDF("key", "y", "of_y", "n_y", "sketch_y", "main")
+    # the join itself rejects pairs by their sketches, so they never become rows
+    open_ = (left["key"] == right["key"]) & F.expr("of_x <> of_y and (of_y = main or x < y)") & may_link("x", "y")
+    rest = left.join(right, open_)
     rest = rest.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    links = links.union(_verified(near(rest), sets, percent))
+    links = links.union(_verified(rest, sets, percent))
     joined = components(links)
 
     ends = classes.select(*same, "id").join(joined, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
