@@ -70,10 +70,11 @@ def anchors(parts: list[np.ndarray], length: int, block: int) -> list[tuple[np.n
     place = (np.minimum(to_left[:n], to_right[width - 1 : width - 1 + n]) & _PLACE).astype(np.int64)
     found, at = [], 0
     for size in sizes.tolist():
-        own = place[at : at + size - length + 1] if size >= length else place[:0]
-        first = np.flatnonzero(np.diff(own, prepend=-1))
+        own = hashes[place[at : at + size - length + 1]] if size >= length else hashes[:0]
+        # by hash and not by place: text that repeats itself throughout has one anchor, not one a window
+        first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
         last = np.append(first[1:], len(own)) - 1
-        found.append((hashes[own[first]], first, last) if len(own) else none)
+        found.append((own[first], first, last) if len(own) else none)
         at += size
     return found
 
@@ -103,11 +104,12 @@ def repeated_ranges(docs: DataFrame, units: Units) -> DataFrame:
 
     hashed = docs.select("doc_id", F.unhex(F.md5("body")).alias("text_hash"), "body")
     marks = stored(hashed.mapInArrow(mark, "doc_id long, text_hash binary, keys array<bigint>, again array<bigint>"), "anchors")
-    texts = marks.groupBy("text_hash").agg(F.min("doc_id").alias("first"), F.any_value("keys").alias("keys"), F.any_value("again").alias("again"))
-    texts = stored(texts, "anchored-texts")
-    copies = marks.select("doc_id", "text_hash").join(texts.select("text_hash", "first"), "text_hash").where("doc_id > first")
+    narrow = marks.select("doc_id", "text_hash")
+    firsts = narrow.groupBy("text_hash").agg(F.min("doc_id").alias("first"))
+    copies = stored(narrow.join(firsts, "text_hash").where("doc_id > first").select("doc_id").distinct(), "copies")
 
-    offers = texts.select(F.col("first").alias("doc_id"), F.explode("keys").alias("key"))
+    texts = marks.join(copies, "doc_id", "left_anti")
+    offers = texts.select("doc_id", F.explode("keys").alias("key"))
     shared = offers.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key")
     if units.same_document:
         shared = shared.union(texts.select(F.explode("again").alias("key"))).distinct()
@@ -156,7 +158,7 @@ def repeated_ranges(docs: DataFrame, units: Units) -> DataFrame:
     ranges = passages.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInArrow(match, "doc_id long, start long, end long")
     ranges = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     whole = copies.select("doc_id", F.lit(True).alias("whole"), F.array().cast("array<struct<start:bigint,end:bigint>>").alias("ranges"))
-    return stored(ranges.select("doc_id", F.lit(False).alias("whole"), "ranges").union(whole.distinct()), "repeats")
+    return stored(ranges.select("doc_id", F.lit(False).alias("whole"), "ranges").union(whole), "repeats")
 
 
 def _by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], list[int], list[int]]]:
