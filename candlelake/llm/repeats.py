@@ -49,11 +49,12 @@ class Units(ABC):
         """How many windows each passage has."""
 
 
-def anchors(parts: list[np.ndarray], length: int, block: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Of each sequence: the anchors' hashes, and the first and last window start that each serves."""
+def anchors(parts: list[np.ndarray], length: int, block: int) -> list[tuple[np.ndarray, ...]]:
+    """Of each sequence: the anchors' hashes, the first and last window start that each serves,
+    and whether it occurs more than once between them."""
     sizes = np.array([len(p) for p in parts])
     units, width = np.concatenate(parts) if parts else np.zeros(0, _U), length - block + 1
-    none = (np.zeros(0, _U), np.zeros(0, np.int64), np.zeros(0, np.int64))
+    none = (np.zeros(0, _U), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))
     if len(units) < length:
         return [none] * len(parts)
     factor = np.full(len(units), _BASE, _U)
@@ -70,16 +71,17 @@ def anchors(parts: list[np.ndarray], length: int, block: int) -> list[tuple[np.n
     place = (np.minimum(to_left[:n], to_right[width - 1 : width - 1 + n]) & _PLACE).astype(np.int64)
     found, at = [], 0
     for size in sizes.tolist():
-        own = hashes[place[at : at + size - length + 1]] if size >= length else hashes[:0]
+        where = place[at : at + size - length + 1] if size >= length else place[:0]
+        own = hashes[where]
         # by hash and not by place: text that repeats itself throughout has one anchor, not one a window
         first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
         last = np.append(first[1:], len(own)) - 1
-        found.append((own[first], first, last) if len(own) else none)
+        found.append((own[first], first, last, where[first] != where[last]) if len(own) else none)
         at += size
     return found
 
 
-def _anchored(units: Units, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _anchored(units: Units, texts: list[str]) -> Iterator[tuple[np.ndarray, ...]]:
     for parts in units.split(texts):
         yield from anchors(parts, units.length, units.block)
 
@@ -95,10 +97,11 @@ def repeated_ranges(docs: DataFrame, units: Units) -> DataFrame:
         for batch in batches:
             for i in range(0, len(batch), 500):
                 rows, keys, again = batch.slice(i, 500), [], []
-                for hashes, _, _ in _anchored(units, rows[2].to_pylist()):
+                for hashes, _, _, repeats in _anchored(units, rows[2].to_pylist()):
                     kinds, counts = np.unique(hashes, return_counts=True)
                     keys.append(kinds.view(np.int64))
-                    again.append(kinds[counts > 1].view(np.int64) if units.same_document else [])
+                    within = np.union1d(kinds[counts > 1], hashes[repeats]).view(np.int64)
+                    again.append(within if units.same_document else [])
                 lists = [pa.array(x, pa.list_(pa.int64())) for x in (keys, again)]
                 yield pa.RecordBatch.from_arrays([rows[0], rows[1], *lists], names=["doc_id", "text_hash", "keys", "again"])
 
@@ -121,7 +124,7 @@ def repeated_ranges(docs: DataFrame, units: Units) -> DataFrame:
                 rows = batch.slice(i, 200)
                 ids, bodies = rows[0].to_pylist(), rows[1].to_pylist()
                 out: list[list] = [[], [], [], []]
-                for doc_id, body, keys, (hashes, first, last) in zip(ids, bodies, rows[2], _anchored(units, bodies), strict=True):
+                for doc_id, body, keys, (hashes, first, last, _) in zip(ids, bodies, rows[2], _anchored(units, bodies), strict=True):
                     mine = np.isin(hashes.view(np.int64), keys.values.to_numpy())
                     first, last = first[mine], last[mine] + units.length
                     out[0].extend(hashes[mine].view(np.int64).tolist())
@@ -140,7 +143,7 @@ def repeated_ranges(docs: DataFrame, units: Units) -> DataFrame:
             place = np.arange(len(passages))
             full = (origin < place) & ((doc_ids[origin] < doc_ids) | units.same_document)
             left = np.flatnonzero(~full)
-            hits = units.earlier([passages[i] for i in left.tolist()], doc_ids[left], starts[left]) if len(left) > 1 else []
+            hits = units.earlier([passages[i] for i in left.tolist()], doc_ids[left], starts[left]) if len(left) else []
             ids, begins, ends = [], [], []
             for i, hit in zip(left.tolist(), hits, strict=False):
                 edges = np.flatnonzero(np.diff(hit.astype(np.int8), prepend=0, append=0))
