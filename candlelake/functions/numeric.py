@@ -23,18 +23,23 @@ def exact_decimal(col: Column | str) -> Column:
     return _col(col).cast(EXACT)
 
 
+def _exact(col: Column) -> Column:
+    """An operand whose sum with another keeps all 18 decimals."""
+    return col.cast("decimal(37,18)")
+
+
 def safe_add(*cols: Column | str) -> Column:
-    """Sum of the columns with NULL counted as 0; all NULL gives 0."""
+    """Sum of the columns with NULL counted as 0; all NULL gives 0. Exact to 18 decimals."""
     if not cols:
         raise ValueError("safe_add needs at least one column")
-    return reduce(lambda a, b: a + b, [F.coalesce(_col(c), F.lit(0)) for c in cols])
+    return reduce(lambda a, b: _exact(a) + _exact(b), [_exact(F.coalesce(_col(c), F.lit(0))) for c in cols]).cast(EXACT)
 
 
 def safe_subtract(*cols: Column | str) -> Column:
     """First column minus the rest, every NULL (the first included) counted as 0."""
     if not cols:
         raise ValueError("safe_subtract needs at least one column")
-    return reduce(lambda a, b: a - b, [F.coalesce(_col(c), F.lit(0)) for c in cols])
+    return reduce(lambda a, b: _exact(a) - _exact(b), [_exact(F.coalesce(_col(c), F.lit(0))) for c in cols]).cast(EXACT)
 
 
 def safe_divide(numerator: Column | str, denominator: Column | str) -> Column:

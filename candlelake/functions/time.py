@@ -56,3 +56,8 @@ def ntz_literal(value) -> Column:
     """
     text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
     return F.lit(text).cast("timestamp_ntz")
+
+
+def utc_timestamp(instant: Column) -> Column:
+    """A point in time as a zone-free timestamp in UTC, whatever the session's zone."""
+    return F.convert_timezone(None, F.lit("UTC"), instant.cast("timestamp_ntz"))

@@ -39,5 +39,6 @@ def url_parameter(url: Column | str, name: str) -> Column:
     """Text after the first 'name=' up to '&'; empty or absent gives NULL (plain substring match)."""
     u = _col(url)
     marker = f"{name}="
-    value = F.split_part(F.split_part(u, F.lit(marker), F.lit(2)), F.lit("&"), F.lit(1))
+    rest = F.substring(u, F.instr(u, marker) + len(marker), 1 << 30)
+    value = F.split_part(rest, F.lit("&"), F.lit(1))
     return F.when(F.instr(u, marker) > 0, F.nullif(value, F.lit("")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -106,6 +106,29 @@ def venue_dislocation(settled: DataFrame) -> DataFrame:
     )
 
 
+def spread_by_quote_asset(settled: DataFrame) -> DataFrame:
+    """The spread of each candle seen on several venues, apart for every real quote asset.
+
+    A stablecoin that loses its peg shows as a ``ratio_to_usd`` away from 1, while the
+    spreads inside each quote asset stay small.
+    """
+    by_quote = settled.groupBy(*DISLOCATION_KEY, "quote_asset").agg(
+        F.count(F.lit(1)).alias("venue_count"),
+        F.min("close").alias("min_close"),
+        F.max("close").alias("max_close"),
+        F.try_divide(F.sum("close").cast("double"), F.count("close").cast("double")).alias("mean_close"),
+    )
+    candle = Window.partitionBy(*DISLOCATION_KEY)  # a handful of quote assets each
+    usd = F.max(F.when((F.col("quote_asset") == "USD") & (F.col("mean_close") > 0), F.col("mean_close"))).over(candle)
+    spread = _exact_difference(F.col("max_close"), F.col("min_close"))
+    return by_quote.withColumns({"_rows": F.sum("venue_count").over(candle), "_usd": usd}).where("_rows > 1").select(
+        *DISLOCATION_KEY, "quote_asset", "venue_count", "min_close", "max_close", "mean_close",
+        spread.alias("spread_abs"),
+        F.when(F.col("mean_close") > 0, spread.cast("double") / F.col("mean_close") * 10000.0).alias("spread_bps"),
+        (F.col("mean_close") / F.col("_usd")).alias("ratio_to_usd"),
+    )
+
+
 def venue_close_deviation(settled: DataFrame) -> DataFrame:
     """Each settled close against its group's cross-venue mean, in basis points.
 

@@ -20,6 +20,7 @@ from candlelake.operators.candles import FACT_COLUMNS, with_candle_date
 from candlelake.operators.joins import join_small
 from candlelake.operators.staging import SERIES_KEY, candle_start
 from candlelake.sources import sinks
+from candlelake.sources.tables import path_exists
 from candlelake.sources.venues import VENUES
 
 EMPTY_TARGET_ANCHOR = datetime(1970, 1, 1)
@@ -50,6 +51,12 @@ def raw_since(bound: datetime):
     return predicate
 
 
+def on_dates(dates: list) -> Column:
+    """Rows of these candle dates; None among them stands for candles without a start."""
+    match = F.col("candle_date").isin([d for d in dates if d is not None])
+    return match | F.col("candle_date").isNull() if None in dates else match
+
+
 def merge_into_fact(spark: SparkSession, batch: DataFrame, fact_path: str, work_dir: str) -> list:
     """Replace target rows whose ``ohlc_key`` is in the batch, insert the batch, keep the rest.
 
@@ -67,13 +74,13 @@ def merge_into_fact(spark: SparkSession, batch: DataFrame, fact_path: str, work_
     dates = [r["candle_date"] for r in staged_batch.select("candle_date").distinct().collect()]
     if not dates:
         return []
-    target = spark.read.parquet(fact_path).where(F.col("candle_date").isin(dates))
+    target = spark.read.parquet(fact_path).where(on_dates(dates))
     kept = target.join(staged_batch.select("ohlc_key"), "ohlc_key", "left_anti")
     merged = kept.select(*FACT_COLUMNS, "candle_date").unionByName(staged_batch.select(*FACT_COLUMNS, "candle_date"))
     merged.write.mode("overwrite").parquet(merged_path)
     sinks.write_fact(spark.read.schema(fact_schema()).parquet(merged_path).select(*FACT_COLUMNS), fact_path,
                      mode="overwrite")
-    return sorted(dates)
+    return dates
 
 
 def refresh(spark: SparkSession, pipeline, fact_path: str, work_dir: str, lookback_hours: float = 3) -> list:
@@ -235,9 +242,7 @@ def fact_schema():
 
 def ensure_fact(spark: SparkSession, fact_path: str) -> None:
     """Create an empty fact table at ``fact_path`` unless one is there."""
-    try:
-        spark.read.schema(fact_schema()).parquet(fact_path).limit(1).collect()
-    except Exception:
+    if not path_exists(spark, fact_path):
         spark.createDataFrame([], fact_schema()).write.mode("append").partitionBy("candle_date").parquet(fact_path)
 
 
@@ -262,11 +267,11 @@ def merge_latest_into_fact(spark: SparkSession, batch: DataFrame, fact_path: str
     dates = [r["candle_date"] for r in staged_batch.select("candle_date").distinct().collect()]
     if not dates:
         return []
-    target = read_fact_table(spark, fact_path).where(F.col("candle_date").isin(dates))
+    target = read_fact_table(spark, fact_path).where(on_dates(dates))
     merged = deduplicate(target.unionByName(staged_batch), ["ohlc_key"], latest_first())
     merged.write.mode("overwrite").parquet(merged_path)
     sinks.write_fact(spark.read.schema(fact_schema()).parquet(merged_path).select(*FACT_COLUMNS), fact_path)
-    return sorted(dates)
+    return dates
 
 
 REPLAY_LOG_RUN_COLUMNS = ["_run_first_loaded", "_batch_id"]

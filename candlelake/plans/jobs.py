@@ -29,8 +29,9 @@ from candlelake.session import new_workspace
 from candlelake.sources import landing, sinks
 from candlelake.sources import payloads as pl
 from candlelake.sources.seeds import load_pair_map
-from candlelake.sources.tables import read_raw, read_table, register_folder
+from candlelake.sources.tables import path_exists, read_raw, read_table, register_folder
 from candlelake.sources.venues import PAIR_MAP_COLUMNS, VENUES
+from candlelake.streaming.sources import stream_path
 from candlelake.streaming.candles import default_raw_sources, run_until_caught_up, start_candle_stream
 from candlelake.streaming.payloads import read_report, start_payload_stream
 
@@ -93,6 +94,11 @@ def venue_dislocation(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def spread_by_quote_asset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cross-venue spread of settled candles, apart for every real quote asset."""
+    return candles.spread_by_quote_asset(_pipeline(spark, source_dir).settled())
+
+
 def venue_close_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each venue's settled close against the cross-venue mean, in basis points."""
     return candles.venue_close_deviation(_pipeline(spark, source_dir).settled())
@@ -264,7 +270,7 @@ def union_relations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def union_by_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every table named like '%_ohlc' among the folder's tables, unioned and labelled."""
-    names = register_folder(spark, source_dir)
+    names = register_folder(spark, source_dir, suffix="_ohlc")
     return reshape.union_by_pattern(spark, "%_ohlc", among=names)
 
 
@@ -560,6 +566,9 @@ def snapshot_ranges_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
+STREAM_BATCH = 1 << 30  # bytes of input in one micro-batch
+
+
 def _stream_fact(spark: SparkSession, source_dir: str, with_mart: bool) -> tuple[str, str | None]:
     root = new_workspace(spark, "stream-candles")
     fact_path, mart_path = f"{root}/fct_ohlc_candles", (f"{root}/fct_venue_dislocation" if with_mart else None)
@@ -567,7 +576,7 @@ def _stream_fact(spark: SparkSession, source_dir: str, with_mart: bool) -> tuple
     # the second start resumes from the checkpoint and must find nothing new
     for _ in range(2):
         q = start_candle_stream(spark, default_raw_sources(source_dir), pair_map, fact_path,
-                                f"{root}/_checkpoint", f"{root}/_work", mart_path, max_files_per_trigger=1)
+                                f"{root}/_checkpoint", f"{root}/_work", mart_path, max_bytes_per_trigger=STREAM_BATCH)
         run_until_caught_up(q)
     return fact_path, mart_path
 
@@ -581,10 +590,9 @@ def stream_candles(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_dislocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The dislocation mart kept current while raw candles stream in."""
     _, mart_path = _stream_fact(spark, source_dir, with_mart=True)
-    try:
-        return spark.read.parquet(mart_path).select(*candles.DISLOCATION_COLUMNS)
-    except Exception:
+    if not path_exists(spark, mart_path):  # no candle was seen on two venues
         return candles.venue_dislocation(spark.createDataFrame([], _fact_ddl())).select(*candles.DISLOCATION_COLUMNS)
+    return spark.read.parquet(mart_path).select(*candles.DISLOCATION_COLUMNS)
 
 
 def _fact_ddl() -> str:
@@ -598,8 +606,8 @@ def stream_payload_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payload files landed as a stream into the raw tables; returns the per-file report."""
     root = new_workspace(spark, "stream-payloads")
     for _ in range(2):
-        q = start_payload_stream(spark, source_dir.rstrip("/"), f"{root}/raw", f"{root}/report",
-                                 f"{root}/_checkpoint", file_glob="venue_payloads.parquet", max_files_per_trigger=1)
+        q = start_payload_stream(spark, stream_path(source_dir, "venue_payloads"), f"{root}/raw", f"{root}/report",
+                                 f"{root}/_checkpoint", max_bytes_per_trigger=STREAM_BATCH)
         run_until_caught_up(q)
     return read_report(spark, f"{root}/report")
 

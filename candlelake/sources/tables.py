@@ -31,9 +31,14 @@ def _declared_schema(name: str):
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One table of the folder; known tables are read with their declared schema."""
-    schema = _declared_schema(name)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(source_dir, name))
+    path, schema = table_path(source_dir, name), _declared_schema(name)
+    if schema is None:
+        return spark.read.parquet(path)
+    # with a declared schema alone, a renamed column would silently read as NULL
+    missing = set(schema.fieldNames()) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{name} lacks the columns {sorted(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -47,23 +52,22 @@ def register_views(spark: SparkSession, source_dir: str, names) -> None:
         read_table(spark, source_dir, name).createOrReplaceTempView(name)
 
 
-# Tables a source folder may hold: the shared ones and this project's own.
-KNOWN_TABLES = (
-    "region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events", "documents",
-    "embeddings", "pages", "benchmark", "labels", "conversations",
-    "binance_us_ohlc", "coinbase_ohlc", "kraken_ohlc", "venue_payloads", "venue_pair_map", "pair_map_edits",
-)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored under ``path``, in whatever file system it names."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
-def register_folder(spark: SparkSession, source_dir: str, names=KNOWN_TABLES) -> list[str]:
-    """Publish every known table present in the folder as a temporary view; returns the names."""
-    from pyspark.errors import AnalysisException
+def folder_tables(spark: SparkSession, source_dir: str) -> list[str]:
+    """Names of all tables in the folder, single files and folders of part files alike."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    found = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(where)
+    names = (status.getPath().getName() for status in found)
+    return sorted(name.removesuffix(".parquet") for name in names if name.endswith(".parquet"))
 
-    found = []
-    for name in names:
-        try:
-            read_table(spark, source_dir, name).createOrReplaceTempView(name)
-        except AnalysisException:
-            continue
-        found.append(name)
-    return found
+
+def register_folder(spark: SparkSession, source_dir: str, suffix: str = "") -> list[str]:
+    """Publish the folder's tables whose names end in ``suffix`` as temporary views; returns the names."""
+    names = [name for name in folder_tables(spark, source_dir) if name.endswith(suffix)]
+    register_views(spark, source_dir, names)
+    return names

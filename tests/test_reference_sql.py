@@ -14,8 +14,7 @@ duckdb = pytest.importorskip("duckdb")
 
 TABLES = ["binance_us_ohlc", "coinbase_ohlc", "kraken_ohlc", "venue_pair_map", "pair_map_edits", "venue_payloads"]
 NAMES = [n for n in reference_sql.available() if not n.startswith("_") and hasattr(jobs, n)]
-ODD_NAMES = ["candle_fact", "venue_dislocation", "missing_candles", "batch_summary", "payload_load_report",
-             "restated_candles", "snapshot_pair_map", "incremental_run"]
+ODD_NAMES = ["batch_summary", "payload_load_report", "restated_candles", "snapshot_pair_map"]
 
 
 def _norm(v):

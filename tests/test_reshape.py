@@ -26,11 +26,11 @@ def test_blank_to_null_keeps_spaces(spark):
 
 def test_pivot_golden_with_apostrophe(spark):
     df = spark.createDataFrame([("S", "red"), ("S", "blue"), ("S", "blue's"), ("M", "red")], "size string, color string")
-    out = reshape.pivot(df, "size", "color", ["red", "blue"])
+    out = reshape.pivot(df, "size", "color", {"red": "red", "blue": "blue"})
     assert {r["size"]: (r["red"], r["blue"]) for r in out.collect()} == {"S": (1, 1), "M": (1, 0)}
-    named = reshape.pivot(df, "size", "color", ["blue's"])
-    assert named.columns == ["size", "blues"]
-    ge = reshape.pivot(df, "size", "color", ["c"], cmp=">=", then_value=F.lit(10), else_value=None, agg="max")
+    named = reshape.pivot(df, "size", "color", {"blues": "blue's"})
+    assert {r["size"]: r["blues"] for r in named.collect()} == {"S": 1, "M": 0}
+    ge = reshape.pivot(df, "size", "color", {"c": "c"}, cmp=">=", then_value=F.lit(10), else_value=None, agg="max")
     assert {r["size"]: r["c"] for r in ge.collect()} == {"S": 10, "M": 10}
 
 
