@@ -47,3 +47,11 @@ def safe_divide(numerator: Column | str, denominator: Column | str) -> Column:
     n = _col(numerator).cast("double")
     d = _col(denominator).cast("double")
     return F.when(d != 0, n / d)
+
+
+def exact_difference(a: Column, b: Column) -> Column:
+    """``a - b`` of two ``decimal(38,18)`` values with all 18 decimals.
+
+    Subtracting them as they are would be typed ``decimal(38,17)``; narrowing both to 37 digits first keeps the last one.
+    """
+    return (a.cast("decimal(37,18)") - b.cast("decimal(37,18)")).cast("decimal(38,18)")

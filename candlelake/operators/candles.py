@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from candlelake.functions.keys import surrogate_key
+from candlelake.functions.numeric import exact_difference
 from candlelake.operators.staging import CANDLE_KEY, SERIES_KEY, STAGED_COLUMNS
 from candlelake.sources.venues import PAIR_MAP_COLUMNS
 
@@ -74,12 +75,6 @@ def settled_candles(fact: DataFrame, newest: DataFrame | None = None) -> DataFra
     return kept.select(*fact.columns)
 
 
-def _exact_difference(a: F.Column, b: F.Column) -> F.Column:
-    # decimal(38,18) - decimal(38,18) would be typed decimal(38,17); narrowing the
-    # operands to 37 digits first keeps all 18 decimals in the result.
-    return (a.cast("decimal(37,18)") - b.cast("decimal(37,18)")).cast("decimal(38,18)")
-
-
 def venue_dislocation(settled: DataFrame) -> DataFrame:
     """Cross-venue close dispersion per (asset_pair, granularity, candle_start).
 
@@ -94,7 +89,7 @@ def venue_dislocation(settled: DataFrame) -> DataFrame:
         F.try_divide(F.sum("close").cast("double"), F.count("close").cast("double")).alias("mean_close"),
         F.sum("volume").alias("total_volume"),
     )
-    spread = _exact_difference(F.col("max_close"), F.col("min_close"))
+    spread = exact_difference(F.col("max_close"), F.col("min_close"))
     return (
         agg.where(F.col("venue_count") > 1)
         .withColumn("spread_abs", spread)
@@ -120,7 +115,7 @@ def spread_by_quote_asset(settled: DataFrame) -> DataFrame:
     )
     candle = Window.partitionBy(*DISLOCATION_KEY)  # a handful of quote assets each
     usd = F.max(F.when((F.col("quote_asset") == "USD") & (F.col("mean_close") > 0), F.col("mean_close"))).over(candle)
-    spread = _exact_difference(F.col("max_close"), F.col("min_close"))
+    spread = exact_difference(F.col("max_close"), F.col("min_close"))
     return by_quote.withColumns({"_rows": F.sum("venue_count").over(candle), "_usd": usd}).where("_rows > 1").select(
         *DISLOCATION_KEY, "quote_asset", "venue_count", "min_close", "max_close", "mean_close",
         spread.alias("spread_abs"),

@@ -176,7 +176,11 @@ def check_equal_rowcount(a: DataFrame, b: DataFrame, group_by=None, strict: bool
     By default a group present on one side only scores 0 and passes; with
     ``strict`` the missing side counts as 0 rows.
     """
-    counts = _group_counts(a, b, group_by)
+    return unequal_counts(_group_counts(a, b, group_by), strict)
+
+
+def unequal_counts(counts: DataFrame, strict: bool = False) -> DataFrame:
+    """Rows of ready ``count_a`` and ``count_b`` that differ; ``strict`` takes a missing count as 0."""
     if strict:
         counts = counts.withColumn("count_a", F.coalesce("count_a", F.lit(0).cast("bigint"))).withColumn(
             "count_b", F.coalesce("count_b", F.lit(0).cast("bigint"))
@@ -190,7 +194,11 @@ def check_fewer_rows(a: DataFrame, b: DataFrame, group_by=None) -> DataFrame:
 
     A group present on one side only scores 0 and passes.
     """
-    counts = _group_counts(a, b, group_by)
+    return counts_not_fewer(_group_counts(a, b, group_by))
+
+
+def counts_not_fewer(counts: DataFrame) -> DataFrame:
+    """Rows of ready ``count_a`` and ``count_b`` where the first is not the smaller; a missing count passes."""
     failures = F.when(F.col("count_a") > F.col("count_b"), F.col("count_a") - F.col("count_b")).when(
         F.col("count_a") == F.col("count_b"), F.lit(1).cast("bigint")
     )
@@ -200,11 +208,14 @@ def check_fewer_rows(a: DataFrame, b: DataFrame, group_by=None) -> DataFrame:
 def check_cardinality(a: DataFrame, b: DataFrame, column: str, to_column: str | None = None) -> DataFrame:
     """(value, count) pairs present in one column's distribution but not the other's."""
     to_column = to_column or column
-    ca = _count_by(a.select(F.col(column).alias(column)), column, "n")
-    cb = _count_by(b.select(F.col(to_column).alias(column)), column, "n")
-    return ca.subtract(cb).select(F.lit("a_minus_b").alias("side"), column, "n").unionByName(
-        cb.subtract(ca).select(F.lit("b_minus_a").alias("side"), column, "n")
-    )
+    return unequal_cardinality(_group_counts(a, b.select(F.col(to_column).alias(column)), column), column)
+
+
+def unequal_cardinality(counts: DataFrame, column: str) -> DataFrame:
+    """The (value, count) pairs of ready ``count_a`` and ``count_b`` that only one side has."""
+    sides = [F.struct(F.lit(side).alias("side"), F.col(n).alias("n")) for side, n in (("a_minus_b", "count_a"), ("b_minus_a", "count_b"))]
+    differing = counts.where(~F.col("count_a").eqNullSafe(F.col("count_b"))).select(column, F.inline(F.array(*sides)))
+    return differing.where("n is not null").select("side", column, "n")
 
 
 def check_relationships(child: DataFrame, parent: DataFrame, column, field=None,

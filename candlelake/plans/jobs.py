@@ -9,7 +9,6 @@ lineage is cut at the write.
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +16,13 @@ from pyspark.sql import functions as F
 from candlelake.functions.numeric import exact_decimal, safe_add, safe_divide
 from candlelake.functions.time import ntz_literal
 from candlelake.functions.web import url_host, url_parameter, url_path
-from candlelake.operators import audit, candles, incremental, monitoring, quality, report, reshape
+from candlelake.operators import audit, candle_models, candles, incremental, monitoring, quality, report, reshape
 from candlelake.operators.history import apply_snapshot, empty_history, replay_revisions
 from candlelake.operators.incremental import read_fact_table
 from candlelake.operators.quality import check_exclusive_ranges
 from candlelake.operators.report import pipeline_suite, run_suite
 from candlelake.operators.reshape import histogram, symmetric_diff_counts, top_values, unpivot
-from candlelake.operators.staging import SERIES_KEY, STAGED_COLUMNS, deduplicate
+from candlelake.operators.staging import SERIES_KEY, STAGED_COLUMNS, deduplicate, stage
 from candlelake.plans.pipeline import CandlePipeline
 from candlelake.session import new_workspace
 from candlelake.sources import landing, sinks
@@ -40,21 +39,25 @@ def _pipeline(spark: SparkSession, source_dir: str) -> CandlePipeline:
     return CandlePipeline.from_folder(spark, source_dir)
 
 
+def _raw_venue(spark: SparkSession, source_dir: str, venue: str) -> DataFrame:
+    return read_table(spark, source_dir, VENUES[venue].raw_table)
+
+
 # ---------------------------------------------------------------- staging layers
 
 def stage_binance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw binance_us candles on the shared layout, latest copy per key (a view)."""
-    return sinks.publish_view(_pipeline(spark, source_dir).staged("binance_us"), "stg_binance_us__ohlc")
+    return sinks.publish_view(stage(_raw_venue(spark, source_dir, "binance_us"), "binance_us"), "stg_binance_us__ohlc")
 
 
 def stage_coinbase(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw coinbase candles on the shared layout, latest copy per key (a view)."""
-    return sinks.publish_view(_pipeline(spark, source_dir).staged("coinbase"), "stg_coinbase__ohlc")
+    return sinks.publish_view(stage(_raw_venue(spark, source_dir, "coinbase"), "coinbase"), "stg_coinbase__ohlc")
 
 
 def stage_kraken(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw kraken candles on the shared layout, latest copy per key (a view)."""
-    return sinks.publish_view(_pipeline(spark, source_dir).staged("kraken"), "stg_kraken__ohlc")
+    return sinks.publish_view(stage(_raw_venue(spark, source_dir, "kraken"), "kraken"), "stg_kraken__ohlc")
 
 
 def unioned_candles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,6 +102,39 @@ def spread_by_quote_asset(spark: SparkSession, source_dir: str) -> DataFrame:
     return candles.spread_by_quote_asset(_pipeline(spark, source_dir).settled())
 
 
+def candle_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The change of each settled close against the candle just before it, per venue series."""
+    return candle_models.candle_returns(_pipeline(spark, source_dir).settled())
+
+
+def rollup_candles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly and daily candles built from settled finer ones, to compare venues that land different widths."""
+    return candle_models.rollup_candles(_pipeline(spark, source_dir).settled())
+
+
+def candle_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every candle's values over its landings, to see the market as it was known at any past time."""
+    return candle_models.candle_history(_pipeline(spark, source_dir).normalized_all())
+
+
+def repaired_candles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Candles whose latest landing is faulty, replaced or quarantined; writes the repaired staging and the quarantine."""
+    root = new_workspace(spark, "repaired-candles")
+    sinks.overwrite_table(candle_models.judged_candles(_pipeline(spark, source_dir).normalized_all()), f"{root}/judged")
+    judged = spark.read.parquet(f"{root}/judged")
+    sinks.overwrite_table(candle_models.repaired_staging(judged), f"{root}/staged")
+    repairs = candle_models.repairs(judged)
+    sinks.overwrite_table(repairs.where("outcome = 'quarantined'"), f"{root}/quarantine")
+    return repairs
+
+
+def peg_adjusted_dislocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cross-venue spread with USDT closes converted to USD at the rate the market implies."""
+    path = new_workspace(spark, "closes-by-peg")
+    sinks.overwrite_table(candle_models.closes_by_peg(_pipeline(spark, source_dir).settled()), path)
+    return candle_models.peg_adjusted_dislocation(spark.read.parquet(path))
+
+
 def venue_close_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each venue's settled close against the cross-venue mean, in basis points."""
     return candles.venue_close_deviation(_pipeline(spark, source_dir).settled())
@@ -209,26 +245,25 @@ def distinct_candle_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def series_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per staged series: span, candles present and expected, missing count."""
-    return monitoring.series_coverage(_pipeline(spark, source_dir).staged_all())
+    return monitoring.series_coverage(_pipeline(spark, source_dir).candle_keys())
 
 
 def missing_candles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged candles that do not follow their predecessor by one width."""
     p = _pipeline(spark, source_dir)
-    return monitoring.missing_candles(p.staged_all(), keys=p.normalized_all())
+    return monitoring.missing_candles(p.candle_keys(), keys=p.landed_keys())
 
 
 def missing_candle_starts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every expected candle start absent from its staged series, one row each (for backfill requests)."""
     p = _pipeline(spark, source_dir)
-    return monitoring.missing_candle_starts(monitoring.missing_candles(p.staged_all(), keys=p.normalized_all()))
+    return monitoring.missing_candle_starts(monitoring.missing_candles(p.candle_keys(), keys=p.landed_keys()))
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged candles whose (venue, venue_symbol) has no symbol-map row: the rows the inner join drops."""
     p = _pipeline(spark, source_dir)
-    orphans = quality.check_relationships(p.staged_all(), p.pair_map, ["venue", "venue_symbol"])
-    return orphans.select("venue", "venue_symbol", "granularity", "candle_start")
+    return quality.check_relationships(p.landed_keys(), p.pair_map, ["venue", "venue_symbol"]).distinct()
 
 
 def ohlc_invariant_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -239,7 +274,7 @@ def ohlc_invariant_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_symbols(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 10 most landed binance symbols among hourly rows, ranked."""
-    raw = _raw(spark, source_dir)["binance_us"].select(F.col("_venue_symbol").alias("venue_symbol"), "_granularity")
+    raw = _raw_venue(spark, source_dir, "binance_us").select(F.col("_venue_symbol").alias("venue_symbol"), "_granularity")
     return top_values(raw, "venue_symbol", max_records=10, where="_granularity = '1h'")
 
 
@@ -247,17 +282,17 @@ def top_symbols(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def select_except(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw binance columns except ignore, close_time and _batch_id, renamed bn_<name>_raw."""
-    return reshape.select_except(_raw(spark, source_dir)["binance_us"], ["IGNORE", "Close_Time", "_BATCH_ID"], "bn_", "_raw")
+    return reshape.select_except(_raw_venue(spark, source_dir, "binance_us"), ["IGNORE", "Close_Time", "_BATCH_ID"], "bn_", "_raw")
 
 
 def blank_to_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw kraken rows with every empty string turned into NULL."""
-    return reshape.blank_to_null(_raw(spark, source_dir)["kraken"])
+    return reshape.blank_to_null(_raw_venue(spark, source_dir, "kraken"))
 
 
 def ohlc_long(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged coinbase candles unpivoted to one row per candle and measure."""
-    staged = _pipeline(spark, source_dir).staged("coinbase")
+    staged = stage(_raw_venue(spark, source_dir, "coinbase"), "coinbase")
     return unpivot(staged, "decimal(38,18)", exclude=["venue_symbol", "granularity", "candle_start"],
                    remove=["venue", "_loaded_at", "_batch_id"])
 
@@ -309,7 +344,7 @@ def url_parameters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def maker_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Binance maker-side volume per raw row: volume minus taker-buy volume, exact."""
-    raw = _raw(spark, source_dir)["binance_us"]
+    raw = _raw_venue(spark, source_dir, "binance_us")
     v = F.coalesce(exact_decimal("volume"), F.lit(0)).cast("decimal(37,18)")
     t = F.coalesce(exact_decimal("taker_buy_base_asset_volume"), F.lit(0)).cast("decimal(37,18)")
     return raw.select("open_time", "_venue_symbol", "_granularity", "_batch_id",
@@ -318,7 +353,7 @@ def maker_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def implied_average_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Binance quote volume over base volume per raw row; NULL on zero or missing volume."""
-    raw = _raw(spark, source_dir)["binance_us"]
+    raw = _raw_venue(spark, source_dir, "binance_us")
     price = safe_divide(F.col("quote_asset_volume").cast("double"), F.col("volume").cast("double"))
     return raw.select("open_time", "_venue_symbol", "_granularity", "_batch_id", price.alias("avg_price"))
 
@@ -330,7 +365,7 @@ _ROW_ID = ["_venue_symbol", "_granularity", "_batch_id"]
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw coinbase rows whose close is NULL."""
-    return quality.check_not_null(_raw(spark, source_dir)["coinbase"], "close", ["time", *_ROW_ID])
+    return quality.check_not_null(_raw_venue(spark, source_dir, "coinbase"), "close", ["time", *_ROW_ID])
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -345,42 +380,42 @@ def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_unique_combination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw kraken candle keys landed more than once within one batch."""
-    return quality.check_unique_combination(_raw(spark, source_dir)["kraken"], ["time", *_ROW_ID])
+    return quality.check_unique_combination(_raw_venue(spark, source_dir, "kraken"), ["time", *_ROW_ID])
 
 
 def check_expression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw coinbase rows where high >= low is false."""
-    return quality.check_expression(_raw(spark, source_dir)["coinbase"], "high >= low", ["time", *_ROW_ID, "high", "low"])
+    return quality.check_expression(_raw_venue(spark, source_dir, "coinbase"), "high >= low", ["time", *_ROW_ID, "high", "low"])
 
 
 def check_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw coinbase rows with a negative volume."""
-    return quality.check_range(_raw(spark, source_dir)["coinbase"], "volume", min_value=0, select=["time", *_ROW_ID, "volume"])
+    return quality.check_range(_raw_venue(spark, source_dir, "coinbase"), "volume", min_value=0, select=["time", *_ROW_ID, "volume"])
 
 
 def check_forbidden_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values '' and '1' of the binance ignore field."""
-    return quality.check_forbidden_values(_raw(spark, source_dir)["binance_us"], "ignore", ["", "1"])
+    return quality.check_forbidden_values(_raw_venue(spark, source_dir, "binance_us"), "ignore", ["", "1"])
 
 
 def check_at_least_one(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kraken series whose trade count is NULL in every landed row."""
-    return quality.check_at_least_one(_raw(spark, source_dir)["kraken"], "count", ["_venue_symbol", "_granularity"])
+    return quality.check_at_least_one(_raw_venue(spark, source_dir, "kraken"), "count", ["_venue_symbol", "_granularity"])
 
 
 def check_not_constant(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coinbase series whose close never changes (a stale feed)."""
-    return quality.check_not_constant(_raw(spark, source_dir)["coinbase"], "close", ["_venue_symbol", "_granularity"])
+    return quality.check_not_constant(_raw_venue(spark, source_dir, "coinbase"), "close", ["_venue_symbol", "_granularity"])
 
 
 def check_not_empty_string(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw kraken rows whose vwap is empty after trimming."""
-    return quality.check_not_empty_string(_raw(spark, source_dir)["kraken"], "vwap", select=["time", *_ROW_ID])
+    return quality.check_not_empty_string(_raw_venue(spark, source_dir, "kraken"), "vwap", select=["time", *_ROW_ID])
 
 
 def check_not_null_proportion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Binance symbols whose non-NULL close share is outside [0.999, 1]."""
-    return quality.check_not_null_proportion(_raw(spark, source_dir)["binance_us"], "close", 0.999, 1.0, ["_venue_symbol"])
+    return quality.check_not_null_proportion(_raw_venue(spark, source_dir, "binance_us"), "close", 0.999, 1.0, ["_venue_symbol"])
 
 
 def last_revision(edits: DataFrame) -> DataFrame:
@@ -398,30 +433,29 @@ def check_equality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_equal_rowcount(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per coinbase symbol: staged candles against candle-fact rows (strict)."""
-    p = _pipeline(spark, source_dir)
-    staged = p.staged("coinbase")
-    fact = candles.attach_pair(staged, p.pair_map)
-    return quality.check_equal_rowcount(staged, fact, ["venue_symbol"], strict=True)
+    counts = _pipeline(spark, source_dir).symbol_counts().where("venue = 'coinbase'")
+    sides = counts.select("venue_symbol", F.col("staged").alias("count_a"), F.col("fact").alias("count_b"))
+    return quality.unequal_counts(sides, strict=True)
 
 
 def check_fewer_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per venue: the candle fact must have fewer rows than the raw table."""
-    p = _pipeline(spark, source_dir)
-    raw = reduce(DataFrame.unionByName, [df.select(F.lit(v).alias("venue")) for v, df in p.raw.items()])
-    return quality.check_fewer_rows(p.fact().select("venue"), raw, ["venue"])
+    counts = _pipeline(spark, source_dir).symbol_counts().groupBy("venue")
+    return quality.counts_not_fewer(counts.agg(F.sum("fact").alias("count_a"), F.sum("landed").alias("count_b")))
 
 
 def check_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Venue symbols whose candle count differs between the fact and staging."""
-    p = _pipeline(spark, source_dir)
-    return quality.check_cardinality(p.fact(), p.staged_all(), "venue_symbol")
+    counts = _pipeline(spark, source_dir).symbol_counts().groupBy("venue_symbol")
+    sides = counts.agg(F.sum("fact").alias("count_a"), F.sum("staged").alias("count_b"))
+    return quality.unequal_cardinality(sides, "venue_symbol")
 
 
 def check_recency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged series whose newest candle is older than two hours before 2026-06-01."""
     as_of = ntz_literal(datetime(2026, 6, 1))
-    staged = _pipeline(spark, source_dir).staged_all()
-    return quality.check_recency(staged, "candle_start", "hour", 2, as_of, group_by=["venue", "venue_symbol", "granularity"])
+    landed = _pipeline(spark, source_dir).landed_keys()
+    return quality.check_recency(landed, "candle_start", "hour", 2, as_of, group_by=["venue", "venue_symbol", "granularity"])
 
 
 # ---------------------------------------------------------------- payload ingest

@@ -2,14 +2,15 @@
 
 raw x3 -> staged (per venue) -> unioned + pair map -> keyed fact -> settled -> dislocation
 
-Nothing here runs a job; each method returns a DataFrame whose plan Catalyst
-optimizes as a whole (column pruning reaches the Parquet scans, the symbol map
+Each method returns a DataFrame whose plan Catalyst optimizes as a whole; only
+``settled`` and ``dislocation`` first write one small side table (column pruning reaches the Parquet scans, the symbol map
 is broadcast, and each layer adds at most one shuffle).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlelake.operators import candles, staging
 from candlelake.sources.tables import read_raw, read_table
@@ -41,6 +42,22 @@ class CandlePipeline:
         """Every landed copy of every venue on the staged columns (before deduplication)."""
         return candles.union_venues([staging.normalize(self.raw[v], v) for v in VENUES])
 
+    def landed_keys(self) -> DataFrame:
+        """The candle key of every landed copy; no price is read."""
+        return self.normalized_all().select(*staging.CANDLE_KEY)
+
+    def candle_keys(self) -> DataFrame:
+        """The key of every staged candle, mapped or not, without staging its values."""
+        return self.landed_keys().distinct()
+
+    def symbol_counts(self) -> DataFrame:
+        """Per venue symbol: ``landed`` rows, ``staged`` candles, and candles in the ``fact`` (NULL if unmapped)."""
+        per_candle = self.landed_keys().groupBy(*staging.CANDLE_KEY).agg(F.count(F.lit(1)).alias("copies"))
+        symbol = ["venue", "venue_symbol"]
+        counts = per_candle.groupBy(*symbol).agg(F.sum("copies").alias("landed"), F.count(F.lit(1)).alias("staged"))
+        entries = self.pair_map.groupBy(*symbol).agg(F.count(F.lit(1)).alias("entries"))
+        return counts.join(entries, symbol, "left").withColumn("fact", F.col("staged") * F.col("entries")).drop("entries")
+
     def staged_all(self) -> DataFrame:
         """All venues staged and stacked, mapped or not.
 
