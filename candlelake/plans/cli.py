@@ -38,6 +38,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv=None, spark=None) -> int:
+    from candlelake.sources import landing
+
     args = _parser().parse_args(argv)
     spark = spark or build_session(args.master)
     if args.command == "run":
@@ -54,18 +56,19 @@ def main(argv=None, spark=None) -> int:
             df.show(args.show, truncate=False)
         elif not args.output:
             print(df.count())
-        return 0
+        return int(args.job == "payload_load_report" and landing.any_rejected(df))
 
     from candlelake.functions.time import ntz_literal
-    from candlelake.sources import landing, payloads
+    from candlelake.sources import payloads
     from candlelake.sources.tables import read_table
 
     rows = (payloads.scan_payload_files(spark, args.source_dir) if args.files
             else read_table(spark, args.source_dir, "venue_payloads"))
-    report = landing.land_payloads(spark, rows, args.raw_root, ntz_literal(args.run_time),
-                                   args.run_id or str(uuid.uuid4()))
-    report.where("status = 'rejected'").show(1000, truncate=False)
-    return 1 if landing.any_rejected(report) else 0
+    run_id = args.run_id or str(uuid.uuid4())
+    report = landing.land_payloads(spark, rows, args.raw_root, ntz_literal(args.run_time), run_id)
+    rejected = report.where("status = 'rejected'").count()
+    print(f"{rejected} payloads rejected; reasons in {landing.load_report_path(args.raw_root, run_id)}")
+    return 1 if rejected else 0
 
 
 if __name__ == "__main__":
