@@ -27,24 +27,24 @@ def union_venues(staged: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [df.select(*STAGED_COLUMNS) for df in staged])
 
 
-def attach_pair(candles: DataFrame, pair_map: DataFrame) -> DataFrame:
+def attach_pair(candles: DataFrame, pair_map: DataFrame, keep=()) -> DataFrame:
     """Inner-join the symbol map on exact (venue, venue_symbol); unmapped symbols drop out.
 
     The map is small and read from a file, so the planner's size estimate
     broadcasts it; if it ever outgrows the broadcast limit the same plan
-    becomes a shuffle join instead of failing.
+    becomes a shuffle join instead of failing. ``keep`` names extra columns to carry along.
     """
     pairs = pair_map.select(*PAIR_MAP_COLUMNS)
-    return candles.join(pairs, ["venue", "venue_symbol"], "inner").select(*UNIONED_COLUMNS)
+    return candles.join(pairs, ["venue", "venue_symbol"], "inner").select(*UNIONED_COLUMNS, *keep)
 
 
 def ohlc_key() -> F.Column:
     return surrogate_key(*CANDLE_KEY, types={"candle_start": TimestampNTZType()})
 
 
-def key_candles(unioned: DataFrame) -> DataFrame:
+def key_candles(unioned: DataFrame, keep=()) -> DataFrame:
     """Add the candle surrogate key: MD5 of venue, symbol, granularity and start."""
-    return unioned.select(ohlc_key().alias("ohlc_key"), *UNIONED_COLUMNS)
+    return unioned.select(ohlc_key().alias("ohlc_key"), *UNIONED_COLUMNS, *keep)
 
 
 def with_candle_date(fact: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@
 * ``merge_into_fact``     – delete-by-key then insert, rewriting only the candle dates the batch
                             touches (dynamic partition overwrite) after staging the merged rows.
 * ``refresh``             – bound + batch + merge, with the bound pushed to the raw epoch columns.
-* ``replay_visible_rows`` – the raw rows a batch-by-batch replay of the landing history lets
-                            into the fact, found in one pass instead of one job per batch.
+* ``fact_versions``       – the fact after every run of a batch-by-batch replay of the landing
+                            history, found in one pass instead of one job per batch.
 """
 
 from __future__ import annotations
@@ -179,57 +179,6 @@ def replay_bounds(runs: DataFrame, lookback_hours: float) -> DataFrame:
     )
 
 
-def replay_visible_rows(pipeline, lookback_hours: float = 3):
-    """The pipeline restricted to raw rows that a batch-by-batch replay lets into the fact.
-
-    Replaying runs 1..N (each an incremental refresh over the rows landed so
-    far) leaves, for every candle key, the latest copy among the rows of the
-    runs whose batch still reached back to the key's start. The bound only
-    grows, so a row of run p counts when p is the first run or its candle
-    starts at or after run p's bound. Building the fact from exactly those
-    rows gives the replay's final fact in one pass.
-    """
-    bounds = replay_bounds(landing_runs(pipeline), lookback_hours)
-
-    def visible(raw: DataFrame, venue: str) -> DataFrame:
-        j = raw.join(bounds, "_batch_id", "inner")
-        return j.where(F.col("_first_run") | (candle_start(venue) >= F.col("_run_bound"))).drop(
-            "_first_run", "_run_bound", "first_loaded"
-        )
-
-    return type(pipeline)({v: visible(df, v) for v, df in pipeline.raw.items()}, pipeline.pair_map)
-
-
-def replay_runs(spark: SparkSession, pipeline, root: str, lookback_hours: float = 3,
-                max_runs: int | None = None) -> str:
-    """Replay the land-then-run cycle literally, one incremental refresh per landing batch.
-
-    Each run's fact is persisted as its own table version ``<root>/run=<k>``
-    (copy of the previous version, then merged). This costs a few jobs per
-    run, so it suits short histories and checking ``replay_visible_rows``;
-    returns the path of the last version.
-    """
-    order = landing_runs(pipeline).orderBy("first_loaded", "_batch_id").select("_batch_id")
-    if max_runs is not None:
-        order = order.limit(max_runs)
-    run_ids = [r["_batch_id"] for r in order.collect()]
-    path = None
-    for k, _ in enumerate(run_ids, start=1):
-        landed = set(run_ids[:k])
-        upto = type(pipeline)(
-            {v: df.where(F.col("_batch_id").isin(list(landed))) for v, df in pipeline.raw.items()},
-            pipeline.pair_map,
-        )
-        version = f"{root}/run={k:06d}"
-        if path is None:
-            sinks.full_refresh_fact(upto.fact(), version)
-        else:
-            sinks.full_refresh_fact(sinks.read_fact(spark, path), version)
-            refresh(spark, upto, version, f"{root}/work-{k:06d}", lookback_hours)
-        path = version
-    return path
-
-
 def fact_schema():
     from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType, TimestampNTZType
 
@@ -274,16 +223,11 @@ def merge_latest_into_fact(spark: SparkSession, batch: DataFrame, fact_path: str
     return dates
 
 
-REPLAY_LOG_RUN_COLUMNS = ["_run_first_loaded", "_batch_id"]
-
-
 def replay_log(pipeline, lookback_hours: float = 3) -> DataFrame:
     """Every raw row that a batch-by-batch replay lets into the fact, staged, with its run.
 
-    The fact after run k is the latest copy per candle key over the log rows
-    whose run (``_run_first_loaded``, ``_batch_id``) is not after run k, so
-    writing this log once persists the fact of every run: ``fact_after_run``
-    rebuilds any of them, and the newest one is the replay's final fact.
+    The bound only grows, so a row of run p counts from run p on when p is the
+    first run or its candle starts at or after run p's bound, and never otherwise.
     """
     from functools import reduce
 
@@ -298,15 +242,40 @@ def replay_log(pipeline, lookback_hours: float = 3) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def fact_after_run(log: DataFrame, pair_map: DataFrame, run_first_loaded=None, run_batch_id: str | None = None):
-    """The replayed fact as it stood after one run (all runs when no run is given)."""
+def _run(first_loaded, batch_id):
+    """A landing run as one value; runs compare by their first landing, then by batch id."""
+    return F.struct(first_loaded.alias("first_loaded"), batch_id.alias("batch_id"))
+
+
+def fact_versions(pipeline, lookback_hours: float = 3) -> DataFrame:
+    """The fact rows of a batch-by-batch replay, with the run that brought each in and the one that replaced it.
+
+    ``added_by`` and ``replaced_by`` are (first_loaded, batch_id); ``replaced_by`` is
+    NULL for rows of the final fact. A row is stored once however many runs it
+    outlives, so the history of all runs grows with what changed. One window per
+    candle key finds the copies that were the latest when they landed.
+    """
     from candlelake.operators import candles
-    from candlelake.operators.staging import STAGED_COLUMNS, latest_copy
-
-    rows = log
-    if run_first_loaded is not None:
-        t = ntz_literal(run_first_loaded)
-        rows = log.where((F.col("_run_first_loaded") < t)
-                         | ((F.col("_run_first_loaded") == t) & (F.col("_batch_id") <= F.lit(run_batch_id))))
-    staged = latest_copy(rows.select(*STAGED_COLUMNS))
-    return candles.key_candles(candles.attach_pair(staged, pair_map))
+    from candlelake.operators.staging import CANDLE_KEY
+    from candlelake.sources.venues import PRICE_COLUMNS
+
+    copies = replay_log(pipeline, lookback_hours).select(
+        "*",
+        _run(F.col("_run_first_loaded"), F.col("_batch_id")).alias("added_by"),
+        F.struct("_loaded_at", "_batch_id", *PRICE_COLUMNS).alias("_copy"),
+    )
+    by_run = Window.partitionBy(*CANDLE_KEY).orderBy("added_by", F.desc("_copy"))
+    latest_before = F.max("_copy").over(by_run.rowsBetween(Window.unboundedPreceding, -1))
+    latest = copies.withColumn("_before", latest_before).where("_before is null or _copy > _before")
+    runs = ["added_by", "replaced_by"]
+    versions = latest.withColumn("replaced_by", F.lead("added_by").over(by_run))
+    return candles.key_candles(candles.attach_pair(versions, pipeline.pair_map, keep=runs), keep=runs)
+
+
+def fact_after_run(versions: DataFrame, first_loaded=None, batch_id: str | None = None) -> DataFrame:
+    """The replayed fact as it stood after one run (after the last one when no run is given)."""
+    current = F.col("replaced_by").isNull()
+    if first_loaded is not None:
+        run = _run(ntz_literal(first_loaded), F.lit(batch_id))
+        current = (F.col("added_by") <= run) & (current | (F.col("replaced_by") > run))
+    return versions.where(current).select(*FACT_COLUMNS)

@@ -540,20 +540,14 @@ def incremental_run_per_series(spark: SparkSession, source_dir: str) -> DataFram
 def incremental_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Final fact after replaying every landing batch as its own incremental run.
 
-    The replay log (every raw row a run lets in, tagged with its run) is
-    written once, partitioned by the run's landing date; it persists the fact
-    of every run (``incremental.fact_after_run`` rebuilds any of them). The
-    final fact is then built from the log and written partitioned by candle date.
+    The fact of every run is stored, as one table of fact rows with the runs that
+    added and replaced them; ``incremental.fact_after_run`` filters out any of them.
     """
-
-    p = _pipeline(spark, source_dir)
-    root = new_workspace(spark, "fct_ohlc_candles-replay")
-    log = incremental.replay_log(p, DEFAULT_LOOKBACK_HOURS)
-    (log.withColumn("run_date", F.to_date("_run_first_loaded")).hint("rebalance", "run_date")
-        .write.mode("overwrite").partitionBy("run_date").parquet(f"{root}/replay_log"))
-    written = spark.read.parquet(f"{root}/replay_log").drop("run_date")
-    sinks.full_refresh_fact(incremental.fact_after_run(written, p.pair_map), f"{root}/fact")
-    return sinks.read_fact(spark, f"{root}/fact")
+    path = new_workspace(spark, "fct_ohlc_candles-replay")
+    versions = incremental.fact_versions(_pipeline(spark, source_dir), DEFAULT_LOOKBACK_HOURS)
+    dated = candles.with_candle_date(versions).hint("rebalance", sinks.FACT_PARTITION)
+    dated.write.partitionBy(sinks.FACT_PARTITION).mode("append").parquet(path)
+    return incremental.fact_after_run(spark.read.parquet(path))
 
 
 def fact_table_diff(spark: SparkSession, source_dir: str) -> DataFrame:

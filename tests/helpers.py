@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 from candlelake.sources.venues import PAIR_MAP_SCHEMA, VENUES
 
@@ -26,10 +27,8 @@ def raw_frames(spark, candles):
             rows[venue].append((ms, o, h, l, c, vol, (ms + 3_599_999) if ms is not None else None, "0", 1, "0", "0",
                                 "0", symbol, gran, loaded, batch))
         elif venue == "coinbase":
-            from decimal import Decimal
-
-            dec = lambda x: None if x is None else Decimal(x)
-            rows[venue].append((t, dec(l), dec(h), dec(o), dec(c), dec(vol), symbol, gran, loaded, batch))
+            exact = [None if x is None else Decimal(x) for x in (l, h, o, c, vol)]
+            rows[venue].append((t, *exact, symbol, gran, loaded, batch))
         else:
             rows[venue].append((t, o, h, l, c, c, vol, 1, symbol, gran, loaded, batch))
     return {v: spark.createDataFrame(rows[v], VENUES[v].raw_schema) for v in VENUES}

@@ -91,11 +91,31 @@ def _history(spark):
     return CandlePipeline(raw_frames(spark, rows), pair_map(spark))
 
 
+def replay_runs(spark, pipeline, root: str, lookback_hours: float = 3) -> str:
+    """Replay the land-then-run cycle literally: one stored table version per run; returns the last one's path."""
+    run_ids = [r["_batch_id"] for r in incremental.landing_runs(pipeline).orderBy("first_loaded", "_batch_id").collect()]
+    path = None
+    for k, _ in enumerate(run_ids, start=1):
+        landed = set(run_ids[:k])
+        upto = type(pipeline)(
+            {v: df.where(F.col("_batch_id").isin(list(landed))) for v, df in pipeline.raw.items()},
+            pipeline.pair_map,
+        )
+        version = f"{root}/run={k:06d}"
+        if path is None:
+            sinks.full_refresh_fact(upto.fact(), version)
+        else:
+            sinks.full_refresh_fact(sinks.read_fact(spark, path), version)
+            incremental.refresh(spark, upto, version, f"{root}/work-{k:06d}", lookback_hours)
+        path = version
+    return path
+
+
 def test_replay_one_pass_equals_run_by_run(spark, tmp_path):
     p = _history(spark)
-    last = incremental.replay_runs(spark, p, str(tmp_path / "replay"), lookback_hours=3)
+    last = replay_runs(spark, p, str(tmp_path / "replay"), lookback_hours=3)
     looped = sinks.read_fact(spark, last)
-    one_pass = incremental.replay_visible_rows(p, 3).fact()
+    one_pass = incremental.fact_after_run(incremental.fact_versions(p, 3))
     assert looped.count() == one_pass.count() > 0
     assert looped.subtract(one_pass).count() == 0 and one_pass.subtract(looped).count() == 0
     # the backfilled kraken candle sits behind the bound and keeps its first value
@@ -112,19 +132,19 @@ def test_replay_on_landed_batches(spark, sf_small, tmp_path):
     order = incremental.landing_runs(full).orderBy("first_loaded", "_batch_id").limit(6)
     first = [r["_batch_id"] for r in order.collect()]
     p = full.where_raw(lambda v: F.col("_batch_id").isin(first))
-    last = incremental.replay_runs(spark, p, str(tmp_path / "replay"), lookback_hours=3)
+    last = replay_runs(spark, p, str(tmp_path / "replay"), lookback_hours=3)
     looped = sinks.read_fact(spark, last)
-    one_pass = incremental.replay_visible_rows(p, 3).fact()
+    one_pass = incremental.fact_after_run(incremental.fact_versions(p, 3))
     assert looped.subtract(one_pass).count() == 0 and one_pass.subtract(looped).count() == 0
 
 
-def test_replay_log_rebuilds_every_run(spark, tmp_path):
+def test_stored_versions_give_the_fact_of_every_run(spark, tmp_path):
     p = _history(spark)
     root = str(tmp_path / "replay")
-    incremental.replay_runs(spark, p, root, lookback_hours=3)
-    log = incremental.replay_log(p, 3).cache()
+    replay_runs(spark, p, root, lookback_hours=3)
+    versions = incremental.fact_versions(p, 3).cache()
     runs = incremental.landing_runs(p).orderBy("first_loaded", "_batch_id").collect()
     for k, run in enumerate(runs, start=1):
         version = sinks.read_fact(spark, f"{root}/run={k:06d}")
-        rebuilt = incremental.fact_after_run(log, p.pair_map, run["first_loaded"], run["_batch_id"])
+        rebuilt = incremental.fact_after_run(versions, run["first_loaded"], run["_batch_id"])
         assert version.subtract(rebuilt).count() == 0 and rebuilt.subtract(version).count() == 0, k
