@@ -13,7 +13,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlelake.llm.common import read_documents, text_or_empty
@@ -183,6 +183,11 @@ def language_column(net: ByteNetwork):
     return predict
 
 
+def has_letter(text_col: str) -> Column:
+    """Whether a text has a letter of any script; a NULL text has none."""
+    return text_or_empty(text_col).rlike(r"\p{L}")
+
+
 def identify(docs: DataFrame, net: ByteNetwork | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, lang_pred, score`` for every row; ``und`` with score 0 for texts without a letter.
 
@@ -191,8 +196,7 @@ def identify(docs: DataFrame, net: ByteNetwork | None, id_col: str = "doc_id", t
     rows = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("body"))
     if net is None:
         return rows.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    has_letter = F.col("body").rlike(r"\p{L}")
-    rows = rows.select("doc_id", has_letter.alias("has_letter"), language_column(net)("body").alias("found"))
+    rows = rows.select("doc_id", has_letter("body").alias("has_letter"), language_column(net)("body").alias("found"))
     return rows.select(
         "doc_id",
         F.when(F.col("has_letter"), F.col("found.lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
