@@ -113,9 +113,12 @@ class Bytes(Units):
         self.length, self.block = length, max(1, length * 3 // 10)
 
     def split(self, texts: list[str]) -> Iterator[list[np.ndarray]]:
-        values = mix(np.arange(1, 257, dtype=np.uint64))
         for i in range(0, len(texts), 100):
-            yield [values[np.frombuffer(t.encode(), np.uint8)] for t in texts[i : i + 100]]
+            yield self.values([t.encode() for t in texts[i : i + 100]])
+
+    def values(self, passages: list[bytes]) -> list[np.ndarray]:
+        values = mix(np.arange(1, 257, dtype=np.uint64))
+        return [values[np.frombuffer(p, np.uint8)] for p in passages]
 
     def passages(self, text: str, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         raw = text.encode()

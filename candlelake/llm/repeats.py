@@ -4,7 +4,9 @@ A text is a sequence of units (bytes or words). Of the shorter blocks inside a w
 ``length`` units, the one with the least hash is the window's anchor. Equal windows have
 equal anchors, so only passages around an anchor that occurs more than once need to meet,
 and neighbouring windows mostly share their anchor. Passages meet by anchor in one
-partition, where a matcher decides which of their windows occur earlier.
+partition, where a matcher decides which of their windows occur earlier. The passages of
+an anchor that very many documents share are dealt out in parts; what is new within its
+part is then compared with the other parts by a hash of each window.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake.llm.common import stored, text_or_empty
@@ -22,7 +24,6 @@ from candlelake.llm.words import _BASE, mix
 
 _U = np.uint64
 _PLACE = _U((1 << 28) - 1)  # low bits of a packed hash that hold a place in the batch
-_GATHER = 4 << 20  # bytes of passages that a matcher takes at once, unless one anchor has more
 
 
 class Units(ABC):
@@ -31,6 +32,8 @@ class Units(ABC):
     length: int  # of the windows that count as repeats
     block: int  # of the anchors
     same_document: bool  # whether an earlier start in the same document counts
+    gather = 4 << 20  # bytes of passages that a matcher takes at once; twice as many before it divides an anchor
+    sharing = 5000  # documents that share an anchor for each part that its passages are dealt out in
 
     @abstractmethod
     def split(self, texts: list[str]) -> Iterator[list[np.ndarray]]:
@@ -44,11 +47,32 @@ class Units(ABC):
     def earlier(self, passages: list[bytes], docs: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
         """For each passage, whether each of its windows also starts earlier in another of them."""
 
+    @abstractmethod
+    def values(self, passages: list[bytes]) -> list[np.ndarray]:
+        """A 64-bit value for each unit of each passage."""
+
     @abstractmethod
     def windows(self, passages: list[bytes]) -> np.ndarray:
         """How many windows each passage has."""
 
 
+def _run_hashes(units: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of ``length`` units, in linear time; there must be as many units."""
+    factor = np.full(len(units), _BASE, _U)
+    powers = np.multiply.accumulate(factor)
+    factor[:] = pow(_BASE, -1, 1 << 64)
+    sums = np.concatenate([np.zeros(1, _U), np.cumsum(units * powers)])
+    return mix((sums[length:] - sums[:-length]) * np.multiply.accumulate(factor)[: len(units) - length + 1])
+
+
+def window_hashes(parts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of every window of the sequences, none of which is shorter than a window."""
+    sizes, units = np.array([len(p) for p in parts]), np.concatenate(parts)
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(units))  # units from each place to its sequence's end
+    inside = np.flatnonzero(left >= length)
+    return _run_hashes(units, length)[inside], _run_hashes(mix(units), length)[inside]
+
+
 def anchors(parts: list[np.ndarray], length: int, block: int) -> list[tuple[np.ndarray, ...]]:
     """Of each sequence: the anchors' hashes, the first and last window start that each serves,
     and whether it occurs more than once between them."""
@@ -57,11 +81,7 @@ def anchors(parts: list[np.ndarray], length: int, block: int) -> list[tuple[np.n
     none = (np.zeros(0, _U), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))
     if len(units) < length:
         return [none] * len(parts)
-    factor = np.full(len(units), _BASE, _U)
-    powers = np.multiply.accumulate(factor)
-    factor[:] = pow(_BASE, -1, 1 << 64)
-    sums = np.concatenate([np.zeros(1, _U), np.cumsum(units * powers)])
-    hashes = mix((sums[block:] - sums[:-block]) * np.multiply.accumulate(factor)[: len(units) - block + 1])
+    hashes = _run_hashes(units, block)
     # the least (hash, place) of each window, from running minima to both sides of every width-th place
     packed = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=_U)
     rows = np.concatenate([packed, np.full(-len(packed) % width, ~_U(0))]).reshape(-1, width)
@@ -113,35 +133,43 @@ def repeated_ranges(docs: DataFrame, units: Units) -> DataFrame:
 
     texts = marks.join(copies, "doc_id", "left_anti")
     offers = texts.select("doc_id", F.explode("keys").alias("key"))
-    shared = offers.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key")
+    shared = offers.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("doc_id").alias("n"))
+    shared = shared.where("low < high").select("key", F.ceil(F.col("n") / units.sharing).cast("int").alias("parts"))
     if units.same_document:
-        shared = shared.union(texts.select(F.explode("again").alias("key"))).distinct()
-    wanted = stored(offers.join(shared, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "repeated-anchors")
+        shared = shared.union(texts.select(F.explode("again").alias("key"), F.lit(1))).groupBy("key").agg(F.max("parts").alias("parts"))
+    # 0 for anchors in one part
+    part = F.when(F.col("parts") > 1, 1 + F.pmod(F.xxhash64("doc_id"), "parts")).otherwise(0).cast("int").alias("part")
+    wanted = offers.join(shared, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", part)).alias("keys"))
+    wanted = stored(wanted, "repeated-anchors")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), 200):
                 rows = batch.slice(i, 200)
                 ids, bodies = rows[0].to_pylist(), rows[1].to_pylist()
-                out: list[list] = [[], [], [], []]
+                out: list[list] = [[], [], [], [], []]
                 for doc_id, body, keys, (hashes, first, last, _) in zip(ids, bodies, rows[2], _anchored(units, bodies), strict=True):
-                    mine = np.isin(hashes.view(np.int64), keys.values.to_numpy())
+                    part_of = dict(zip(*(keys.values.field(k).to_pylist() for k in ("key", "part")), strict=True))
+                    own = hashes.view(np.int64).tolist()
+                    mine = np.array([k in part_of for k in own], bool)
+                    own = [k for k in own if k in part_of]
                     first, last = first[mine], last[mine] + units.length
-                    out[0].extend(hashes[mine].view(np.int64).tolist())
-                    out[1].extend([doc_id] * len(first))
-                    out[2].extend(first.tolist())
-                    out[3].extend(units.passages(body, first, last))
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(out, kinds, strict=True)], names=["key", "doc_id", "start", "passage"])
+                    out[0].extend(own)
+                    out[1].extend([part_of[k] for k in own])
+                    out[2].extend([doc_id] * len(first))
+                    out[3].extend(first.tolist())
+                    out[4].extend(units.passages(body, first, last))
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+                names = ["key", "part", "doc_id", "start", "passage"]
+                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(out, kinds, strict=True)], names=names)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for passages, doc_ids, starts in _by_anchor(batches):
-            doc_ids, starts = np.array(doc_ids), np.array(starts)
+        for passages, doc_ids, starts, divided in _by_anchor(batches, units.gather):
             # a passage that came before in full is a repeat in full
             first_seen: dict[bytes, int] = {}
             origin = np.array([first_seen.setdefault(p, i) for i, p in enumerate(passages)])
             place = np.arange(len(passages))
-            full = (origin < place) & ((doc_ids[origin] < doc_ids) | units.same_document)
+            full = (origin < place) & ((doc_ids[origin] < doc_ids) | (units.same_document & (doc_ids[origin] == doc_ids)))
             left = np.flatnonzero(~full)
             hits = units.earlier([passages[i] for i in left.tolist()], doc_ids[left], starts[left]) if len(left) else []
             ids, begins, ends = [], [], []
@@ -155,29 +183,58 @@ def repeated_ranges(docs: DataFrame, units: Units) -> DataFrame:
                 np.concatenate([doc_ids[full], np.array(ids, np.int64)]), np.concatenate([starts[full], np.array(begins, np.int64)]),
                 np.concatenate([starts[full] + windows + units.length - 1, np.array(ends, np.int64)]),
             )
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "end"])
-
-    passages = docs.join(wanted, "doc_id").select("doc_id", "body", "keys").mapInArrow(cut, "key long, doc_id long, start long, passage binary")
-    ranges = passages.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInArrow(match, "doc_id long, start long, end long")
+            none = pa.nulls(len(columns[0]), pa.int64())
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), none, none], names=found_names)
+            # of a divided anchor, a window that is new here may still occur earlier in another part
+            unsure = [(i, ~hit) for i, hit in zip(left.tolist(), hits, strict=False) if divided[i] and not hit.all()]
+            if unsure:
+                new = np.concatenate([n for _, n in unsure])
+                begins = np.concatenate([starts[i] + np.flatnonzero(n) for i, n in unsure])
+                ids = np.repeat(doc_ids[[i for i, _ in unsure]], [n.sum() for _, n in unsure])
+                codes = [h[new].view(np.int64) for h in window_hashes(units.values([passages[i] for i, _ in unsure]), units.length)]
+                rows = pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (ids, begins, begins + units.length, *codes)], names=found_names)
+                yield from (rows.slice(i, 1 << 16) for i in range(0, len(rows), 1 << 16))
+
+    found_names = ["doc_id", "start", "end", "code", "code2"]
+    passages = docs.join(wanted, "doc_id").select("doc_id", "body", "keys")
+    passages = passages.mapInArrow(cut, "key long, part int, doc_id long, start long, passage binary").repartition("key", "part")
+    found = passages.sortWithinPartitions("key", "part", "doc_id", "start").mapInArrow(match, ", ".join(f"{n} long" for n in found_names))
+    found = stored(found, "matches")
+    # at most one window of a kind comes from each part, or one document's
+    first = F.min(F.struct("doc_id", "start")).over(Window.partitionBy("code", "code2"))
+    later = F.col("first.doc_id") < F.col("doc_id")
+    if units.same_document:
+        later = F.col("first") < F.struct("doc_id", "start")
+    across = found.where("code is not null").withColumn("first", first).where(later)
+    ranges = found.where("code is null").union(across.drop("first"))
     ranges = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     whole = copies.select("doc_id", F.lit(True).alias("whole"), F.array().cast("array<struct<start:bigint,end:bigint>>").alias("ranges"))
     return stored(ranges.select("doc_id", F.lit(False).alias("whole"), "ranges").union(whole), "repeats")
 
 
-def _by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], list[int], list[int]]]:
-    """Passages, documents and starts of whole anchors, several anchors at a time."""
-    passages, doc_ids, starts, size, last = [], [], [], 0, None
+def _by_anchor(batches: Iterator[pa.RecordBatch], gather: int) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]]:
+    """Passages, documents, starts and whether other passages of the anchor are elsewhere; several anchors at a time.
+
+    An anchor is divided only when ``2 * gather`` bytes have come together.
+    """
+    rows: list[tuple] = []
+    size, last, carried = 0, None, None  # carried: the anchor that the previous rows broke off in
+
+    def gathered(broken: tuple | None) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        keys, parts, doc_ids, starts, passages = zip(*rows, strict=True)
+        divided = [part > 0 or (key, part) in (carried, broken) for key, part in zip(keys, parts, strict=True)]
+        return list(passages), np.array(doc_ids), np.array(starts), np.array(divided)
+
     for batch in batches:
-        for key, doc_id, start, passage in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if key != last and size > _GATHER:
-                yield passages, doc_ids, starts
-                passages, doc_ids, starts, size = [], [], [], 0
-            last, size = key, size + len(passage)
-            passages.append(passage)
-            doc_ids.append(doc_id)
-            starts.append(start)
-    if passages:
-        yield passages, doc_ids, starts
+        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            same = row[:2] == last
+            if size > (2 * gather if same else gather):
+                yield gathered(last if same else None)
+                rows, size, carried = [], 0, last if same else None
+            last, size = row[:2], size + len(row[4])
+            rows.append(row)
+    if rows:
+        yield gathered(None)
 
 
 def merged(ranges: list[dict] | None) -> list[tuple[int, int]]:

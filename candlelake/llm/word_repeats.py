@@ -27,6 +27,9 @@ class Words(Units):
     def split(self, texts: list[str]) -> Iterator[list[np.ndarray]]:
         yield from WordHasher().batches(texts)
 
+    def values(self, passages: list[bytes]) -> list[np.ndarray]:
+        return WordHasher().hashes(passages)
+
     def passages(self, text: str, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         words = text.encode().split()
         return [b" ".join(words[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]

@@ -1,12 +1,15 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from candlelake.llm.byte_repeats import common_prefixes, remove_repeated_bytes, sort_suffixes
-from candlelake.llm.word_repeats import remove_repeated_words
+from candlelake.llm.byte_repeats import Bytes, common_prefixes, remove_repeated_bytes, sort_suffixes
+from candlelake.llm.repeats import _by_anchor, merged, repeated_ranges
+from candlelake.llm.word_repeats import Words, remove_repeated_words
 from tests.llm.rows import documents
 
 
@@ -80,6 +83,29 @@ def test_words_match_brute_force(spark, whole_table):
     check_words(*whole_table, 50)
 
 
+@pytest.mark.parametrize("units, sharing, gather", [(Bytes(40), 3, 4 << 20), (Bytes(40), 5000, 300), (Words(12), 3, 300)])
+def test_anchors_divided_among_tasks_and_batches(spark, units, sharing, gather):
+    units.sharing, units.gather = sharing, gather
+    texts = [(t or "").encode() for t in corpus()]
+    sequences = texts if units.same_document else [tuple(t.split()) for t in texts]
+    want = brute_force(sequences, units.length, units.same_document)
+    docs = documents(spark, corpus()).select("doc_id", F.coalesce("text", F.lit("")).alias("body"))
+    got = {r.doc_id: r for r in repeated_ranges(docs, units).collect()}
+    for i, own in enumerate(sequences):
+        if i in got and got[i].whole:
+            assert own in sequences[:i]
+        else:
+            assert {x for a, b in merged(got[i].ranges if i in got else None) for x in range(a, b)} == want[i], i
+
+
+def test_one_anchor_never_gathers_without_bound():
+    names = ["key", "part", "doc_id", "start", "passage"]
+    batch = pa.RecordBatch.from_pydict(dict(zip(names, ([7] * 500, [0] * 500, list(range(500)), [0] * 500, [b"x" * 100] * 500))))
+    gathered = list(_by_anchor(iter([batch]), 1000))
+    assert sum(len(g[0]) for g in gathered) == 500 and max(len(g[0]) for g in gathered) <= 21
+    assert all(g[3].all() for g in gathered)
+
+
 def test_empty_tables(spark):
     assert remove_repeated_bytes(documents(spark, [])).count() == 0
     assert remove_repeated_words(documents(spark, [])).count() == 0
