@@ -24,11 +24,14 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Least entropy in bits a character, by character class: the class's pattern and the bound for a window of 20.
 CLASSES = (("^[0-9]+$", 99.0), ("^[0-9a-fA-F-]+$", 3.3), ("^[A-Za-z0-9]+$", 3.7), ("", 3.9))
-#: Strings that look random but are no secrets: placeholders, alphabets, UUIDs, paths.
+#: Strings that look random but are no secrets: placeholders, alphabets, UUIDs.
 ALLOWED = (
-    "(?i)example|placeholder|changeme|dummy|0123456789|abcdefghij"
-    "|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^/?([a-z_-]+/)+[a-z0-9_-]*$"
+    "(?i:example|placeholder|changeme|dummy|0123456789|abcdefghij"
+    "|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$)"
 )
+#: A lower-case path counts only by its segments, and a segment of plain words and numbers not at all.
+PATH = "^/?([a-z_-]+/)+[a-z0-9_-]*$"
+SLUG = "^[a-z]*[0-9]*([_-][a-z]*[0-9]*)*$"
 
 _BLOCK = 512
 
@@ -115,7 +118,13 @@ def _left(old, new, gone, i, change, window):
 
 
 def _random_looking(found: Column) -> Column:
-    """Whether a candidate mixes letters and digits, is not allow-listed and reaches its class's entropy."""
+    """Whether a candidate looks like a key, as a whole or in one segment of a path."""
+    segments = F.filter(F.split(found, "/"), lambda s: (F.length(s) >= WINDOW) & ~s.rlike(SLUG))
+    return F.exists(F.when(found.rlike(PATH), segments).otherwise(F.array_union(F.array(found), segments)), _key_like)
+
+
+def _key_like(found: Column) -> Column:
+    """Whether a string mixes letters and digits, is not allow-listed and reaches its class's entropy."""
     least = F.lit(CLASSES[-1][1])
     for pattern, bound in reversed(CLASSES[:-1]):
         least = F.when(found.rlike(pattern), F.lit(bound)).otherwise(least)
