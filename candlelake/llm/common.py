@@ -6,6 +6,11 @@ input, so extra columns of any name neither clash nor travel through a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +38,15 @@ def text_or_empty(text_col: str) -> Column:
     return F.coalesce(F.col(text_col).cast("string"), F.lit(""))
 
 
+def parts_by_bytes(batch: pa.RecordBatch, text: int, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose texts (column ``text``) have about ``size`` bytes together, one row at least."""
+    lengths = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(lengths, dtype=np.int64) // size
+    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist()] if len(batch) else []
+    for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
+        yield batch.slice(start, end - start)
+
+
 def positions_by_range(df: DataFrame, group: str, order: str, purpose: str) -> tuple[DataFrame, DataFrame]:
     """Number the rows of each group in order without gathering a group in one task.
 
