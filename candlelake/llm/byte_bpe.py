@@ -14,14 +14,16 @@ import base64
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm.common import read_documents, text_or_empty
+from candlelake.llm.common import parts_by_bytes, read_documents, text_or_empty
 
 #: Splits text into pre-tokens, as the vocabulary's publisher states it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -159,27 +161,51 @@ class Merger:
 
 
 class PieceEncoder:
-    """Encodes texts pre-token by pre-token; ids of pre-tokens seen before are kept, up to a limit."""
+    """Encodes texts pre-token by pre-token; ids of pre-tokens seen before are kept, up to a limit.
 
-    LIMIT = 200_000
+    Pre-tokens are looked up some hundred thousand at a time, also within a very long
+    text, so memory doesn't grow with the texts.
+    """
+
+    LIMIT = 200_000  # pre-tokens kept
+    AT_ONCE = 400_000  # pre-tokens looked up together
+    LONG = 1 << 20  # characters of a text that is split bit by bit
 
     def __init__(self, pattern: str, encode_new: Callable[[list[str]], list[bytes]]):
-        self.split = regex.compile(pattern).findall
+        self.pattern = regex.compile(pattern)
         self.encode_new = encode_new
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _split(self, text: str) -> Iterator[list[str]]:
+        if len(text) <= self.LONG:
+            yield self.pattern.findall(text)
+            return
+        matches = self.pattern.finditer(text)
+        while pieces := [match[0] for match in islice(matches, self.AT_ONCE)]:
+            yield pieces
+
+    def _look_up(self, held: list[tuple[int, list[str]]], found: list[list[bytes]]) -> None:
+        """Add the ids of each list of pre-tokens to those of its text."""
         if len(self.known) > self.LIMIT:
             self.known = {}
-        pieces: set[str] = set()
-        for text in texts:
-            pieces.update(self.split(text))
-        new = list(pieces - self.known.keys())
-        del pieces
-        for i in range(0, len(new), self.LIMIT):
-            part = new[i : i + self.LIMIT]
-            self.known.update(zip(part, self.encode_new(part), strict=True))
-        return [b"".join(map(self.known.__getitem__, self.split(text))) for text in texts]
+        new = list(set().union(*(pieces for _, pieces in held)) - self.known.keys())
+        self.known.update(zip(new, self.encode_new(new), strict=True))
+        for text, pieces in held:
+            found[text].append(b"".join(map(self.known.__getitem__, pieces)))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        found: list[list[bytes]] = [[] for _ in texts]
+        held: list[tuple[int, list[str]]] = []
+        size = 0
+        for i, text in enumerate(texts):
+            for pieces in self._split(text):
+                held.append((i, pieces))
+                size += len(pieces)
+                if size > self.AT_ONCE:
+                    self._look_up(held, found)
+                    held, size = [], 0
+        self._look_up(held, found)
+        return [b"".join(parts) for parts in found]
 
 
 @lru_cache(maxsize=2)
@@ -205,26 +231,22 @@ def encode_column(ranks_path: str, pattern: str = SPLIT_PATTERN):
     return encode
 
 
-def decode_column(ranks_path: str):
-    """A column function from packed token ids to the bytes they stand for; NULL counts as empty."""
-
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        look_up = _tokens(ranks_path).__getitem__
-        for packed in batches:
-            yield pd.Series([b"".join(map(look_up, np.frombuffer(p or b"", "<u4").tolist())) for p in packed], dtype=object)
-
-    return decode
-
-
 def encode_and_decode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, token_ids, decoded``: packed ids of each whole text and the bytes read back from them.
 
     A NULL text counts as empty and has no ids. Rows are independent, so repeated
     ids and texts each give their own row.
     """
-    encoded = docs.select(F.col(id_col).alias("doc_id"), encode_column(ranks_path)(text_or_empty(text_col)).alias("token_ids"))
-    return encoded.withColumn("decoded", decode_column(ranks_path)("token_ids"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("body"))
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, token = _encoder(ranks_path, SPLIT_PATTERN), _tokens(ranks_path).__getitem__
+        for part in (part for batch in batches for part in parts_by_bytes(batch, 1)):
+            packed = encoder.encode(part[1].to_pylist())
+            decoded = [b"".join(map(token, np.frombuffer(ids, "<u4").tolist())) for ids in packed]
+            yield pa.RecordBatch.from_arrays([part[0], *(pa.array(x, pa.binary()) for x in (packed, decoded))], names=["doc_id", "token_ids", "decoded"])
+
+    return rows.mapInArrow(code, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, token_ids binary, decoded binary")
 
 
 def default_ranks_path() -> str:

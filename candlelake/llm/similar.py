@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -121,22 +121,28 @@ def similar_groups(
     case. Fewer words than ``length`` form one shingle; a text without words (or NULL) has
     none and stands alone. Equal sets count as one until the end. A pair within one key is
     compared only while its members aren't connected, so a large group of near copies
-    costs about its size. A NULL id takes the component of its equal set, if any.
+    costs about its size. A NULL id takes the component of its equal set, if any. Different
+    texts with one id count as one document, which links as soon as one of them does.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("body"))
     every = stored(sketch_documents(texts, length, percent), "sketches")
     same = ["n", "low", "high"]
-    classes = every.where("n > 0 and doc_id is not null").groupBy(*same).agg(
-        F.min("doc_id").alias("id"), F.any_value("keys").alias("keys"), F.any_value("sketch").alias("sketch")
-    )
+    classes = every.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id"))
     classes = stored(classes, "classes")
-
-    # documents by key, for keys that several share; the smallest id is compared with all others first
-    offers = classes.select("id", F.explode("keys").alias("key"))
-    shared = offers.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last").select("key", "pivot")
-    members = stored(offers.join(shared, "key"), "members")
-    details = classes.select("id", "n", "sketch")
+    first = every.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+
+    # documents by key, for keys that several share
+    by_key = Window.partitionBy("key")
+    offers = first.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
+    members = offers.withColumn("pivot", F.min("id").over(by_key)).withColumn("last", F.max("id").over(by_key)).where("pivot < last")
+    members = stored(members.select("key", "id", "pivot").distinct(), "offers")
+    # similar documents share many keys; of those with the same documents, one does
+    marks = [F.bit_xor(F.xxhash64("id", F.lit(seed))).alias(f"mark{seed}") for seed in (1, 2)]
+    groups = members.groupBy("key", "pivot").agg(F.count(F.lit(1)).alias("size"), *marks)
+    groups = groups.groupBy("pivot", "size", "mark1", "mark2").agg(F.min("key").alias("key"))
+    members = stored(members.join(groups.select("key"), "key", "left_semi"), "members")
     ids = members.select(F.col("id").alias("doc_id")).distinct()
+    details = stored(first.join(ids, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "n", "sketch").distinct(), "details")
     sets = stored(shingle_sets(texts.join(ids, "doc_id", "left_semi"), length), "sets")
 
     def may_link(a: str, b: str) -> Column:

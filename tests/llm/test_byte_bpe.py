@@ -1,3 +1,4 @@
+import hashlib
 import os
 from functools import lru_cache
 
@@ -6,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from candlelake.llm.byte_bpe import SPLIT_PATTERN, Merger, default_ranks_path, encode_and_decode, read_ranks
+from candlelake.llm.byte_bpe import SPLIT_PATTERN, Merger, PieceEncoder, default_ranks_path, encode_and_decode, read_ranks, token_round_trip
 from tests.llm.rows import by_id, documents
 
 tiktoken = pytest.importorskip("tiktoken")
@@ -75,3 +76,20 @@ def test_whole_table_matches_tiktoken(spark, plain, sf_small):
     for row in docs.collect():
         ids = plain.encode_ordinary(row.text)
         assert bytes(got[row.doc_id].token_ids) == b"".join(t.to_bytes(4, "little") for t in ids)
+
+
+def test_long_texts_are_split_bit_by_bit(plain):
+    encoder = PieceEncoder(SPLIT_PATTERN, lambda pieces: _merger().encode([p.encode() for p in pieces]))
+    encoder.LONG, encoder.AT_ONCE, encoder.LIMIT = 50, 7, 20
+    texts = ["short one", "it's a  text of\n\n many words, " * 40, "", "another " * 30, "short one"]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [plain.encode_ordinary(t) for t in texts]
+
+
+def test_round_trip_report(spark, plain, sf_small):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect()}
+    digest = lambda raw: hashlib.sha256(raw).hexdigest()
+    for row in token_round_trip(spark, sf_small).collect():
+        text = texts.pop(row.doc_id)
+        ids = np.array(plain.encode_ordinary(text), "<u4")
+        assert tuple(row)[1:] == (len(ids), digest(ids.tobytes()), digest(text.encode()))
+    assert not texts

@@ -66,3 +66,21 @@ def test_word_hashes_follow_words():
     hashes = WordHasher(lower=True).hashes(["Ab cd\nab".encode(), b"", b" CD ", "É é".encode()])
     assert [len(h) for h in hashes] == [3, 0, 1, 2]
     assert hashes[0][0] == hashes[0][2] and hashes[0][1] == hashes[2][0] and len(np.unique(np.concatenate(hashes))) == 4
+
+
+def test_repeated_and_missing_ids(spark):
+    words = [f"w{i}" for i in range(100)]
+    base, near, other = " ".join(words), " ".join([*words, "more"]), " ".join(f"o{i}" for i in range(100))
+    rows = [(1, base), (1, base), (2, near), (3, other), (3, near), (4, other), (None, base), (None, "alone")]
+    got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in got) == [
+        (0, 1, None), (0, 96, 1), (1, 96, 1), (1, 96, 1), (2, 97, 1), (3, 96, 1), (3, 97, 1), (4, 96, 1)
+    ]
+
+
+def test_keys_with_the_same_documents_count_once(spark):
+    """Two disjoint groups of near copies, each sharing dozens of keys, stay two groups."""
+    rng = random.Random(8)
+    bases = [[f"{b}{i}" for i in range(200)] for b in "xy"]
+    texts = [edited(rng, bases[i % 2], 2) for i in range(40)]
+    assert sorted(map(tuple, similar_groups(documents(spark, texts)).collect())) == brute_force(texts, 5, 80)
