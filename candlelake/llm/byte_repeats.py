@@ -150,7 +150,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc
 
     Earlier means in a document with a smaller id, or before in the same one; all is judged
     on the input. ``spans`` are the maximal removed byte ranges, ``kept`` the remaining bytes.
-    A NULL text counts as empty. A text that has a NULL id is neither cut nor compared.
+    A NULL text counts as empty. A text that has a NULL id is neither cut nor compared. A
+    row that occurs several times is cut alike each time, and not for being its own copy.
     """
     units = Bytes(length)
 

@@ -15,9 +15,14 @@ from candlelake.llm.common import read_documents, stored, text_or_empty
 from candlelake.sources.tables import table_path
 
 
+#: Scripts written without spaces, in which each character counts as a word.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
 def words_of(text: Column) -> Column:
     """Lower-case runs of letters and digits; punctuation and layout don't matter."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    spaced = F.when(text.rlike(_UNSPACED), F.regexp_replace(text, f"({_UNSPACED})", " $1 ")).otherwise(text)
+    return F.filter(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def _runs(parts: Column, length: int, join) -> Column:
@@ -35,9 +40,14 @@ def exact_shingles(words: str, length: int) -> Column:
     return F.array_distinct(_runs(F.col(words), length, lambda run: F.concat_ws(" ", *run)))
 
 
-def sketch_items(items: DataFrame, length: int, percent: int) -> DataFrame:
+def _by_length(lengths: list[int], shingles) -> Column:
+    """Each item's shingles of its own ``length``, which is one of ``lengths``."""
+    return F.coalesce(*(F.when(F.col("length") == n, shingles("words", n)) for n in lengths))
+
+
+def sketch_items(items: DataFrame, lengths: list[int], percent: int) -> DataFrame:
     """``item_id, n, key``: the smallest hashes of each item, as many as its size group needs."""
-    sized = items.select("item_id", F.array_sort(F.array_distinct(hashed_shingles("words", length))).alias("hashes"))
+    sized = items.select("item_id", F.array_sort(F.array_distinct(_by_length(lengths, hashed_shingles))).alias("hashes"))
     sized = sized.where("hashes is not null").withColumn("n", F.size("hashes"))
     # groups of sizes from 2^g to 2^(g+1) - 1
     largest = F.pow(F.lit(2.0), F.floor(F.log2(F.col("n").cast("double"))) + 1).cast("int") - 1
@@ -47,27 +57,31 @@ def sketch_items(items: DataFrame, length: int, percent: int) -> DataFrame:
 
 def contained_items(
     docs: DataFrame, items: DataFrame, length: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
-    item_id_col: str = "item_id", item_text_col: str = "text",
+    item_id_col: str = "item_id", item_text_col: str = "text", shortest: int = 3,
 ) -> DataFrame:
     """``doc_id, item_id, n_shingles, n_found``: items of whose shingles a document has ``percent`` or more.
 
-    A text of fewer words than ``length`` is one shingle, so a very short item is only
-    found in a document that has no other words. Items and documents without words (or
-    NULL) never match. Rows that repeat an id count as one document, or item, if their
-    texts are equal.
+    An item of fewer words than ``length`` is one shingle of its own length. If it has even
+    fewer than ``shortest``, it would turn up in clean documents, so it is only found in a
+    document that has no other words. In scripts without spaces each character is a word.
+    Items and documents without words (or NULL) never match. Rows that repeat an id count
+    as one document, or item, if their texts are equal.
     """
     items = items.select(F.col(item_id_col).alias("item_id"), words_of(text_or_empty(item_text_col)).alias("words"))
-    items = stored(items.where(F.size("words") > 0).distinct(), "benchmark")
-    sketches = stored(sketch_items(items, length, percent), "benchmark-sketches")
+    own_length = F.when(F.size("words") < shortest, length).otherwise(F.least(F.size("words"), F.lit(length)))
+    items = stored(items.where(F.size("words") > 0).distinct().withColumn("length", own_length), "benchmark")
+    lengths = sorted(row.length for row in items.select("length").distinct().collect()) or [length]  # at most ``length`` of them
+    sketches = stored(sketch_items(items, lengths, percent), "benchmark-sketches")
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("body"))
 
     # the stored sketches' size decides whether they are broadcast or joined by a shuffle
-    probes = texts.select("doc_id", words_of(F.col("body")).alias("words")).select("doc_id", F.explode(hashed_shingles("words", length)).alias("key"))
+    every = lambda shingles: F.concat(*(F.coalesce(shingles("words", n), F.array()) for n in lengths)) if len(lengths) > 1 else shingles("words", lengths[0])
+    probes = texts.select("doc_id", words_of(F.col("body")).alias("words")).select("doc_id", F.explode(every(hashed_shingles)).alias("key"))
     candidates = stored(probes.join(sketches, "key").select("doc_id", "item_id").distinct(), "benchmark-candidates")
 
-    sets = lambda rows, id_, name: rows.select(id_, exact_shingles("words", length).alias(name))
     bodies = texts.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", words_of(F.col("body")).alias("words"))
-    both = candidates.join(sets(items, "item_id", "wanted"), "item_id").join(sets(bodies, "doc_id", "present"), "doc_id")
+    wanted = items.select("item_id", _by_length(lengths, exact_shingles).alias("wanted"))
+    both = candidates.join(wanted, "item_id").join(bodies.select("doc_id", every(exact_shingles).alias("present")), "doc_id")
     found = both.select(
         "doc_id", "item_id", F.size("wanted").alias("n_shingles"), F.size(F.array_intersect("wanted", "present")).alias("n_found")
     )

@@ -144,13 +144,19 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 6, batch: int = 6
 
 
 def labelled_sample(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 500, chars: int = 1024) -> DataFrame:
-    """At most ``per_language`` excerpts of each language, ``text, lang``, picked by the texts' hash.
+    """At most ``per_language`` excerpts of each language, ``text, lang``, from the texts with the least hashes.
 
-    Rows without text or language don't count. Each task keeps at most that many rows
-    a language before the shuffle.
+    Rows without text or language don't count, and copies of a text count once. How many
+    texts a language has tells below which hash enough of them lie; no other row is
+    shuffled, so a common language doesn't burden one task.
     """
     rows = docs.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang")).where("text rlike '\\\\p{L}' and lang is not null")
-    rows = rows.withColumn("pick", F.xxhash64("text"))
+    rows = rows.withColumn("pick", F.shiftrightunsigned(F.xxhash64("text"), 11))
+    texts = {r.lang: r.texts for r in rows.groupBy("lang").agg(F.approx_count_distinct("pick").alias("texts")).collect()}
+    # twice as many as needed, as the number of texts is an estimate and chance decides on those below the bound
+    most = [(lang, int(min(1.0, (2 * per_language + 50) / max(n, 1)) * 2**53)) for lang, n in texts.items()]
+    bound = F.coalesce(*(F.when(F.col("lang") == lang, F.lit(least)) for lang, least in most)) if most else F.lit(0)
+    rows = rows.where(F.col("pick") <= bound).dropDuplicates(["lang", "pick"])
     start = F.lit(1) + F.pmod("pick", F.greatest(F.length("text") - chars, F.lit(1)))
     excerpts = rows.select("lang", "pick", F.substr("text", start.cast("int"), F.lit(chars)).alias("text"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "text"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlelake.llm.common import stored, text_or_empty
+from candlelake.llm.common import parts_by_bytes, stored, text_or_empty
 from candlelake.llm.words import _BASE, mix
 
 _U = np.uint64
@@ -110,13 +110,14 @@ def repeated_ranges(docs: DataFrame, units: Units) -> DataFrame:
     """``doc_id, whole, ranges`` for documents ``doc_id, body`` that repeat something earlier.
 
     ``whole`` marks a copy of a text with a smaller id; otherwise ``ranges`` holds unit
-    ranges that may touch or overlap. Ids must be unique among different texts.
+    ranges that may touch or overlap. Ids must be unique among different texts; a row that
+    occurs several times is one document.
     """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, len(batch), 500):
-                rows, keys, again = batch.slice(i, 500), [], []
+            for rows in parts_by_bytes(batch, 2):
+                keys, again = [], []
                 for hashes, _, _, repeats in _anchored(units, rows[2].to_pylist()):
                     kinds, counts = np.unique(hashes, return_counts=True)
                     keys.append(kinds.view(np.int64))
@@ -144,8 +145,7 @@ def repeated_ranges(docs: DataFrame, units: Units) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, len(batch), 200):
-                rows = batch.slice(i, 200)
+            for rows in parts_by_bytes(batch, 1, 1 << 20):
                 ids, bodies = rows[0].to_pylist(), rows[1].to_pylist()
                 out: list[list] = [[], [], [], [], []]
                 for doc_id, body, keys, (hashes, first, last, _) in zip(ids, bodies, rows[2], _anchored(units, bodies), strict=True):
@@ -169,7 +169,8 @@ def repeated_ranges(docs: DataFrame, units: Units) -> DataFrame:
             first_seen: dict[bytes, int] = {}
             origin = np.array([first_seen.setdefault(p, i) for i, p in enumerate(passages)])
             place = np.arange(len(passages))
-            full = (origin < place) & ((doc_ids[origin] < doc_ids) | (units.same_document & (doc_ids[origin] == doc_ids)))
+            within = units.same_document & (doc_ids[origin] == doc_ids) & (starts[origin] < starts)  # not the same row again
+            full = (origin < place) & ((doc_ids[origin] < doc_ids) | within)
             left = np.flatnonzero(~full)
             hits = units.earlier([passages[i] for i in left.tolist()], doc_ids[left], starts[left]) if len(left) else []
             ids, begins, ends = [], [], []

@@ -23,7 +23,8 @@ SHAPES = {
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Least entropy in bits a character, by character class: the class's pattern and the bound for a window of 20.
-CLASSES = (("^[0-9]+$", 99.0), ("^[0-9a-fA-F-]+$", 3.3), ("^[A-Za-z0-9]+$", 3.7), ("", 3.9))
+#: About one in a hundred random strings of 20 characters of the class stays below its bound, fewer of longer ones.
+CLASSES = (("^[0-9]+$", 99.0), ("^([0-9a-f-]+|[0-9A-F-]+)$", 2.9), ("^([a-z0-9_-]+|[A-Z0-9_-]+)$", 3.4), ("[a-z].*[A-Z]|[A-Z].*[a-z]", 3.64), ("", 3.9))
 #: Strings that look random but are no secrets: placeholders, alphabets, UUIDs.
 ALLOWED = (
     "(?i:example|placeholder|changeme|dummy|0123456789|abcdefghij"

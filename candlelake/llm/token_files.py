@@ -21,35 +21,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlelake.llm.byte_bpe import SPLIT_PATTERN, PieceEncoder
-from candlelake.llm.common import read_documents, text_or_empty
+from candlelake.llm.common import parts_by_bytes, read_documents, text_or_empty
 from candlelake.session import new_workspace
 
 END = 0  # closes every document
 SHARD_TOKENS = 1 << 20
-_SCHEMA = "range int, number int, n_tokens long, doc_ids array<bigint>, doc_tokens array<bigint>, rules binary, sequence binary"
+_SCHEMA = "range int, number int, n_tokens long, doc_ids array<bigint>, doc_tokens array<bigint>, rules binary, rule_lengths binary, sequence binary"
 
 
 @dataclass
 class Grammar:
-    """``first`` is the first symbol that stands for a pair; symbol ``first + i`` expands to ``rules[i]``."""
+    """``first`` is the first symbol that stands for a pair; symbol ``first + i`` expands to ``rules[i]``, ``lengths[i]`` ids in all."""
 
     first: int
     rules: np.ndarray  # (n, 2)
+    lengths: np.ndarray
     sequence: np.ndarray
 
-    def lengths(self) -> np.ndarray:
-        """How many ids each rule expands to. Rules only use ids and earlier rules."""
-        lengths = np.ones(len(self.rules), np.int64)
-        own = self.rules.astype(np.int64) - self.first
-        for i, (left, right) in enumerate(own.tolist()):
-            lengths[i] = (lengths[left] if left >= 0 else 1) + (lengths[right] if right >= 0 else 1)
-        return lengths
-
     def expand(self, start: int = 0, end: int | None = None) -> np.ndarray:
         """Ids ``start`` to ``end`` of the shard; only symbols that reach into that range are expanded."""
-        lengths = self.lengths()
         rule = self.sequence.astype(np.int64) - self.first
-        own = np.where(rule >= 0, lengths[np.maximum(rule, 0)] if len(lengths) else 1, 1)
+        own = np.where(rule >= 0, self.lengths[np.maximum(rule, 0)] if len(self.lengths) else 1, 1).astype(np.int64)
         stops = np.cumsum(own)
         total = int(stops[-1]) if len(stops) else 0
         end = total if end is None else min(end, total)
@@ -70,11 +62,13 @@ def compress(ids: np.ndarray, least: int = 32, gain: float = 0.03) -> Grammar:
     """Replace pairs seen at least ``least`` times, until a pass shortens the sequence by less than ``gain``.
 
     One pass replaces many pairs. Where two of them overlap, the clearly more frequent one
-    wins. The end mark joins no pair, so documents start at whole symbols.
+    wins. The end mark joins no pair, so documents start at whole symbols. Rarer pairs are
+    left alone: a rule takes 12 bytes, and a symbol that it saves takes less once compressed.
     """
     ids = np.ascontiguousarray(ids, np.uint32)
     first = next_symbol = int(ids.max(initial=0)) + 1
     rules: list[np.ndarray] = []
+    lengths = np.zeros(0, np.uint32)
     while len(ids) > 2 * least:
         codes = (ids[:-1].astype(np.uint64) << np.uint64(32)) | ids[1:]
         codes[(ids[:-1] == END) | (ids[1:] == END)] = 0
@@ -108,9 +102,12 @@ def compress(ids: np.ndarray, least: int = 32, gain: float = 0.03) -> Grammar:
         ids = ids.copy()
         ids[chosen] = next_symbol + new
         rules.append(np.stack([pairs[used] >> np.uint64(32), pairs[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
+        own_rule = rules[-1].astype(np.int64) - first
+        halves = np.where(own_rule >= 0, np.append(lengths, 1)[np.minimum(np.maximum(own_rule, 0), len(lengths))], 1)
+        lengths = np.append(lengths, halves.sum(axis=1).astype(np.uint32))
         next_symbol += len(used)
         ids = np.delete(ids, chosen + 1)
-    return Grammar(first, np.concatenate(rules) if rules else np.zeros((0, 2), np.uint32), ids)
+    return Grammar(first, np.concatenate(rules) if rules else np.zeros((0, 2), np.uint32), lengths, ids)
 
 
 @lru_cache(maxsize=2)
@@ -148,14 +145,13 @@ def write_tokens(
             flat = np.frombuffer(b"".join(tokens), "<u4")
             grammar = compress(flat)
             rules = np.append(np.uint32(grammar.first), grammar.rules.ravel()).astype("<u4").tobytes()
-            row = (part, number, len(flat), ids, [len(t) // 4 for t in tokens], rules, grammar.sequence.astype("<u4").tobytes())
-            kinds = (pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary())
+            row = (part, number, len(flat), ids, [len(t) // 4 for t in tokens], rules, grammar.lengths.astype("<u4").tobytes(), grammar.sequence.astype("<u4").tobytes())
+            kinds = (pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary())
             names = [x.split()[0] for x in _SCHEMA.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names=names)
 
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                rows = batch.slice(start, 1000)
+            for rows in parts_by_bytes(batch, 1):
                 for doc_id, packed in zip(rows[0].to_pylist(), encode(rows[1].to_pylist()), strict=True):
                     if ids and size + len(packed) // 4 >= shard_tokens:
                         yield shard()
@@ -170,9 +166,9 @@ def write_tokens(
     rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(shards, _SCHEMA).write.parquet(path)
 
 
-def read_grammar(rules: bytes, sequence: bytes) -> Grammar:
+def read_grammar(rules: bytes, lengths: bytes, sequence: bytes) -> Grammar:
     first, *_ = head = np.frombuffer(rules, "<u4")
-    return Grammar(int(first), head[1:].reshape(-1, 2), np.frombuffer(sequence, "<u4"))
+    return Grammar(int(first), head[1:].reshape(-1, 2), np.frombuffer(lengths, "<u4"), np.frombuffer(sequence, "<u4"))
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -188,7 +184,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in (r for i in range(len(batch)) for r in batch.slice(i, 1).to_pylist()):
-                ids = read_grammar(row["rules"], row["sequence"]).expand()
+                ids = read_grammar(row["rules"], row["rule_lengths"], row["sequence"]).expand()
                 stops = np.cumsum(row["doc_tokens"])
                 begins = stops - row["doc_tokens"]
                 packed = [ids[a:b].tobytes() for a, b in zip(begins.tolist(), stops.tolist(), strict=True)]
@@ -197,7 +193,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     names=["doc_id", "start", "token_ids"],
                 )
 
-    placed = shards.join(starts, ["range", "number"]).select("start", "doc_ids", "doc_tokens", "rules", "sequence")
+    placed = shards.join(starts, ["range", "number"]).select("start", "doc_ids", "doc_tokens", "rules", "rule_lengths", "sequence")
     return placed.mapInArrow(documents, "doc_id long, start long, token_ids binary")
 
 

@@ -1,7 +1,8 @@
 """Removal of long word passages that occur in earlier documents.
 
-Reference blocks inside each window serve as an index, every rolling window probes it by
-its own block, and windows that agree around a block grow into maximal repeats.
+Of the blocks of half a window's length inside each window, the one with the least hash
+stands for it. Equal windows have equal blocks, so only texts that share such a block are
+compared around it, and neighbouring windows that repeat join into maximal passages.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ class Words(Units):
         return np.array([p.count(b" ") + 2 for p in passages], np.int64) - self.length
 
     def earlier(self, passages: list[bytes], docs: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-        # two independent hashes of every window make a chance match out of the question
+        # two hashes with different multipliers of every run of 64-bit word hashes
         words = WordHasher().hashes(passages)
         found = [runs(w, self.length) for w in words]
         pairs = np.concatenate(found), np.concatenate([runs(mix(w), self.length) for w in words])
@@ -57,7 +58,7 @@ def remove_repeated_words(docs: DataFrame, length: int = 50, id_col: str = "doc_
     Words are what ASCII white space separates. Passages have ``length`` words or more and
     are judged on the input. ``spans`` are the maximal removed word ranges, ``kept`` the
     other words, joined by one space. A NULL text has no words. A text that has a NULL id
-    is neither cut nor compared.
+    is neither cut nor compared. A row that occurs several times is cut alike each time.
     """
     units = Words(length)
 

@@ -106,6 +106,17 @@ def test_one_anchor_never_gathers_without_bound():
     assert all(g[3].all() for g in gathered)
 
 
+def test_a_row_that_occurs_twice_is_no_copy_of_itself(spark):
+    rng = random.Random(4)
+    text = "".join(rng.choice("abcdef ") for _ in range(314))
+    words = " ".join(f"w{i}" for i in range(70))
+    rows = [(1, text), (1, text), (2, "before " + text[50:250] + " after"), (3, words), (3, words), (4, "x " + words)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = lambda found: sorted((r.doc_id, [tuple(s) for s in r.spans]) for r in found.collect())
+    assert cut(remove_repeated_bytes(df))[:3] == [(1, []), (1, []), (2, [(7, 207)])]
+    assert cut(remove_repeated_words(df))[3:] == [(3, []), (3, []), (4, [(1, 71)])]
+
+
 def test_empty_tables(spark):
     assert remove_repeated_bytes(documents(spark, [])).count() == 0
     assert remove_repeated_words(documents(spark, [])).count() == 0

@@ -23,6 +23,16 @@ def test_round_trip_and_random_access(ids, times):
         assert (grammar.expand(max(start, 0), end) == ids[max(start, 0) : end]).all()
 
 
+def test_lengths_are_those_of_the_expanded_rules():
+    grammar = compress(np.tile(np.arange(1, 50, dtype=np.uint32), 400))
+    assert len(grammar.rules) == len(grammar.lengths) > 0
+    for i, length in enumerate(grammar.lengths.tolist()):
+        symbols = [grammar.first + i]
+        while any(x >= grammar.first for x in symbols):
+            symbols = [y for x in symbols for y in (grammar.rules[x - grammar.first].tolist() if x >= grammar.first else [x])]
+        assert len(symbols) == length
+
+
 def test_repeated_text_shrinks():
     ids = np.tile(np.arange(1, 200, dtype=np.uint32), 500)
     assert len(compress(ids).sequence) < len(ids) / 50
