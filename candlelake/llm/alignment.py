@@ -9,6 +9,7 @@ the smallest groups of tokens that both tokenizers spell alike.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -56,7 +57,7 @@ class Aligner:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         tokenizer = Tokenizer.from_file(byte_level_path)
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        ids = lambda pieces: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        ids = lambda pieces: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         self.encode_a = PieceEncoder(SPLIT_PATTERN, ids).encode
         special = {i for i, token in tokenizer.get_added_tokens_decoder().items() if token.special}
         entries = sorted((i, token) for token, i in tokenizer.get_vocab().items())
@@ -69,14 +70,17 @@ class Aligner:
         self.names = [f"{i}{mark}" for n, marks in ((len(entries), ",|"), (len(self.b_bytes), ",;")) for i in range(n) for mark in marks]
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray] | None]:
-        """Ids by both tokenizers; None where a text is empty or a tokenizer doesn't give back its bytes."""
+        """Ids by both tokenizers; None where a text is empty or a tokenizer doesn't give back its bytes.
+
+        A byte-level tokenizer may drop bytes but has no way to alter them, so A's are counted.
+        """
         found: list[tuple[np.ndarray, np.ndarray] | None] = []
         spaced = [" " + t for t in texts]
         for text, packed, b in zip(spaced, self.encode_a(spaced), self.model.encode(texts, num_threads=1), strict=True):
             a = np.frombuffer(packed, "<u4")
-            spelled = (b"".join(map(of.__getitem__, ids)) for of, ids in ((self.a_bytes, a.tolist()), (self.b_bytes, b)))
             raw = text.encode()
-            found.append((a, np.array(b, np.uint32)) if len(raw) > 1 and all(s == raw for s in spelled) else None)
+            same = len(raw) > 1 and self.a_sizes[a].sum() == len(raw) and b"".join(map(self.b_bytes.__getitem__, b)) == raw
+            found.append((a, np.array(b, np.uint32)) if same else None)
         return found
 
     def align(self, texts: list[str]) -> dict[str, list]:
@@ -127,7 +131,7 @@ def aligned_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, id_co
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_level_path, piece_path)
         for batch in batches:
-            for part in parts_by_bytes(batch, 1):
+            for part in parts_by_bytes(batch, 1, 1 << 20):
                 found = aligner.align(part[1].to_pylist())
                 kinds = (*[pa.int64()] * 4, pa.string(), pa.binary())
                 columns = [part[0], *(pa.array(x, kind) for x, kind in zip(found.values(), kinds, strict=True))]
@@ -145,8 +149,8 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, links = np.unique(_pairs(batch["linked"]), return_counts=True)
+        for part in (part for batch in batches for part in parts_by_bytes(batch, 0)):
+            pairs, links = np.unique(_pairs(part["linked"]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(links)], names=["pair", "links"])
 
     return aligned.select("linked").mapInArrow(count, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
@@ -171,13 +175,13 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     kept = [c for c in aligned.columns if c != "linked"]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.array([len(x) // 8 for x in batch["linked"].to_pylist()], np.int64)
-            at = np.searchsorted(pairs, _pairs(batch["linked"]))
+        for part in (part for batch in batches for part in parts_by_bytes(batch, batch.schema.get_field_index("linked"))):
+            sizes = np.array([len(x) // 8 for x in part["linked"].to_pylist()], np.int64)
+            at = np.searchsorted(pairs, _pairs(part["linked"]))
             stops = np.cumsum(sizes)
             sums = (np.append(0, np.cumsum(x[at])) for x in (best, links))
             rated = [sizes, *(total[stops] - total[stops - sizes] for total in sums)]
-            columns = [*(batch[c] for c in kept), *(pa.array(x, pa.int64()) for x in rated)]
+            columns = [*(part[c] for c in kept), *(pa.array(x, pa.int64()) for x in rated)]
             yield pa.RecordBatch.from_arrays(columns, names=[*kept, "n_links", "n_best", "count_sum"])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in aligned.schema if f.name != "linked")
@@ -189,8 +193,8 @@ def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = os.environ["TOKENIZER_DIR"]
     aligned = aligned_tokens(read_documents(spark, source_dir), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    n_groups = F.when(F.col("groups") == "", 0).otherwise(F.length(F.translate("groups", "0123456789,|", "")) + 1)
-    aligned = aligned.select("doc_id", "n_a", "n_b", n_groups.cast("long").alias("n_groups"), "n_overlaps", "n_shared", digest.alias("groups_sha256"), "linked")
+    n_groups = (F.octet_length("linked") / 8).cast("long")  # each group ends in one link
+    aligned = aligned.select("doc_id", "n_a", "n_b", n_groups.alias("n_groups"), "n_overlaps", "n_shared", digest.alias("groups_sha256"), "linked")
     aligned = stored(aligned, "aligned-tokens")
     rated = rate_links(aligned, link_counts(aligned))
     return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps", "n_shared")
