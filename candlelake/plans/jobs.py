@@ -9,6 +9,7 @@ lineage is cut at the write.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +21,15 @@ from candlelake.operators import audit, candle_models, candles, incremental, mon
 from candlelake.operators.history import apply_snapshot, empty_history, replay_revisions
 from candlelake.operators.incremental import read_fact_table
 from candlelake.operators.quality import check_exclusive_ranges
-from candlelake.operators.report import pipeline_suite, run_suite
 from candlelake.operators.reshape import histogram, symmetric_diff_counts, top_values, unpivot
-from candlelake.operators.staging import SERIES_KEY, STAGED_COLUMNS, deduplicate, stage
+from candlelake.operators.staging import SERIES_KEY, deduplicate, normalize, stage
+from candlelake.plans.builds import latest_in_files, publish_and_test
 from candlelake.plans.pipeline import CandlePipeline
 from candlelake.session import new_workspace
 from candlelake.sources import landing, sinks
 from candlelake.sources import payloads as pl
 from candlelake.sources.seeds import load_pair_map
-from candlelake.sources.tables import path_exists, read_raw, read_table, register_folder
+from candlelake.sources.tables import folder_tables, path_exists, read_raw, read_table
 from candlelake.sources.venues import PAIR_MAP_COLUMNS, VENUES
 from candlelake.streaming.sources import stream_path
 from candlelake.streaming.candles import default_raw_sources, run_until_caught_up, start_candle_stream
@@ -305,8 +306,8 @@ def union_relations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def union_by_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every table named like '%_ohlc' among the folder's tables, unioned and labelled."""
-    names = register_folder(spark, source_dir, suffix="_ohlc")
-    return reshape.union_by_pattern(spark, "%_ohlc", among=names)
+    names = reshape.like_names(folder_tables(spark, source_dir), "%_ohlc")
+    return reshape.union_relations([(n, read_table(spark, source_dir, n)) for n in names], source_column_name="source_table")
 
 
 def latest_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -645,34 +646,32 @@ def stream_payload_landing(spark: SparkSession, source_dir: str) -> DataFrame:
 BUILD_TIME = "2026-06-01 00:00:00"
 
 
+def _built_map(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """The symbol map loaded from its file and published as a table of this build."""
+    sinks.overwrite_table(load_pair_map(spark, f"{source_dir.rstrip('/')}/venue_pair_map.parquet"), f"{root}/venue_pair_map")
+    return sinks.publish_view(spark.read.parquet(f"{root}/venue_pair_map"), "venue_pair_map")
+
+
 def build_and_test(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full build: map, staging and intermediate views, fact, mart, map snapshot, then every declared test.
+    """Full build: map, staging and intermediate views, fact, mart, map snapshot, and every declared test.
 
-    Staging is computed once and written under the run's folder; the
-    per-venue staging views, the union and the fact are all derived from that
-    copy, so the declared tests on every layer do not redo the staging shuffle.
     Returns the test report (table_name, check_name, failures, status).
     """
-
     root = new_workspace(spark, "build")
-    seed = load_pair_map(spark, f"{source_dir.rstrip('/')}/venue_pair_map.parquet")
-    sinks.overwrite_table(seed, f"{root}/venue_pair_map")
-    pair_map = sinks.publish_view(spark.read.parquet(f"{root}/venue_pair_map"), "venue_pair_map")
-
-    p = CandlePipeline(read_raw(spark, source_dir), pair_map)
-    sinks.overwrite_table(p.staged_all(), f"{root}/staged")
-    staged = spark.read.parquet(f"{root}/staged").select(*STAGED_COLUMNS)
-    layers = {
-        f"stg_{v}__ohlc": sinks.publish_view(staged.where(F.col("venue") == v), f"stg_{v}__ohlc") for v in VENUES
-    }
-    unioned = sinks.publish_view(candles.attach_pair(staged, pair_map), "int_ohlc__unioned")
-    layers["int_ohlc__unioned"] = unioned
-
-    sinks.full_refresh_fact(candles.key_candles(unioned), f"{root}/fct_ohlc_candles")
-    fact = sinks.read_fact(spark, f"{root}/fct_ohlc_candles")
-    sinks.overwrite_table(candles.venue_dislocation(candles.settled_candles(fact)), f"{root}/fct_venue_dislocation")
-    mart = spark.read.parquet(f"{root}/fct_venue_dislocation")
+    pair_map = _built_map(spark, source_dir, root)
     snapshot = apply_snapshot(empty_history(spark), pair_map, ntz_literal(BUILD_TIME))
     sinks.overwrite_table(snapshot, f"{root}/snap_asset_pair")
-    layers.update({"fct_ohlc_candles": fact, "fct_venue_dislocation": mart, "venue_pair_map": pair_map})
-    return run_suite(layers, pipeline_suite())
+    return publish_and_test(spark, CandlePipeline(read_raw(spark, source_dir), pair_map).staged_all(), pair_map, root)
+
+
+def payloads_to_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole run from a backlog of payload files: land each, stage, map, build and test; returns the candle fact.
+
+    Every file counts as landed when it was fetched. Beside the fact, the run stores the raw
+    tables, the rejected files with reasons, the dislocation mart and the test report.
+    """
+    root = new_workspace(spark, "payload-run")
+    raw = landing.land_each_file(spark, _payloads(spark, source_dir), f"{root}/raw")
+    copies = reduce(DataFrame.unionByName, [normalize(rows, venue, keep=[landing.FILE_ROW]) for venue, rows in raw.items()])
+    publish_and_test(spark, latest_in_files(copies, landing.FILE_ROW), _built_map(spark, source_dir, root), root)
+    return sinks.read_fact(spark, f"{root}/fct_ohlc_candles")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlelake.operators.candles import FACT_COLUMNS, with_candle_date
@@ -42,9 +44,9 @@ def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
-def full_refresh_fact(fact: DataFrame, path: str) -> None:
-    """Rebuild the whole fact table: every old partition is removed."""
-    out = with_candle_date(fact).hint("rebalance", FACT_PARTITION)
+def full_refresh_fact(fact: DataFrame, path: str, watch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Rebuild the whole fact table: every old partition is removed. ``watch`` may observe the rows written."""
+    out = watch(with_candle_date(fact).hint("rebalance", FACT_PARTITION))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")

@@ -64,10 +64,3 @@ def folder_tables(spark: SparkSession, source_dir: str) -> list[str]:
     found = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(where)
     names = (status.getPath().getName() for status in found)
     return sorted(name.removesuffix(".parquet") for name in names if name.endswith(".parquet"))
-
-
-def register_folder(spark: SparkSession, source_dir: str, suffix: str = "") -> list[str]:
-    """Publish the folder's tables whose names end in ``suffix`` as temporary views; returns the names."""
-    names = [name for name in folder_tables(spark, source_dir) if name.endswith(suffix)]
-    register_views(spark, source_dir, names)
-    return names
