@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from candlelake.functions.time import ntz_literal
+from candlelake.operators.ranges import with_neighbour
 
 
 def _cols(columns) -> list[str]:
@@ -258,13 +259,15 @@ def check_sequential(df: DataFrame, column: str, interval: int = 1, datepart: st
     """Rows whose value is not the previous value plus ``interval`` (in ``datepart`` units for times).
 
     Ordered by ``column`` within each group; the first row passes and a
-    repeated value fails. Adds ``previous_value``. Give ``group_by`` on large
-    tables: an ungrouped window runs in one task.
+    repeated value fails. Adds ``previous_value``. Without groups, ranges of the
+    column are checked side by side.
     """
-    keys = _cols(group_by) if group_by else []
-    w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(F.col(column))
-    prev = F.lag(F.col(column)).over(w)
-    with_prev = df.withColumn("previous_value", prev)
+    if group_by:
+        w = Window.partitionBy(*_cols(group_by)).orderBy(F.col(column))
+        with_prev = df.withColumn("previous_value", F.lag(F.col(column)).over(w))
+    else:
+        with_prev = with_neighbour(df, [F.col(column)], F.col(column), "previous_value")
+        with_prev = with_prev.withColumn("previous_value", F.col("previous_value.value"))
     if datepart:
         expected = F.timestamp_add(datepart.upper(), F.lit(int(interval)), F.col("previous_value"))
     else:
@@ -279,18 +282,20 @@ def check_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_by=N
     Ordered by (lower, upper), a row must satisfy lower < upper (<= when zero
     length is allowed) and, unless it is last, upper compared with the next
     lower by gaps: 'allowed' (<=), 'not_allowed' (=) or 'required' (<).
-    NULL bounds fail. Adds ``lower_bound``, ``upper_bound`` and the check flags.
+    NULL bounds fail. Adds ``lower_bound`` and ``upper_bound``. Without partitions,
+    ranges of the order are checked side by side.
     """
     if gaps not in ("allowed", "not_allowed", "required"):
         raise ValueError("gaps must be 'allowed', 'not_allowed' or 'required'")
-    keys = _cols(partition_by) if partition_by else []
-    w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(F.col(lower), F.col(upper))
-    win = (
-        df.withColumn("lower_bound", F.col(lower))
-        .withColumn("upper_bound", F.col(upper))
-        .withColumn("_next_lower", F.lead(F.col(lower)).over(w))
-        .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
-    )
+    order = [F.col(lower), F.col(upper)]
+    if partition_by:
+        following = F.lead(F.struct(F.col(lower).alias("value"))).over(Window.partitionBy(*_cols(partition_by)).orderBy(*order))
+        win = df.withColumn("_next", following)
+    else:
+        win = with_neighbour(df, order, F.col(lower), "_next", following=True)
+    win = win.withColumns({
+        "lower_bound": F.col(lower), "upper_bound": F.col(upper), "_next_lower": F.col("_next.value"), "_is_last": F.col("_next").isNull(),
+    }).drop("_next")
     lb, ub, nxt = F.col("lower_bound"), F.col("upper_bound"), F.col("_next_lower")
     ordered_ok = (lb <= ub) if zero_length_range_allowed else (lb < ub)
     next_ok = {"allowed": ub <= nxt, "not_allowed": ub == nxt, "required": ub < nxt}[gaps]

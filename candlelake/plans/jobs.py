@@ -18,10 +18,11 @@ from candlelake.functions.numeric import exact_decimal, safe_add, safe_divide
 from candlelake.functions.time import ntz_literal
 from candlelake.functions.web import url_host, url_parameter, url_path
 from candlelake.operators import audit, candle_models, candles, incremental, monitoring, quality, report, reshape
+from candlelake.operators.difference import diff_counts
 from candlelake.operators.history import apply_snapshot, empty_history, replay_revisions
 from candlelake.operators.incremental import read_fact_table
 from candlelake.operators.quality import check_exclusive_ranges
-from candlelake.operators.reshape import histogram, symmetric_diff_counts, top_values, unpivot
+from candlelake.operators.reshape import histogram, top_values, unpivot
 from candlelake.operators.staging import SERIES_KEY, deduplicate, normalize, stage
 from candlelake.plans.builds import latest_in_files, publish_and_test
 from candlelake.plans.pipeline import CandlePipeline
@@ -555,7 +556,7 @@ def fact_table_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct rows only in the incremental build and only in the full refresh."""
     left = incremental_run(spark, source_dir)
     right = candle_fact(spark, source_dir)
-    return symmetric_diff_counts(left, right)
+    return diff_counts(left, right, key=["ohlc_key"])
 
 
 def lookback_skipped_series(spark: SparkSession, source_dir: str) -> DataFrame:
