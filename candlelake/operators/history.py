@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from candlelake.functions.keys import surrogate_key
 from candlelake.functions.time import ntz_literal
+from candlelake.operators.joins import join_small
 
 KEY_COLUMNS = ["venue", "venue_symbol"]
 TRACKED_COLUMNS = ["asset_pair", "base_asset", "quote_asset"]
@@ -100,3 +101,18 @@ def replay_revisions(spark, edits: DataFrame, root: str) -> str:
         path = f"{root}/empty"
         history.write.mode("overwrite").parquet(path)
     return path
+
+
+def attach_pair_as_of(candles: DataFrame, history: DataFrame) -> DataFrame:
+    """Candles with the pair that their symbol was mapped to when they started; unlisted symbols drop out.
+
+    A candle older than its symbol's first version takes the first, one without a start
+    the last. A symbol's versions travel as one sorted array (the map is edited by hand, so
+    they are few): candles are joined once, by symbol, and none is multiplied.
+    """
+    version = F.struct("valid_from", *TRACKED_COLUMNS)
+    versions = history.groupBy(*KEY_COLUMNS).agg(F.array_sort(F.collect_list(version)).alias("_versions"))
+    begun = F.filter("_versions", lambda v: F.coalesce(v["valid_from"] <= F.col("candle_start"), F.lit(True)))
+    joined = join_small(candles, versions, KEY_COLUMNS)
+    joined = joined.withColumn("_version", F.coalesce(F.try_element_at(begun, F.lit(-1)), F.get("_versions", F.lit(0))))
+    return joined.withColumns({c: F.col(f"_version.{c}") for c in TRACKED_COLUMNS}).drop("_versions", "_version")

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from candlelake.functions.numeric import exact_decimal, safe_add, safe_divide
 from candlelake.functions.time import ntz_literal
 from candlelake.functions.web import url_host, url_parameter, url_path
-from candlelake.operators import audit, candle_models, candles, incremental, monitoring, quality, report, reshape
+from candlelake.operators import audit, candle_models, candles, incremental, monitoring, quality, report, reshape, summaries
 from candlelake.operators.difference import diff_counts
-from candlelake.operators.history import apply_snapshot, empty_history, replay_revisions
+from candlelake.operators.history import apply_snapshot, attach_pair_as_of, empty_history, history_from_revisions, replay_revisions
 from candlelake.operators.incremental import read_fact_table
 from candlelake.operators.quality import check_exclusive_ranges
 from candlelake.operators.reshape import histogram, top_values, unpivot
@@ -34,6 +34,7 @@ from candlelake.sources.tables import folder_tables, path_exists, read_raw, read
 from candlelake.sources.venues import PAIR_MAP_COLUMNS, VENUES
 from candlelake.streaming.sources import stream_path
 from candlelake.streaming.candles import default_raw_sources, run_until_caught_up, start_candle_stream
+from candlelake.streaming.landings import HourlyLandings
 from candlelake.streaming.payloads import read_report, start_payload_stream
 
 
@@ -82,6 +83,13 @@ def candle_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return sinks.read_fact(spark, path)
 
 
+def candles_as_mapped(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The candle fact with each candle mapped as the symbol map stood when it started, whatever was remapped since."""
+    history = history_from_revisions(read_table(spark, source_dir, "pair_map_edits"))
+    staged = _pipeline(spark, source_dir).staged_all()
+    return candles.key_candles(attach_pair_as_of(staged, history))
+
+
 def settled_candles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The full-refresh fact minus each series' newest (still forming) candle."""
     return _pipeline(spark, source_dir).settled()
@@ -209,6 +217,14 @@ def spread_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     return histogram(mart, "spread_bps", 0, 100, 20, group_by=["granularity"])
 
 
+def top_symbol_closes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly binance closes per candle start, one column for each of the 10 most landed symbols."""
+    symbols = [row.venue_symbol for row in top_symbols(spark, source_dir).collect() if row.venue_symbol is not None]
+    hourly = _raw_venue(spark, source_dir, "binance_us").where((F.col("_granularity") == "1h") & F.col("_venue_symbol").isin(symbols))
+    columns = {symbol: symbol for symbol in symbols}
+    return reshape.pivot(stage(hourly, "binance_us"), "candle_start", "venue_symbol", columns, "max", then_value=F.col("close"), else_value=None)
+
+
 # ---------------------------------------------------------------- landing monitors
 
 def _raw(spark: SparkSession, source_dir: str):
@@ -240,6 +256,13 @@ def unmapped_symbols(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.unmapped_symbols(_raw(spark, source_dir), read_table(spark, source_dir, "venue_pair_map"))
 
 
+def landing_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much the pulls of the last seven days overlap and how old their candles are, from stored daily summaries."""
+    path = new_workspace(spark, "landing-summaries")
+    sinks.overwrite_table(summaries.daily_summaries(_raw(spark, source_dir)), path)
+    return summaries.trailing_overlap(spark.read.parquet(path))
+
+
 def distinct_candle_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rows and estimated distinct candles per venue."""
     return monitoring.distinct_candle_estimate(_raw(spark, source_dir))
@@ -642,6 +665,14 @@ def stream_payload_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_report(spark, f"{root}/report")
 
 
+def stream_hourly_landings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per venue and hour of candles: the rows and candles landed before the lookback had passed."""
+    stream = HourlyLandings(spark, default_raw_sources(source_dir), new_workspace(spark, "hourly-landings"))
+    stream.run()
+    stream.finish()  # resumes from the checkpoint
+    return stream.hours()
+
+
 # ---------------------------------------------------------------- full build
 
 BUILD_TIME = "2026-06-01 00:00:00"
