@@ -36,13 +36,14 @@ def hourly_totals(in_time: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> D
 
     A row names the moment when its hour closes, which lies at most one hour and the
     lookback after its landing. The watermark stays behind by as much and so never passes
-    a row that lands in time.
+    a row that lands in time. A row without a venue only moves the watermark: it is always
+    the latest, so its own hour never closes.
     """
     moment = in_time.withWatermark("closes_at", f"{1 + lookback_hours} hours")
     candle = ["venue", "hour", "closes_at", "_venue_symbol", "_granularity", "candle_start"]
     copies = moment.groupBy(*candle).agg(F.count(F.lit(1)).alias("copies"))
     hours = copies.groupBy("venue", "hour", "closes_at").agg(F.sum("copies").alias("landed_rows"), F.count(F.lit(1)).alias("candles"))
-    return hours.where("venue is not null").select("venue", "hour", "landed_rows", "candles")
+    return hours.select("venue", "hour", "landed_rows", "candles")
 
 
 class HourlyLandings:
@@ -71,9 +72,8 @@ class HourlyLandings:
 
     def finish(self) -> None:
         """Close the hours that are still open; no landing is expected any more."""
-        for _ in range(2):  # the first tick moves the watermark, which takes effect with the next batch
-            self._ticks(["9999-01-01 00:00:00"]).write.mode("append").parquet(f"{self.root}/ticks")
-            self.run()
+        self._ticks(["9999-01-01 00:00:00"]).write.mode("append").parquet(f"{self.root}/ticks")
+        self.run()
 
     def hours(self) -> DataFrame:
         table = self.spark.read.schema("venue string, hour long, landed_rows long, candles long").parquet(f"{self.root}/hours")
