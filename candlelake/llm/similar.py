@@ -129,7 +129,8 @@ def similar_groups(
     same = ["n", "low", "high"]
     classes = every.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id"))
     classes = stored(classes, "classes")
-    first = every.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    # both sides of these two joins grow with the corpus, so neither is broadcast, however few texts there are
+    first = every.join(classes.select(F.col("id").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
 
     # documents by key, for keys that several share
     by_key = Window.partitionBy("key")
@@ -143,7 +144,7 @@ def similar_groups(
     members = stored(members.join(groups.select("key"), "key", "left_semi"), "members")
     ids = members.select(F.col("id").alias("doc_id")).distinct()
     details = stored(first.join(ids, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "n", "sketch").distinct(), "details")
-    sets = stored(shingle_sets(texts.join(ids, "doc_id", "left_semi"), length), "sets")
+    sets = stored(shingle_sets(texts.join(ids.hint("merge"), "doc_id", "left_semi"), length), "sets")
 
     def may_link(a: str, b: str) -> Column:
         """Whether sizes and narrow sketches leave it open."""
