@@ -21,7 +21,9 @@ _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhme
 
 def words_of(text: Column) -> Column:
     """Lower-case runs of letters and digits; punctuation and layout don't matter."""
-    spaced = F.when(text.rlike(_UNSPACED), F.regexp_replace(text, f"({_UNSPACED})", " $1 ")).otherwise(text)
+    # few texts pass the cheap tests: a character beyond ASCII, and one from where these scripts lie
+    may_have = (F.octet_length(text) > F.length(text)) & text.rlike(r"[\x{0E00}-\x{1FFF}\x{2E80}-\x{10FFFF}]")
+    spaced = F.when(may_have, F.regexp_replace(text, f"({_UNSPACED})", " $1 ")).otherwise(text)
     return F.filter(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
