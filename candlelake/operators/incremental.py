@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from candlelake.functions.time import ntz_literal, timestamp_to_epoch_seconds
 from candlelake.operators.candles import FACT_COLUMNS, with_candle_date
-from candlelake.operators.joins import join_small
 from candlelake.operators.staging import SERIES_KEY, candle_start
 from candlelake.sources import sinks
 from candlelake.sources.tables import path_exists
@@ -103,12 +102,14 @@ def refresh_per_series(spark: SparkSession, pipeline, fact_path: str, work_dir:
     bounds = target.groupBy(*SERIES_KEY).agg(
         F.timestamp_add("SECOND", F.lit(-int(lookback_hours * 3600)), F.max("candle_start")).alias("_bound")
     )
+    bounds.write.mode("overwrite").parquet(f"{work_dir}/bounds")  # the target is aggregated once for all venues
+    bounds = spark.read.parquet(f"{work_dir}/bounds")
 
     def keep(raw: DataFrame, venue: str) -> DataFrame:
         b = bounds.where(F.col("venue") == venue).select(
             F.col("venue_symbol").alias("_venue_symbol"), F.col("granularity").alias("_granularity"), "_bound"
         )
-        j = join_small(raw, b, ["_venue_symbol", "_granularity"], "left")
+        j = raw.join(b, ["_venue_symbol", "_granularity"], "left")
         return j.where(F.col("_bound").isNull() | (candle_start(venue) >= F.col("_bound"))).drop("_bound")
 
     filtered = type(pipeline)({v: keep(df, v) for v, df in pipeline.raw.items()}, pipeline.pair_map)
@@ -204,7 +205,8 @@ def merge_latest_into_fact(spark: SparkSession, batch: DataFrame, fact_path: str
 
     Unlike ``merge_into_fact`` an older copy arriving late never replaces a
     newer one, and merging the same rows twice changes nothing, so stream
-    replays and out-of-order files are harmless. Only touched dates are rewritten.
+    replays and out-of-order files are harmless. Only touched dates are rewritten, and
+    only keys of the batch are ranked; the dates' other rows pass by.
     """
     from candlelake.operators.staging import deduplicate, latest_first
 
@@ -217,7 +219,9 @@ def merge_latest_into_fact(spark: SparkSession, batch: DataFrame, fact_path: str
     if not dates:
         return []
     target = read_fact_table(spark, fact_path).where(on_dates(dates))
-    merged = deduplicate(target.unionByName(staged_batch), ["ohlc_key"], latest_first())
+    keys = staged_batch.select("ohlc_key")
+    copies = target.join(keys, "ohlc_key", "left_semi").unionByName(staged_batch)
+    merged = target.join(keys, "ohlc_key", "left_anti").unionByName(deduplicate(copies, ["ohlc_key"], latest_first()))
     merged.write.mode("overwrite").parquet(merged_path)
     sinks.write_fact(spark.read.schema(fact_schema()).parquet(merged_path).select(*FACT_COLUMNS), fact_path)
     return dates
