@@ -16,7 +16,10 @@ from candlelake.functions.time import candle_width_seconds, epoch_to_timestamp,
 from candlelake.operators.candles import DISLOCATION_KEY
 from candlelake.operators.joins import join_small
 from candlelake.operators.staging import CANDLE_KEY, SERIES_KEY
-from candlelake.sources.venues import PRICE_COLUMNS
+from candlelake.sources.venues import PRICE_COLUMNS, VENUES
+
+#: How many candles one venue's returns are shifted against another's, either way.
+MOST_LAG = 3
 
 #: Coarser candles built from each landed width.
 ROLLUPS = {"1m": ("1h", "1d"), "1h": ("1d",)}
@@ -46,6 +49,31 @@ def candle_returns(settled: DataFrame) -> DataFrame:
     )
 
 
+def venue_lead_lag(returns: DataFrame, most_lag: int = MOST_LAG) -> DataFrame:
+    """Correlation of two venues' returns for one asset pair, with the second shifted by up to ``most_lag`` candles.
+
+    A peak at a positive lag means that venue a, the first in the alphabet, moves first.
+    The correlation is NULL for a single match and where either side never changes.
+    Returns meet by candle, and each task sums up its matches for every two series.
+    """
+    width = candle_width_seconds("granularity")
+    known = returns.where("return_bps is not null")
+    market = ["asset_pair", "granularity", "candle_start"]
+    ends = sorted(VENUES)
+    a = known.where(F.col("venue") < ends[-1]).select(
+        *market, F.col("venue").alias("venue_a"), F.col("venue_symbol").alias("venue_symbol_a"), F.col("return_bps").alias("of_a"))
+    lags = F.explode(F.array(*map(F.lit, range(-most_lag, most_lag + 1)))).alias("lag")
+    b = known.where(F.col("venue") > ends[0]).select("*", lags).select(
+        "asset_pair", "granularity", F.timestamp_add("SECOND", -F.col("lag") * width, F.col("candle_start")).alias("candle_start"),
+        F.col("venue").alias("venue_b"), F.col("venue_symbol").alias("venue_symbol_b"), "lag", F.col("return_bps").alias("of_b"))
+    series = ["asset_pair", "granularity", "venue_a", "venue_symbol_a", "venue_b", "venue_symbol_b", "lag"]
+    varied = (F.min("of_a") < F.max("of_a")) & (F.min("of_b") < F.max("of_b"))
+    # corr itself fails on a side without variance
+    related = F.try_divide(F.covar_pop("of_a", "of_b"), F.stddev_pop("of_a") * F.stddev_pop("of_b"))
+    return a.join(b, market).where("venue_a < venue_b").groupBy(*series).agg(
+        F.count(F.lit(1)).alias("matches"), F.when(varied, related).alias("correlation"))
+
+
 def rollup_candles(settled: DataFrame) -> DataFrame:
     """Hourly and daily candles built from finer ones, with a mark for complete periods.
 

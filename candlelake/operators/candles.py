@@ -75,19 +75,22 @@ def settled_candles(fact: DataFrame, newest: DataFrame | None = None) -> DataFra
     return kept.select(*fact.columns)
 
 
-def venue_dislocation(settled: DataFrame) -> DataFrame:
+def venue_dislocation(settled: DataFrame, also: dict[str, F.Column] | None = None) -> DataFrame:
     """Cross-venue close dispersion per (asset_pair, granularity, candle_start).
 
     venue_count counts rows, so two symbols of one venue count twice. The mean
     is the exact decimal sum over the count, as double; basis points are NULL
     unless the mean is positive. Groups seen on a single venue are dropped.
+    ``also`` names further aggregates to carry along.
     """
+    also = also or {}
     agg = settled.groupBy(*DISLOCATION_KEY).agg(
         F.count(F.lit(1)).alias("venue_count"),
         F.min("close").alias("min_close"),
         F.max("close").alias("max_close"),
         F.try_divide(F.sum("close").cast("double"), F.count("close").cast("double")).alias("mean_close"),
         F.sum("volume").alias("total_volume"),
+        *[column.alias(name) for name, column in also.items()],
     )
     spread = exact_difference(F.col("max_close"), F.col("min_close"))
     return (
@@ -97,7 +100,7 @@ def venue_dislocation(settled: DataFrame) -> DataFrame:
             "spread_bps",
             F.when(F.col("mean_close") > 0, F.col("spread_abs").cast("double") / F.col("mean_close") * 10000.0),
         )
-        .select(*DISLOCATION_COLUMNS)
+        .select(*DISLOCATION_COLUMNS, *also)
     )
 
 

@@ -18,10 +18,13 @@ from candlelake.functions.numeric import exact_decimal, safe_add, safe_divide
 from candlelake.functions.time import ntz_literal
 from candlelake.functions.web import url_host, url_parameter, url_path
 from candlelake.operators import audit, candle_models, candles, incremental, monitoring, quality, report, reshape, summaries
+from candlelake.operators.backfill import plan_requests
 from candlelake.operators.difference import diff_counts
+from candlelake.operators.episodes import wide_episodes
 from candlelake.operators.history import apply_snapshot, attach_pair_as_of, empty_history, history_from_revisions, replay_revisions
 from candlelake.operators.incremental import read_fact_table
 from candlelake.operators.quality import check_exclusive_ranges
+from candlelake.operators.remap import apply_map
 from candlelake.operators.reshape import histogram, top_values, unpivot
 from candlelake.operators.staging import SERIES_KEY, deduplicate, normalize, stage
 from candlelake.plans.builds import latest_in_files, publish_and_test
@@ -117,6 +120,18 @@ def candle_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     return candle_models.candle_returns(_pipeline(spark, source_dir).settled())
 
 
+def venue_lead_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which venue moves first: correlation of two venues' returns, one shifted by up to three candles."""
+    path = new_workspace(spark, "candle-returns")
+    sinks.overwrite_table(candle_returns(spark, source_dir), path)
+    return candle_models.venue_lead_lag(spark.read.parquet(path))
+
+
+def dislocation_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stretches of candles with a spread of 5 basis points or more: how long, how wide, and between which venues."""
+    return wide_episodes(_pipeline(spark, source_dir).settled(), min_bps=5)
+
+
 def rollup_candles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly and daily candles built from settled finer ones, to compare venues that land different widths."""
     return candle_models.rollup_candles(_pipeline(spark, source_dir).settled())
@@ -285,6 +300,11 @@ def missing_candle_starts(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.missing_candle_starts(monitoring.missing_candles(p.candle_keys(), keys=p.landed_keys()))
 
 
+def backfill_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fewest venue requests that fetch every missing candle within each venue's request limit."""
+    return plan_requests(missing_candles(spark, source_dir))
+
+
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged candles whose (venue, venue_symbol) has no symbol-map row: the rows the inner join drops."""
     p = _pipeline(spark, source_dir)
@@ -617,6 +637,15 @@ def snapshot_ranges_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return bad.select("venue_pair_key", "lower_bound", "upper_bound")
 
 
+def apply_map_edits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A fact built with the first revision of the symbol map, brought to the current one; returns the rows that change."""
+    edits = read_table(spark, source_dir, "pair_map_edits")
+    first = edits.agg(F.min("revision")).first()[0]
+    current = _pipeline(spark, source_dir)
+    old = CandlePipeline(current.raw, edits.where(F.col("revision") == first).select(*PAIR_MAP_COLUMNS))
+    return apply_map(spark, current, build_fact(spark, old), new_workspace(spark, "map-edits"))
+
+
 # ---------------------------------------------------------------- streams
 
 STREAM_BATCH = 1 << 30  # bytes of input in one micro-batch

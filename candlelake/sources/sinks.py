@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,15 @@ def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
+def replace_dates(rows: DataFrame, path: str, dates: list[date | None]) -> None:
+    """Make ``rows`` all that the fact holds for these candle dates (None: candles without a start)."""
+    write_fact(rows, path)
+    left = {r[FACT_PARTITION] for r in with_candle_date(rows).select(FACT_PARTITION).distinct().collect()}
+    for day in set(dates) - left:  # a dynamic overwrite leaves dates without rows alone
+        folder = f"{FACT_PARTITION}={day or '__HIVE_DEFAULT_PARTITION__'}"
+        overwrite_table(rows.limit(0), f"{path}/{folder}")
+
+
 def full_refresh_fact(fact: DataFrame, path: str, watch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     """Rebuild the whole fact table: every old partition is removed. ``watch`` may observe the rows written."""
     out = watch(with_candle_date(fact).hint("rebalance", FACT_PARTITION))

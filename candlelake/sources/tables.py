@@ -52,6 +52,12 @@ def register_views(spark: SparkSession, source_dir: str, names) -> None:
         read_table(spark, source_dir, name).createOrReplaceTempView(name)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` from the root of its file system, without the file system's name."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(where).toUri().getPath()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is stored under ``path``, in whatever file system it names."""
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -38,6 +38,7 @@ class VenueSpec:
     epoch_unit: str  # 'MILLISECOND' or 'SECOND'
     native: tuple  # (column, type) in payload order
     payload_width: int
+    request_limit: int  # most candles that the venue returns at once
 
     @property
     def native_schema(self) -> StructType:
@@ -72,6 +73,7 @@ BINANCE_US = VenueSpec(
         ("ignore", StringType()),
     ),
     payload_width=12,
+    request_limit=500,
 )
 
 COINBASE = VenueSpec(
@@ -88,6 +90,7 @@ COINBASE = VenueSpec(
         ("volume", EXACT),
     ),
     payload_width=6,
+    request_limit=300,
 )
 
 KRAKEN = VenueSpec(
@@ -106,6 +109,7 @@ KRAKEN = VenueSpec(
         ("count", LongType()),
     ),
     payload_width=8,
+    request_limit=720,
 )
 
 # The configured venues, in their canonical order.
