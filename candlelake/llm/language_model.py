@@ -27,7 +27,7 @@ from candlelake.llm.words import WordHasher, runs
 
 _U = np.uint64
 END = _U(0x5851F42D4C957F2D)  # the token that closes every text
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 4 << 20  # of text; counting a shard's n-grams takes some fifty times as much memory
 RANGE_KEYS = 1 << 21  # n-grams that one range of hashes holds on average
 PIECE = 256  # words that the automaton reads in a row; longer texts are read in pieces side by side
 

@@ -1,8 +1,11 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +79,17 @@ def test_scores_of_the_documents_table(spark, sf_small):
         assert r.base_score == pytest.approx(sum(math.log10((learned[w] + 1) / size) for w in tokens_of(texts[r.doc_id])))
     unseen = [r for r in rows if r.held_out]
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)  # word order helps on new texts
+
+
+def test_a_task_needs_little_memory_for_its_shards(monkeypatch):
+    monkeypatch.setattr(language_model, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(10**5)}" for _ in range(1000)) for _ in range(2000)]  # 14 MB
+    rows = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array([True] * 2000), pa.array(texts)], names=["doc_id", "training", "body"])
+    shards = list(language_model._deal(iter([rows])))
+    tracemalloc.start()
+    for _ in language_model._requests(2, 3)(iter(shards)):
+        pass
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 150e6
