@@ -17,13 +17,12 @@ from functools import lru_cache
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm.common import parts_by_bytes, read_documents, text_or_empty
+from candlelake.llm.common import parts_by_bytes, read_documents, text_or_empty, texts_by_bytes
 
 #: Splits text into pre-tokens, as the vocabulary's publisher states it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -220,13 +219,16 @@ def _tokens(path: str) -> list[bytes]:
 
 
 def encode_column(ranks_path: str, pattern: str = SPLIT_PATTERN):
-    """A column function from text to packed token ids; NULL counts as empty."""
+    """A column function from text to packed token ids; NULL counts as empty.
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    Ids leave the worker every few megabytes of text, so that it never holds those of a whole batch.
+    """
+
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(ranks_path, pattern)
-        for texts in batches:
-            yield pd.Series(encoder.encode([t or "" for t in texts]), dtype=object)
+        for texts in (part for batch in batches for part in texts_by_bytes(batch)):
+            yield pa.array(encoder.encode(texts), pa.binary())
 
     return encode
 

@@ -47,6 +47,12 @@ def parts_by_bytes(batch: pa.RecordBatch, text: int, size: int = 1 << 21) -> Ite
         yield batch.slice(start, end - start)
 
 
+def texts_by_bytes(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts of an Arrow array in lists of a few megabytes, one text at least; NULL counts as empty."""
+    for part in parts_by_bytes(pa.RecordBatch.from_arrays([texts], names=["text"]), 0):
+        yield [t or "" for t in part[0].to_pylist()]
+
+
 def positions_by_range(df: DataFrame, group: str, order: str, purpose: str) -> tuple[DataFrame, DataFrame]:
     """Number the rows of each group in order without gathering a group in one task.
 

@@ -3,11 +3,12 @@ import os
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from candlelake.llm.byte_bpe import SPLIT_PATTERN, Merger, PieceEncoder, default_ranks_path, encode_and_decode, read_ranks, token_round_trip
+from candlelake.llm.byte_bpe import SPLIT_PATTERN, Merger, PieceEncoder, default_ranks_path, encode_and_decode, encode_column, read_ranks, token_round_trip
 from tests.llm.rows import by_id, documents
 
 tiktoken = pytest.importorskip("tiktoken")
@@ -93,3 +94,9 @@ def test_round_trip_report(spark, plain, sf_small):
         ids = np.array(plain.encode_ordinary(text), "<u4")
         assert tuple(row)[1:] == (len(ids), digest(ids.tobytes()), digest(text.encode()))
     assert not texts
+
+
+def test_ids_leave_the_worker_in_small_parts(spark):
+    texts = pa.array(["some words " * 20_000] * 40 + [None])  # 9 MB
+    parts = list(encode_column(default_ranks_path()).func(iter([texts])))
+    assert len(parts) > 3 and sum(map(len, parts)) == 41 and parts[-1][-1].as_py() == b""
