@@ -1,8 +1,9 @@
 """Language identification by a convolutional network over bytes.
 
 Filters of several widths slide over fixed-length byte windows; the strongest
-response of each filter goes to a softmax layer. The network is trained in numpy on
-a bounded sample of labelled texts and then applied to every window of every text.
+response of each filter goes to a softmax layer. The network is trained in numpy, either
+on a bounded sample of labelled texts or by all tasks on all of them, and then applied to
+every window of every text.
 """
 
 from __future__ import annotations
@@ -12,15 +13,18 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlelake.llm.common import read_documents, text_or_empty
+from candlelake.llm.common import parts_by_bytes, read_documents, stored, text_or_empty, texts_by_bytes
 
 UNKNOWN = "und"
 WINDOW = 256
 WIDTHS = (2, 3, 4)
+MANY_WINDOWS = 100_000  # above, training goes over each window once
+FINE = 1 << 24  # steps of a parameter from one whole number to the next when copies are averaged
 
 
 def windows_of(texts: list[bytes], window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,15 +96,17 @@ class ByteNetwork:
     def gradients(self, windows: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
         """Of the weighted cross-entropy, in the order of ``parameters``. Only the strongest place of a filter learns."""
         n, positions = len(windows), windows.shape[1] - max(WIDTHS) + 1
-        vectors = self.vectors[windows]
+        vectors = self.vectors.take(windows, axis=0)
+        size = vectors.shape[2]
         pooled, strongest = [], {}
         start = 0
         for w, f in self.filters.items():
-            spans = np.lib.stride_tricks.sliding_window_view(vectors, w, axis=1)[:, :positions]  # (n, positions, size, w)
-            response = spans.transpose(0, 1, 3, 2).reshape(n * positions, -1) @ f.reshape(-1, f.shape[2])
+            spans = np.lib.stride_tricks.sliding_window_view(vectors.reshape(n, -1), w * size, axis=1)[:, ::size][:, :positions]
+            response = spans.reshape(n * positions, -1) @ f.reshape(-1, f.shape[2])
             response = response.reshape(n, positions, -1) + self.biases[start : start + f.shape[2]]
-            strongest[w] = response.argmax(axis=1)
-            pooled.append(response.max(axis=1))
+            response = np.ascontiguousarray(response.transpose(0, 2, 1))  # the strongest place is found faster along a row
+            strongest[w] = response.argmax(axis=2)
+            pooled.append(np.take_along_axis(response, strongest[w][:, :, None], axis=2)[:, :, 0])
             start += f.shape[2]
         pooled = np.concatenate(pooled, axis=1)
         active = np.maximum(pooled, 0)
@@ -119,27 +125,91 @@ class ByteNetwork:
         return [by_byte, *by_filter, back.sum(axis=0), active.T @ slope, slope.sum(axis=0)]
 
 
-def train(texts: list[bytes], labels: list[str], epochs: int = 6, batch: int = 64, rate: float = 0.004, seed: int = 7) -> ByteNetwork:
-    """Fit by Adam; rare languages weigh as much as common ones, and windows are cut short at random."""
+class Training:
+    """Fits a network by Adam, window by window; windows are cut short at random, as texts may be short."""
+
+    def __init__(self, net: ByteNetwork, rng: np.random.Generator, batch: int = 64, rate: float = 0.004):
+        self.net, self.rng, self.batch, self.rate = net, rng, batch, rate
+        self.moments = [(np.zeros_like(p), np.zeros_like(p)) for p in net.parameters()]
+        self.step = 0
+
+    def learn(self, windows: np.ndarray, sizes: np.ndarray, target: np.ndarray, weights: np.ndarray) -> None:
+        """Go over the windows once, in random order."""
+        order = self.rng.permutation(len(windows))
+        for i in range(0, len(order), self.batch):
+            pick = order[i : i + self.batch]
+            length = np.where(self.rng.random(len(pick)) < 0.5, self.rng.integers(12, WINDOW + 1, len(pick)), WINDOW)
+            shown = np.where(np.arange(WINDOW) < np.minimum(length, sizes[pick])[:, None], windows[pick], 0).astype(np.uint8)
+            self.step += 1
+            for p, (m, v), g in zip(self.net.parameters(), self.moments, self.net.gradients(shown, target[pick], weights[pick]), strict=True):
+                m += 0.1 * (g - m)
+                v += 0.001 * (g * g - v)
+                p -= self.rate * (m / (1 - 0.9**self.step)) / (np.sqrt(v / (1 - 0.999**self.step)) + 1e-8)
+
+
+def language_weights(windows: np.ndarray) -> np.ndarray:
+    """What a window of each language weighs, from their numbers of windows: rare languages count as much as common ones."""
+    return (windows.sum() / len(windows) / windows).astype(np.float32)
+
+
+def train(texts: list[bytes], labels: list[str], epochs: int = 6, seed: int = 7) -> ByteNetwork:
+    """Fit a network to texts that are all at hand."""
     languages = sorted(set(labels))
     rng = np.random.default_rng(seed)
     net = ByteNetwork.start(languages, rng)
     windows, owner, sizes = windows_of(texts)
     target = np.array([languages.index(x) for x in labels])[owner]
-    weights = (len(target) / len(languages) / np.bincount(target, minlength=len(languages)))[target].astype(np.float32)
-    moments = [(np.zeros_like(p), np.zeros_like(p)) for p in net.parameters()]
-    step = 0
+    weights = language_weights(np.bincount(target, minlength=len(languages)))[target]
+    training = Training(net, rng)
     for _ in range(epochs):
-        order = rng.permutation(len(windows))
-        for i in range(0, len(order), batch):
-            pick = order[i : i + batch]
-            length = np.where(rng.random(len(pick)) < 0.5, rng.integers(12, WINDOW + 1, len(pick)), WINDOW)
-            shown = np.where(np.arange(WINDOW) < np.minimum(length, sizes[pick])[:, None], windows[pick], 0).astype(np.uint8)
-            step += 1
-            for p, (m, v), g in zip(net.parameters(), moments, net.gradients(shown, target[pick], weights[pick]), strict=True):
-                m += 0.1 * (g - m)
-                v += 0.001 * (g * g - v)
-                p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+        training.learn(windows, sizes, target, weights)
+    return net
+
+
+def _train_copy(net: ByteNetwork, weights: np.ndarray, turn: int, turns: int):
+    """Train a copy of ``net`` on every ``turns``-th window of a task's texts: its parameters times its windows, and these."""
+    place = {lang: i for i, lang in enumerate(net.languages)}
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        training, seen = Training(net, np.random.default_rng([turn, TaskContext.get().partitionId()])), 0
+        for part in (part for batch in batches for part in parts_by_bytes(batch, 1)):
+            windows, owner, sizes = windows_of([t.encode() for t in part[1].to_pylist()])
+            target = np.array([place[x] for x in part[0].to_pylist()])[owner]
+            own = np.arange((turn - seen) % turns, len(windows), turns)
+            training.learn(windows[own], sizes[own], target[own], weights[target[own]])
+            seen += len(windows)
+        learned = len(range(turn, seen, turns))
+        if learned:
+            # whole numbers, so that their sum doesn't depend on the order of tasks
+            values = np.rint(np.concatenate([p.ravel() for p in net.parameters()]).astype(np.float64) * FINE).astype(np.int64) * learned
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values) + 1)), pa.array(np.append(values, learned))], names=["place", "total"])
+
+    return copy
+
+
+def fit_all(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rounds: int = 6) -> ByteNetwork | None:
+    """Train on all labelled texts, each from its first to its last byte; None when there are none.
+
+    Texts are dealt out at random. In each round every task trains a copy of the network,
+    and the mean of all copies, weighted by the windows they have seen, starts the next
+    round. Every round goes over all windows if they are few, else each window has its turn
+    in one of the rounds.
+    """
+    rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).cast("string").alias("text")).where(F.col("lang").isNotNull() & has_letter("text"))
+    dealt = stored(rows.repartition(F.xxhash64("text", F.monotonically_increasing_id())), "labelled-texts")
+    sizes = dealt.groupBy("lang").agg(F.sum(F.ceil(F.octet_length("text") / WINDOW)).alias("windows")).orderBy("lang").collect()
+    if not sizes:
+        return None
+    windows = np.array([r.windows for r in sizes], np.int64)
+    net = ByteNetwork.start([r.lang for r in sizes], np.random.default_rng(7))
+    turns = rounds if windows.sum() > MANY_WINDOWS else 1
+    for turn in range(rounds):
+        copies = dealt.mapInArrow(_train_copy(net, language_weights(windows), turn % turns, turns), "place long, total long")
+        *totals, learned = (r.total for r in copies.groupBy("place").agg(F.sum("total").alias("total")).orderBy("place").collect())
+        mean, start = np.array(totals) / learned / FINE, 0
+        for p in net.parameters():
+            p[...] = mean[start : start + p.size].reshape(p.shape)
+            start += p.size
     return net
 
 
@@ -172,19 +242,17 @@ def fit(sample: DataFrame) -> ByteNetwork | None:
 def language_column(net: ByteNetwork):
     """A column function from text to ``struct<lang_pred, score>``: the mean over the text's windows by their bytes."""
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = np.array(net.languages, dtype=object)
-        for texts in batches:
-            if not len(texts):
-                yield pd.DataFrame({"lang_pred": [], "score": []})
-                continue
-            windows, owner, sizes = windows_of([(t or "").encode() for t in texts])
+        for texts in (part for batch in batches for part in texts_by_bytes(batch)):
+            windows, owner, sizes = windows_of([t.encode() for t in texts])
             shares = net.predict(windows) * sizes[:, None]
             totals = np.zeros((len(texts), len(names)))
             np.add.at(totals, owner, shares)
             totals /= totals.sum(axis=1, keepdims=True)
-            yield pd.DataFrame({"lang_pred": names[totals.argmax(axis=1)], "score": totals.max(axis=1).clip(0, 1)})
+            found = [pa.array(names[totals.argmax(axis=1)], pa.string()), pa.array(totals.max(axis=1).clip(0, 1), pa.float64())]
+            yield pa.StructArray.from_arrays(found, names=["lang_pred", "score"])
 
     return predict
 

@@ -48,16 +48,16 @@ def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     """Drop texts in no known language, and fill in the language where it is missing.
 
     These are texts without a letter and those of which the network is clearly less certain
-    than of any labelled text. If nothing is labelled, every text with a letter stays.
+    than of any labelled text. It learns from all labelled texts. If nothing is labelled, every text with a letter stays.
     """
-    sample = stored(language.labelled_sample(docs), "labelled-sample")
-    net = language.fit(sample)
+    net = language.fit_all(docs)
     docs = docs.where(language.has_letter("text"))
     if net is None:
         return docs
-    predict, found = language.language_column(net), free_name(docs, "found")
-    least = sample.agg(F.min(predict("text")["score"])).first()[0]
-    certain = docs.withColumn(found, predict("text")).where(F.col(f"{found}.score") >= CERTAINTY * least)
+    found = free_name(docs, "found")
+    judged = stored(docs.withColumn(found, language.language_column(net)("text")), "judged-languages")
+    least = judged.where("lang is not null").agg(F.min(f"{found}.score")).first()[0]
+    certain = judged.where(F.col(f"{found}.score") >= CERTAINTY * least)
     return certain.withColumn("lang", F.coalesce("lang", f"{found}.lang_pred")).drop(found)
 
 

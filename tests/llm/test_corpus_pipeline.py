@@ -52,3 +52,12 @@ def test_empty_table(spark, tmp_path):
 def test_whole_run(spark, sf_small):
     kept = corpus_pipeline.run(spark, sf_small).collect()
     assert kept and all(r.n_tokens > 0 for r in kept)
+
+
+def test_every_labelled_text_counts(spark, tmp_path):
+    common = [(i, f"the house of the {i} and the road by the river", "en") for i in range(700)]
+    rare = [(1000 + i, f"{i} das Haus und der Weg mit dem Fluss", "de") for i in range(700)]
+    odd = [(2000, "zq xj qz jx", "en"), (2001, "ß", "en")]
+    docs = spark.createDataFrame(common + rare + odd, "doc_id long, text string, lang string")
+    got = {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, str(tmp_path)).collect()}
+    assert got == {r[0] for r in common + rare + odd}  # no labelled text is less certain than the least certain one

@@ -1,4 +1,8 @@
+from collections import Counter
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 
 from candlelake.llm import language
 from tests.llm.rows import by_id, documents
@@ -44,3 +48,24 @@ def test_gradients_match_differences():
         p[spot] = before - 1e-6
         assert abs((up - loss()) / 2e-6 - g[spot]) < 1e-4
         p[spot] = before
+
+
+def test_training_reaches_every_window_of_every_text(monkeypatch):
+    texts = ["a" * 700, "b" * 256, "c", "d" * 300, "e" * 5000]
+    seen = Counter()
+    monkeypatch.setattr(language.Training, "learn", lambda self, windows, *_: seen.update(windows[:, 0].tolist()))
+    monkeypatch.setattr(language, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    net = language.ByteNetwork.start(["one"], np.random.default_rng(1))
+    rows = [pa.RecordBatch.from_arrays([pa.array(["one"]), pa.array([t])], names=["lang", "text"]) for t in texts]
+    learned = [list(language._train_copy(net, np.ones(1, np.float32), turn, 6)(iter(rows))) for turn in range(6)]
+    assert {chr(k): n for k, n in seen.items()} == {"a": 3, "b": 1, "c": 1, "d": 2, "e": 20}
+    assert sum(batch["total"][-1].as_py() for turn in learned for batch in turn) == 27
+
+
+def test_copies_trained_apart_make_one_network(spark):
+    rows = [(f"aba ab {i} " * 30, "one") for i in range(60)] + [(f"xyx xy {i} " * 30, "two") for i in range(60)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(4, "lang")
+    net = language.fit_all(docs)
+    got = by_id(language.identify(documents(spark, ["ab aba ab aba", "xy xyx xy xyx"]), net))
+    assert [got[i].lang_pred for i in range(2)] == ["one", "two"]
+    assert language.fit_all(docs.where("lang is null")) is None
