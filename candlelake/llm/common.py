@@ -7,6 +7,7 @@ input, so extra columns of any name neither clash nor travel through a shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,33 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_meanwhile(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``stored`` for the time of a block, whose end removes the files again."""
+    spark = df.sparkSession
+    path = new_workspace(spark, purpose)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def in_places(df: DataFrame, place: Column, marked: DataFrame, inside: bool = True) -> DataFrame:
+    """Rows of ``df`` whose ``place``, a whole number, is in the only column of ``marked`` (or is not, with ``inside=False``).
+
+    Each task gets one bit for every place in the ranges of 32,768 that have a mark, so
+    ``df`` isn't shuffled, however wide its rows are. Places should therefore lie close together.
+    """
+    mark = F.col(marked.columns[0])
+    ranges = marked.groupBy(F.bitmap_bucket_number(mark).alias("range")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring(ranges["bits"], F.floor(at / 8) + 1, F.lit(1))), 16, 10).cast("int")
+    has_mark = (F.bitmap_bucket_number(place) == ranges["range"]) & (F.getbit(byte, (at % 8).cast("int")) == 1)
+    return df.join(F.broadcast(ranges), has_mark, "left_semi" if inside else "left_anti")
+
+
 def text_or_empty(text_col: str) -> Column:
     return F.coalesce(F.col(text_col).cast("string"), F.lit(""))
 

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlelake.llm.common import parts_by_bytes, read_documents, stored, text_or_empty, texts_by_bytes
+from candlelake.llm.common import parts_by_bytes, read_documents, stored_meanwhile, text_or_empty, texts_by_bytes
 
 UNKNOWN = "und"
 WINDOW = 256
@@ -196,21 +196,21 @@ def fit_all(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rou
     in one of the rounds.
     """
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).cast("string").alias("text")).where(F.col("lang").isNotNull() & has_letter("text"))
-    dealt = stored(rows.repartition(F.xxhash64("text", F.monotonically_increasing_id())), "labelled-texts")
-    sizes = dealt.groupBy("lang").agg(F.sum(F.ceil(F.octet_length("text") / WINDOW)).alias("windows")).orderBy("lang").collect()
-    if not sizes:
-        return None
-    windows = np.array([r.windows for r in sizes], np.int64)
-    net = ByteNetwork.start([r.lang for r in sizes], np.random.default_rng(7))
-    turns = rounds if windows.sum() > MANY_WINDOWS else 1
-    for turn in range(rounds):
-        copies = dealt.mapInArrow(_train_copy(net, language_weights(windows), turn % turns, turns), "place long, total long")
-        *totals, learned = (r.total for r in copies.groupBy("place").agg(F.sum("total").alias("total")).orderBy("place").collect())
-        mean, start = np.array(totals) / learned / FINE, 0
-        for p in net.parameters():
-            p[...] = mean[start : start + p.size].reshape(p.shape)
-            start += p.size
-    return net
+    with stored_meanwhile(rows.repartition(F.xxhash64("text", F.monotonically_increasing_id())), "labelled-texts") as dealt:
+        sizes = dealt.groupBy("lang").agg(F.sum(F.ceil(F.octet_length("text") / WINDOW)).alias("windows")).orderBy("lang").collect()
+        if not sizes:
+            return None
+        windows = np.array([r.windows for r in sizes], np.int64)
+        net = ByteNetwork.start([r.lang for r in sizes], np.random.default_rng(7))
+        turns = rounds if windows.sum() > MANY_WINDOWS else 1
+        for turn in range(rounds):
+            copies = dealt.mapInArrow(_train_copy(net, language_weights(windows), turn % turns, turns), "place long, total long")
+            *totals, learned = (r.total for r in copies.groupBy("place").agg(F.sum("total").alias("total")).orderBy("place").collect())
+            mean, start = np.array(totals) / learned / FINE, 0
+            for p in net.parameters():
+                p[...] = mean[start : start + p.size].reshape(p.shape)
+                start += p.size
+        return net
 
 
 def labelled_sample(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 500, chars: int = 1024) -> DataFrame:

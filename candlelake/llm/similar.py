@@ -20,12 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from candlelake.llm.common import read_documents, stored, text_or_empty
+from candlelake.llm.common import in_places, read_documents, stored, text_or_empty
 from candlelake.llm.components import components
 from candlelake.llm.words import WordHasher, mix, shingles
 
 _U = np.uint64
 SKETCH_WORDS = 8  # 64 bits each, of the narrow sketch
+PLACES = 16  # for the hash of each id that is looked for; one in so many other ids shares a place
 
 
 def most_different(a: int, b: int, percent: int) -> int:
@@ -143,8 +144,11 @@ def similar_groups(
     groups = groups.groupBy("pivot", "size", "mark1", "mark2").agg(F.min("key").alias("key"))
     members = stored(members.join(groups.select("key"), "key", "left_semi"), "members")
     ids = members.select(F.col("id").alias("doc_id")).distinct()
-    details = stored(first.join(ids, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "n", "sketch").distinct(), "details")
-    sets = stored(shingle_sets(texts.join(ids.hint("merge"), "doc_id", "left_semi"), length), "sets")
+    # a hash of the ids leaves few rows besides those needed, so that not all are shuffled
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(PLACES * (ids.count() + 1)))
+    needed = lambda rows: in_places(rows, place, ids.select(place)).join(ids.hint("merge"), "doc_id", "left_semi")
+    details = stored(needed(every).select(F.col("doc_id").alias("id"), "n", "sketch").distinct(), "details")
+    sets = stored(shingle_sets(needed(texts), length), "sets")
 
     def may_link(a: str, b: str) -> Column:
         """Whether sizes and narrow sketches leave it open."""

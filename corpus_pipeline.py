@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.llm import byte_bpe, decontamination, exact_dedup, language, similar
-from candlelake.llm.common import read_documents, stored
+from candlelake.llm.common import in_places, read_documents, stored
 from candlelake.sources.tables import table_path
 
 
@@ -41,7 +41,7 @@ def one_of_each(docs: DataFrame, row: str, groups: DataFrame) -> DataFrame:
     """Of the numbered ``docs``, the row with the smallest id in each group; ``groups`` has ``row`` and ``group``."""
     ids = docs.select(row, F.struct(F.col("doc_id").isNull(), "doc_id", row).alias("order"))
     first = ids.join(groups, row).groupBy("group").agg(F.min("order").alias("first"))
-    return docs.join(first.select(f"first.{row}"), row, "left_semi").drop(row)
+    return in_places(docs, F.col(row), first.select(f"first.{row}")).drop(row)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -55,7 +55,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     if net is None:
         return docs
     found = free_name(docs, "found")
-    judged = stored(docs.withColumn(found, language.language_column(net)("text")), "judged-languages")
+    # judged twice, as that takes less than to store the texts once more
+    judged = docs.withColumn(found, language.language_column(net)("text"))
     least = judged.where("lang is not null").agg(F.min(f"{found}.score")).first()[0]
     certain = judged.where(F.col(f"{found}.score") >= CERTAINTY * least)
     return certain.withColumn("lang", F.coalesce("lang", f"{found}.lang_pred")).drop(found)

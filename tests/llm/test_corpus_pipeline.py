@@ -1,5 +1,11 @@
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from candlelake.llm.common import stored
+from candlelake.llm.common import in_places, stored
+from candlelake.session import checkpoint_root
 from tests.llm.rows import documents
 
 
@@ -61,3 +67,20 @@ def test_every_labelled_text_counts(spark, tmp_path):
     docs = spark.createDataFrame(common + rare + odd, "doc_id long, text string, lang string")
     got = {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, str(tmp_path)).collect()}
     assert got == {r[0] for r in common + rare + odd}  # no labelled text is less certain than the least certain one
+
+
+def test_language_stage_leaves_no_copy_of_the_texts(spark, tmp_path):
+    folder = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    docs = documents(spark, ["the house and the road", "the river", "12 34"], lang="en")
+    assert corpus_pipeline.identify_language(spark, docs, str(tmp_path)).count() == 2
+    assert set(os.listdir(folder)) == before
+
+
+@pytest.mark.parametrize("inside", [True, False])
+def test_rows_are_found_by_their_places(spark, inside):
+    marked = {0, 1, 7, 8, 9, 32767, 32768, 32769, 70_000, 1 << 33, (1 << 33) + 5}
+    places = sorted({p + d for p in marked for d in (0, 1, 2, 8) if p + d >= 0} | {200_000})
+    rows = spark.createDataFrame([(p, "x") for p in places], "id long, bits string")
+    found = in_places(rows, F.col("id"), spark.createDataFrame([(p,) for p in marked], "id long"), inside)
+    assert sorted(map(tuple, found.collect())) == [(p, "x") for p in places if (p in marked) == inside]
